@@ -15,7 +15,7 @@ MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 
 # HH:mm:ss with two digits each, hours 00-23, minutes and seconds 00-59.
-HHMMSS = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+HHMMSS = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def hhmmss_valid(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def digits_to_long(text: Column) -> Column:
     """A run of ASCII digits as a signed 64-bit long; null for anything else or overflow."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def lenient_long(text: Column) -> Column:
@@ -16,7 +16,7 @@ def lenient_long(text: Column) -> Column:
 
     Out-of-range values (such as 20-digit cookies) give null, as a lenient cast does.
     """
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def strict_long(text: Column) -> Column:
@@ -26,4 +26,4 @@ def strict_long(text: Column) -> Column:
 
 def decimal_int32(text: Column) -> Column:
     """A decimal integer (optional sign, ASCII digits) that fits a 32-bit int; else null."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))

@@ -41,7 +41,7 @@ def line_terminators(body: Column) -> Column:
 
 def strip_brackets(query: Column) -> Column:
     """Drop one leading ``[`` and one trailing ``]`` when present."""
-    return F.regexp_replace(F.regexp_replace(query, r"^\[", ""), r"\]$", "")
+    return F.regexp_replace(F.regexp_replace(query, r"^\[", ""), r"\]\z", "")
 
 
 def split_terms(text: Column) -> Column:

@@ -16,8 +16,8 @@ from eventlens.sources import feed
 from eventlens.sources.tables import read_table
 
 # Feed files are named by arrival hour: feed/YYYY-MM-DD/HH.json (UTC).
-FEED_FILE_HOUR = r"feed/([0-9]{4})-([0-9]{2})-([0-9]{2})/([0-9]{2})\.json$"
-FEED_FILE_DAY = r"feed/([0-9]{4}-[0-9]{2}-[0-9]{2})/[0-9]{2}\.json$"
+FEED_FILE_HOUR = r"feed/([0-9]{4})-([0-9]{2})-([0-9]{2})/([0-9]{2})\.json\z"
+FEED_FILE_DAY = r"feed/([0-9]{4}-[0-9]{2}-[0-9]{2})/[0-9]{2}\.json\z"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def file_hour_ms(source) -> F.Column:
 def file_day(source) -> F.Column:
     """The arrival day named by a feed file path, as a date."""
     digits = F.regexp_replace(F.regexp_extract(source, FEED_FILE_DAY, 1), "-", "")
-    return date_from_source(digits, r"^([0-9]{8})$")
+    return date_from_source(digits, r"^([0-9]{8})\z")
 
 
 def post_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:

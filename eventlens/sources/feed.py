@@ -53,7 +53,7 @@ def line_class(line: Column) -> Column:
     keys = F.json_object_keys(line)
     single_value = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
     is_object = F.coalesce(single_value, F.lit(False)) & keys.isNotNull()
-    return (F.when(line.rlike(r"^[ \t\r\n]*$"), F.lit(BLANK))
+    return (F.when(line.rlike(r"^[ \t\r\n]*\z"), F.lit(BLANK))
             .when(~is_object, F.lit(MALFORMED))
             .when(F.array_contains(keys, "created_at"), F.lit(STATUS))
             .when(F.array_contains(keys, "delete"), F.lit(DELETE))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAIR_PATTERN = r"^([0-9]+)-([0-9]+)$"
+PAIR_PATTERN = r"^([0-9]+)-([0-9]+)\z"
 
 
 def _split(lines: DataFrame, line_col: str, source_col: str) -> DataFrame:
