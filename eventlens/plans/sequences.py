@@ -108,7 +108,7 @@ def process_windows(spark: SparkSession, texts: DataFrame, spec: WindowSpec, out
 
 
 def window_batches_resumable(spark: SparkSession, data_dir: str, folder: str | None = None,
-                             windows_per_job: int = 32) -> DataFrame:
+                             windows_per_job: int = 128) -> DataFrame:
     """Per-window word counts of English posts written window by window with resumable
     progress; returns the union of all finished units."""
     folder = folder or work_dir(spark, "window_batches")
