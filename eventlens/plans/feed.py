@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.clock import MS_PER_HOUR, utc_hour_label, date_from_source
+from eventlens.functions.keys import line_digest
 from eventlens.sources import feed
 from eventlens.sources.tables import read_table
 
@@ -57,7 +58,7 @@ def feed_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
               ((feed.STATUS, "statuses"), (feed.DELETE, "deletes"), (feed.OTHER, "others"),
                (feed.MALFORMED, "malformed"), (feed.BLANK, "blank"))]
     return (c.groupBy("source")
-            .agg(F.count(F.lit(1)).alias("lines"), *counts, F.count_distinct("line").alias("distinct_lines"))
+            .agg(F.count(F.lit(1)).alias("lines"), *counts, F.count_distinct(line_digest(F.col("line"))).alias("distinct_lines"))
             .select("source", "lines", "statuses", "deletes", "others", "malformed", "blank",
                     (F.col("lines") - F.col("distinct_lines")).alias("repeated")))
 

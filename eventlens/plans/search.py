@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.clock import seconds_of_day
+from eventlens.functions.keys import line_digest
 from eventlens.functions.numbers import lenient_long
 from eventlens.functions.text import split_terms, strip_brackets
 from eventlens.operators.windows import int_div
@@ -57,7 +58,7 @@ def search_log_validation_summary(spark: SparkSession, data_dir: str) -> DataFra
     return (c.groupBy("source")
             .agg(F.count(F.lit(1)).alias("lines"),
                  *[F.count_if(o == r).alias(r) for r in ("valid",) + search_log.REASONS],
-                 F.count_distinct("line").alias("distinct_lines"))
+                 F.count_distinct(line_digest(F.col("line"))).alias("distinct_lines"))
             .select("source", "lines", "valid", *search_log.REASONS,
                     (F.col("lines") - F.col("distinct_lines")).alias("repeated")))
 
