@@ -37,6 +37,12 @@ def word_counts(files: DataFrame, body_col: str = "body") -> DataFrame:
 
 
 def corpus_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every token over all lines of all corpus files, saved to a new
+    per-run folder; returns the saved counts: ``word, n``."""
+    return spark.read.parquet(corpus_word_count_job(spark, data_dir))
+
+
+def corpus_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every token over all lines of all corpus files: ``word, n``."""
     return word_counts(_files(spark, data_dir))
 
@@ -48,7 +54,7 @@ def corpus_word_count_job(spark: SparkSession, data_dir: str, output_prefix: str
     prefix the folder goes under the session's shared work folder.
     """
     prefix = output_prefix or (work_dir(spark, "corpus_word_count", "runs") + "/counts-")
-    return write_run_output(corpus_word_count(spark, data_dir), prefix)
+    return write_run_output(corpus_word_counts(spark, data_dir), prefix)
 
 
 def split_record_counts(spark: SparkSession, data_dir: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:

@@ -70,7 +70,8 @@ def daily_log_line_counts(spark: SparkSession, data_dir: str, days: list[str] |
     lines = _lines(spark, data_dir).where(F.col("source").isin(names))
     per_day = (lines.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
                .select(search_log.date_from_source(F.col("source"), search_log.DAY_IN_NAME).alias("day"), "n"))
-    total = per_day.agg(F.sum("n").cast("bigint").alias("n")).select(F.lit(None).cast("date").alias("day"), "n")
+    total = per_day.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n")) \
+        .select(F.lit(None).cast("date").alias("day"), "n")
     return per_day.unionByName(total)
 
 

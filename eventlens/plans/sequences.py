@@ -99,7 +99,8 @@ def process_windows(spark: SparkSession, texts: DataFrame, spec: WindowSpec, out
         counts = (per_window_counts(rows, spec).where(F.col("word").isNotNull())
                   .where(F.col("window_id").between(k, hi))
                   .withColumn("window_start", spec.window_start(F.col("window_id"))))
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One task per window writes that window's unit as a single file.
+        (counts.repartition("window_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_id").parquet(out))
         replace_atomically(spark, f"{out}/{PROGRESS}", str(hi), f"w{hi}")
         k = hi + 1

@@ -70,25 +70,24 @@ def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.withColumn("line_class", line_class(F.col(line_col)))
 
 
-def records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("source",)) -> DataFrame:
-    """Typed records of the status and deletion lines, one per line, duplicates kept.
+def parsed_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("source",)) -> DataFrame:
+    """Every line with its ``line_class`` and, for statuses and deletions, typed fields.
 
-    Columns: the ``keep`` columns, ``kind``, ``id``, ``user_id``, ``t``, ``lang``,
-    ``created_at``, ``text`` and ``raw`` (the line unchanged).  For deletions ``id`` and
-    ``user_id`` come from ``delete.status`` and ``t`` from ``delete.timestamp_ms``; lang,
-    created_at and text are null.  ``t`` is null unless the text is a run of digits
-    that fits a long.
+    Columns: the ``keep`` columns, ``line_class``, ``kind`` (null unless status or
+    delete), ``id``, ``user_id``, ``t``, ``lang``, ``created_at``, ``text`` and ``raw``.
+    Records and rejects are both views of this frame, so a job that needs both can
+    persist it and parse each line once.
     """
     line = F.col(line_col)
+    cls = F.col("line_class")
+    is_record = cls.isin(STATUS, DELETE)
+    is_status = cls == STATUS
     j = F.col("_j")
-    is_status = F.col("kind") == STATUS
-    out = (classify(lines, line_col)
-           .where(F.col("line_class").isin(STATUS, DELETE))
-           .withColumn("kind", F.col("line_class"))
-           .withColumn("_j", parsed(line)))
+    out = classify(lines, line_col).withColumn("_j", F.when(is_record, parsed(line)))
     return out.select(
         *[F.col(c) for c in keep],
-        F.col("kind"),
+        cls,
+        F.when(is_record, cls).alias("kind"),
         F.when(is_status, j["id"]).otherwise(j["delete"]["status"]["id"]).alias("id"),
         F.when(is_status, j["user"]["id"]).otherwise(j["delete"]["status"]["user_id"]).alias("user_id"),
         digits_to_long(F.when(is_status, j["timestamp_ms"]).otherwise(j["delete"]["timestamp_ms"])).alias("t"),
@@ -99,6 +98,33 @@ def records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("
     )
 
 
+RECORD_COLUMNS = ("kind", "id", "user_id", "t", "lang", "created_at", "text", "raw")
+
+
+def records_of(parsed_df: DataFrame, keep: tuple[str, ...] = ("source",)) -> DataFrame:
+    """Status and deletion records of a :func:`parsed_lines` frame."""
+    return parsed_df.where(F.col("kind").isNotNull()).select(*keep, *RECORD_COLUMNS)
+
+
+def rejects_of(parsed_df: DataFrame, source_col: str = "source") -> DataFrame:
+    """Lines of a :func:`parsed_lines` frame that are neither status nor deletion."""
+    return (parsed_df.where(F.col("kind").isNull())
+            .select(F.col(source_col).alias("source"), F.col("raw").alias("line"),
+                    F.col("line_class").alias("reason")))
+
+
+def records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("source",)) -> DataFrame:
+    """Typed records of the status and deletion lines, one per line, duplicates kept.
+
+    Columns: the ``keep`` columns, ``kind``, ``id``, ``user_id``, ``t``, ``lang``,
+    ``created_at``, ``text`` and ``raw`` (the line unchanged).  For deletions ``id`` and
+    ``user_id`` come from ``delete.status`` and ``t`` from ``delete.timestamp_ms``; lang,
+    created_at and text are null.  ``t`` is null unless the text is a run of digits
+    that fits a long.
+    """
+    return records_of(parsed_lines(lines, line_col, keep), keep)
+
+
 def statuses(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("source",)) -> DataFrame:
     """Status records only (see :func:`records`)."""
     return records(lines, line_col, keep).where(F.col("kind") == STATUS)

@@ -169,7 +169,7 @@ def test_window_sequence_equals_tumbling_and_options_change_nothing(spark, data_
 
 def test_per_run_output_refuses_to_overwrite(spark, data_root, tmp_path):
     from eventlens.sinks.text import write_run_output
-    counts = corpus.corpus_word_count(spark, f"{data_root}/sf0.001")
+    counts = corpus.corpus_word_counts(spark, f"{data_root}/sf0.001")
     path = write_run_output(counts, str(tmp_path / "counts-"), 1)
     assert spark.read.parquet(path).count() == counts.count()
     with pytest.raises(Exception):
