@@ -185,3 +185,39 @@ def search_log_head(spark: SparkSession, data_dir: str, limit: int = 200) -> Dat
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("pos"), "day", "access_time", "user_id", "query",
                       "result_rank", "click_no", "url")
+
+
+# Sessions end when the next click of the user comes more than this long after the last.
+SESSION_GAP_MS = 30 * 60 * 1000
+
+
+def sessions(clicks_df: DataFrame, gap_ms: int = SESSION_GAP_MS, keys: tuple[str, ...] = ("day", "user_id"),
+             time_col: str = "click_ms") -> DataFrame:
+    """Split each key's clicks into sessions at gaps longer than ``gap_ms``.
+
+    Clicks are first reduced to one row per (key, chunk of ``gap_ms``): first, last and
+    count, combined map-side, so a hot user is reduced by many tasks.  Two clicks in one
+    chunk are less than ``gap_ms`` apart, so a session can only end between chunks; the
+    ordered pass that finds those ends sees at most one row per chunk of a key (48 per
+    user and day for 30-minute gaps), never the raw clicks.
+    """
+    t = F.col(time_col)
+    chunks = (clicks_df.groupBy(*keys, F.floor(t / gap_ms).alias("chunk"))
+              .agg(F.min(time_col).alias("first_ms"), F.max(time_col).alias("last_ms"),
+                   F.count(F.lit(1)).alias("clicks")))
+    by_key = Window.partitionBy(*keys).orderBy("chunk")
+    starts = chunks.withColumn(
+        "new_session",
+        F.coalesce((F.col("first_ms") - F.lag("last_ms").over(by_key)) > gap_ms, F.lit(True)).cast("int"))
+    numbered = starts.withColumn("session", F.sum("new_session").over(
+        by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
+    return (numbered.groupBy(*keys, "session")
+            .agg(F.min("first_ms").alias("start_ms"), F.max("last_ms").alias("end_ms"),
+                 F.sum("clicks").cast("bigint").alias("clicks"))
+            .withColumn("duration_ms", F.col("end_ms") - F.col("start_ms")))
+
+
+def search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and user, click sessions split at gaps over 30 minutes:
+    ``day, user_id, session`` (from 1), ``start_ms, end_ms, clicks, duration_ms``."""
+    return sessions(_clicks(spark, data_dir))

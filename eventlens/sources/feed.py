@@ -71,44 +71,48 @@ def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def parsed_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("source",)) -> DataFrame:
-    """Every line with its ``line_class`` and, for statuses and deletions, typed fields.
+    """Every line with its ``line_class`` and, for statuses and deletions, the parsed
+    struct ``_j``.
 
-    Columns: the ``keep`` columns, ``line_class``, ``kind`` (null unless status or
-    delete), ``id``, ``user_id``, ``t``, ``lang``, ``created_at``, ``text`` and ``raw``.
-    Records and rejects are both views of this frame, so a job that needs both can
-    persist it and parse each line once.
+    Columns: the ``keep`` columns, ``raw`` (the line), ``line_class`` and ``_j``.  Records
+    (:func:`records_of`) and rejects (:func:`rejects_of`) are both views of this frame, so
+    a job that needs both can persist it and parse each line once.
     """
     line = F.col(line_col)
-    cls = F.col("line_class")
-    is_record = cls.isin(STATUS, DELETE)
+    classified = lines.select(*keep, line.alias("raw"), line_class(line).alias("line_class"))
+    is_record = F.col("line_class").isin(STATUS, DELETE)
+    return classified.withColumn("_j", F.when(is_record, parsed(F.col("raw"))))
+
+
+RECORD_COLUMNS = ("kind", "id", "user_id", "t", "lang", "created_at", "text", "raw")
+
+
+def records_of(parsed_df: DataFrame, keep: tuple[str, ...] = ("source",)) -> DataFrame:
+    """Status and deletion records of a :func:`parsed_lines` frame.
+
+    Each line yields zero or one record through a generator.  Filters that callers put
+    on record fields then stay above the parse, so the classifier runs once per line
+    instead of being copied into every pushed-down predicate.
+    """
+    cls, j = F.col("line_class"), F.col("_j")
     is_status = cls == STATUS
-    j = F.col("_j")
-    out = classify(lines, line_col).withColumn("_j", F.when(is_record, parsed(line)))
-    return out.select(
-        *[F.col(c) for c in keep],
-        cls,
-        F.when(is_record, cls).alias("kind"),
+    record = F.struct(
+        cls.alias("kind"),
         F.when(is_status, j["id"]).otherwise(j["delete"]["status"]["id"]).alias("id"),
         F.when(is_status, j["user"]["id"]).otherwise(j["delete"]["status"]["user_id"]).alias("user_id"),
         digits_to_long(F.when(is_status, j["timestamp_ms"]).otherwise(j["delete"]["timestamp_ms"])).alias("t"),
         F.when(is_status, j["lang"]).alias("lang"),
         F.when(is_status, j["created_at"]).alias("created_at"),
         F.when(is_status, j["text"]).alias("text"),
-        line.alias("raw"),
+        F.col("raw").alias("raw"),
     )
-
-
-RECORD_COLUMNS = ("kind", "id", "user_id", "t", "lang", "created_at", "text", "raw")
-
-
-def records_of(parsed_df: DataFrame, keep: tuple[str, ...] = ("source",)) -> DataFrame:
-    """Status and deletion records of a :func:`parsed_lines` frame."""
-    return parsed_df.where(F.col("kind").isNotNull()).select(*keep, *RECORD_COLUMNS)
+    one_or_none = F.when(cls.isin(STATUS, DELETE), F.array(record))
+    return parsed_df.select(*keep, F.inline(one_or_none))
 
 
 def rejects_of(parsed_df: DataFrame, source_col: str = "source") -> DataFrame:
     """Lines of a :func:`parsed_lines` frame that are neither status nor deletion."""
-    return (parsed_df.where(F.col("kind").isNull())
+    return (parsed_df.where(~F.col("line_class").isin(STATUS, DELETE))
             .select(F.col(source_col).alias("source"), F.col("raw").alias("line"),
                     F.col("line_class").alias("reason")))
 
@@ -137,10 +141,7 @@ def deletions(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] =
 
 def rejects(lines: DataFrame, line_col: str = "line", source_col: str = "source") -> DataFrame:
     """Lines that are neither status nor deletion, with their source and a reason."""
-    return (classify(lines, line_col)
-            .where(~F.col("line_class").isin(STATUS, DELETE))
-            .select(F.col(source_col).alias("source"), F.col(line_col).alias("line"),
-                    F.col("line_class").alias("reason")))
+    return rejects_of(parsed_lines(lines, line_col, (source_col,)), source_col)
 
 
 @dataclass(frozen=True)

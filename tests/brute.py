@@ -728,3 +728,24 @@ def post_archive_load(data_dir):
 
 def pair_archive_load(data_dir):
     return pair_cells(data_dir)
+
+
+def search_sessions(data_dir, gap=30 * 60 * 1000):
+    g = collections.defaultdict(list)
+    for c in clicks(data_dir):
+        g[(c["day"], c["user_id"])].append(c["click_ms"])
+    out = []
+    for (day, user), ts in g.items():
+        ts.sort()
+        session, start, prev, n = 1, ts[0], ts[0], 0
+        for t in ts:
+            if t - prev > gap:
+                out.append((day, user, session, start, prev, n, prev - start))
+                session, start, n = session + 1, t, 0
+            prev = t
+            n += 1
+        out.append((day, user, session, start, prev, n, prev - start))
+    return out
+
+
+EXACT.append("search_sessions")
