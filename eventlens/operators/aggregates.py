@@ -41,7 +41,7 @@ def merge_arrays(left: DataFrame, right: DataFrame, key: str, array_col: str) ->
     return both.groupBy(key).agg(F.flatten(F.collect_list(array_col)).alias(array_col))
 
 
-def span_of_array(array_col: str) -> F.Column:
+def span_of_array(array_col: str) -> Column:
     """Largest minus smallest element of an array (0 for a single element)."""
     return F.array_max(array_col) - F.array_min(array_col)
 

@@ -8,7 +8,7 @@ hot language or a hot account is spread over many tasks rather than landing in o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.clock import MS_PER_HOUR, utc_hour_label, date_from_source
@@ -25,7 +25,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_feed")
 
 
-def file_hour_ms(source) -> F.Column:
+def file_hour_ms(source) -> Column:
     """Epoch ms of the UTC hour named by a feed file path, or null."""
     day = F.try_to_date(F.regexp_extract(source, FEED_FILE_DAY, 1), "yyyy-MM-dd")
     hour = F.regexp_extract(source, FEED_FILE_HOUR, 4)
@@ -33,7 +33,7 @@ def file_hour_ms(source) -> F.Column:
                   + hour.cast("bigint") * MS_PER_HOUR)
 
 
-def file_day(source) -> F.Column:
+def file_day(source) -> Column:
     """The arrival day named by a feed file path, as a date."""
     digits = F.regexp_replace(F.regexp_extract(source, FEED_FILE_DAY, 1), "-", "")
     return date_from_source(digits, r"^([0-9]{8})\z")
@@ -147,3 +147,21 @@ def approx_window_distinct_posters(spark: SparkSession, data_dir: str, rsd: floa
             .groupBy("window_start")
             .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"),
                  F.count(F.lit(1)).alias("statuses")))
+
+
+def feed_hot_accounts(spark: SparkSession, data_dir: str, min_share: float = 0.05) -> DataFrame:
+    """Per UTC event hour, posting accounts whose status lines exceed ``min_share`` of that
+    hour's status lines: ``hour, user_id, statuses, hour_statuses, share``.
+
+    Lines per (hour, user) are combined map-side, so an automated account that writes a
+    large part of the feed costs one partial count per task; the hour totals are a
+    second small aggregate over those counts.
+    """
+    st = (feed.statuses(_lines(spark, data_dir), keep=())
+          .where(F.col("user_id").isNotNull() & F.col("t").isNotNull()))
+    per_user = (st.withColumn("hour", utc_hour_label(F.col("t")))
+                .groupBy("hour", "user_id").agg(F.count(F.lit(1)).alias("statuses")))
+    per_hour = per_user.groupBy("hour").agg(F.sum("statuses").cast("bigint").alias("hour_statuses"))
+    return (per_user.join(per_hour, "hour")
+            .withColumn("share", F.col("statuses") / F.col("hour_statuses"))
+            .where(F.col("share") > min_share))

@@ -11,7 +11,7 @@ click of a user (:func:`user_click_times`) sorts and merges partial arrays per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.clock import seconds_of_day
@@ -100,7 +100,7 @@ def user_daily_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("clicks"), F.count_distinct("query").alias("queries")))
 
 
-def cut_bucket(clock: F.Column, cuts: tuple[str, ...]) -> F.Column:
+def cut_bucket(clock: Column, cuts: tuple[str, ...]) -> Column:
     """Right-closed bucket of a local clock time: 0 up to and including the first cut,
     ``i`` after cut ``i-1`` up to cut ``i``; null after the last cut.  Clock texts are
     two-digit ``HH:mm:ss`` so they compare correctly as strings."""

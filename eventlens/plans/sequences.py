@@ -26,8 +26,13 @@ PROGRESS = "_progress"
 
 
 def write_sorted(df: DataFrame, path: str, time_col: str) -> DataFrame:
-    """Write ``df`` range-partitioned and sorted by ``time_col``; return the stored table."""
-    df.repartitionByRange(time_col).sortWithinPartitions(time_col).write.mode("errorifexists").parquet(path)
+    """Write ``df`` with every file sorted by ``time_col``; return the stored table.
+
+    Sorted files give row groups with tight time bounds, so a range filter on the stored
+    column skips the row groups outside it.  Sorting within the existing partitions needs
+    no shuffle and no sampling pass over the input.
+    """
+    df.sortWithinPartitions(time_col).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -99,9 +104,11 @@ def process_windows(spark: SparkSession, texts: DataFrame, spec: WindowSpec, out
         counts = (per_window_counts(rows, spec).where(F.col("word").isNotNull())
                   .where(F.col("window_id").between(k, hi))
                   .withColumn("window_start", spec.window_start(F.col("window_id"))))
-        # One task per window writes that window's unit as a single file.
-        (counts.repartition("window_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_id").parquet(out))
+        # Each window's unit is written by one task as a single file; the explicit task
+        # count keeps adaptive execution from merging all windows into one writer.
+        writers = max(1, min(hi - k + 1, spark.sparkContext.defaultParallelism))
+        (counts.repartition(writers, "window_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("window_id").parquet(out))
         replace_atomically(spark, f"{out}/{PROGRESS}", str(hi), f"w{hi}")
         k = hi + 1
         jobs += 1
@@ -109,7 +116,7 @@ def process_windows(spark: SparkSession, texts: DataFrame, spec: WindowSpec, out
 
 
 def window_batches_resumable(spark: SparkSession, data_dir: str, folder: str | None = None,
-                             windows_per_job: int = 128) -> DataFrame:
+                             windows_per_job: int = 256) -> DataFrame:
     """Per-window word counts of English posts written window by window with resumable
     progress; returns the union of all finished units."""
     folder = folder or work_dir(spark, "window_batches")

@@ -23,15 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.clock import clock_to_epoch_ms, date_from_source, hhmmss_valid
+from eventlens.functions.numbers import decimal_int32
 
 __all__ = ["clicks", "rejects", "checked", "six_field_lines", "parse_search_log", "date_from_source"]
-from eventlens.functions.numbers import decimal_int32
 
 DAY_IN_NAME = r"access_log\.([0-9]{8})\.decode\.filter"
 UTC_OFFSET_HOURS = 8
 FIELDS = ("access_time", "user_id", "query", "result_rank", "click_no", "url")
 REASONS = ("empty", "undecodable", "bad_fields", "bad_time", "bad_number")
-REPLACEMENT_CHAR = "�"
+REPLACEMENT_CHAR = "\ufffd"
 
 
 def decoded(line: Column, charset: str = "GBK") -> Column:
@@ -60,11 +60,10 @@ def checked(lines: DataFrame, line_col: str = "line", source_col: str = "source"
             .drop("_text"))
 
 
-def _typed(df: DataFrame) -> DataFrame:
-    f = F.col("fields")
+def _record(f: Column) -> Column:
     day = date_from_source(F.col("source"), DAY_IN_NAME)
-    return df.select(
-        F.col("source"),
+    return F.struct(
+        F.col("source").alias("source"),
         day.alias("day"),
         F.get(f, 0).alias("access_time"),
         F.get(f, 1).alias("user_id"),
@@ -82,10 +81,14 @@ def clicks(lines: DataFrame, require_numbers: bool = True, line_col: str = "line
 
     Columns: source, day, access_time, user_id, query, result_rank, click_no, url,
     click_ms.  With ``require_numbers=False`` lines whose only fault is a bad rank or
-    click number are kept (their numbers are null).
+    click number are kept (their numbers are null).  Each line yields zero or one record
+    through a generator, so filters on record fields stay above the decode and split,
+    which then run once per line.
     """
     ok = ["valid", "bad_number"] if not require_numbers else ["valid"]
-    return _typed(checked(lines, line_col, source_col).where(F.col("outcome").isin(*ok)))
+    c = checked(lines, line_col, source_col)
+    keep = F.col("outcome").isin(*ok)
+    return c.select(F.inline(F.when(keep, F.array(_record(F.col("fields"))))))
 
 
 def rejects(lines: DataFrame, line_col: str = "line", source_col: str = "source") -> DataFrame:

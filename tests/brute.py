@@ -749,3 +749,17 @@ def search_sessions(data_dir, gap=30 * 60 * 1000):
 
 
 EXACT.append("search_sessions")
+
+
+def feed_hot_accounts(data_dir, min_share=0.05):
+    per, tot = collections.Counter(), collections.Counter()
+    for r in statuses(data_dir):
+        if r["user_id"] is None or r["t"] is None:
+            continue
+        h = hour_label(r["t"])
+        per[(h, r["user_id"])] += 1
+        tot[h] += 1
+    return [(h, u, n, tot[h], n / tot[h]) for (h, u), n in per.items() if n / tot[h] > min_share]
+
+
+EXACT.append("feed_hot_accounts")
