@@ -1,4 +1,4 @@
-"""Plain-Python reference results for the jobs, computed row by row without Spark.
+"""Plain-Python model of every job's result, computed row by row without Spark.
 
 Used by the tests as an independent statement of what every job returns.  It reads the
 same Parquet tables with pyarrow and follows each job's definition directly.

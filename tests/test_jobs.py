@@ -1,4 +1,4 @@
-"""Every job against the plain-Python reference on small tables, dirty ones included."""
+"""Every job against its plain-Python model on small tables, dirty ones included."""
 
 import math
 
@@ -22,7 +22,7 @@ def job(name):
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", brute.EXACT)
-def test_job_matches_reference(spark, data_root, name, scale):
+def test_job_matches_model(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
     got = rows_of(job(name)(spark, data_dir))
     assert_same_bag(got, getattr(brute, name)(data_dir), f"{name}@{scale}")

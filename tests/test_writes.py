@@ -185,3 +185,21 @@ def test_flagship_job_writes_one_text_file(spark, data_root, tmp_path):
     expected = brute.windowed_word_freq(f"{data_root}/sf0.001")
     assert sorted(lines) == sorted(f"({w},{n})" for w, n in expected)
     assert report["window_word_pairs"] == len(brute.window_word_counts(f"{data_root}/sf0.001"))
+
+
+def test_bulk_load_from_a_cell_source(spark, data_root, tmp_path):
+    from eventlens.sinks.bulk_load import bulk_load_source
+
+    class PairCells:
+        def __init__(self, lines):
+            self.lines = lines
+
+        def cells(self):
+            return archive.pair_cells(self.lines).cells.drop("region")
+
+        def split_keys(self):
+            return list(reversed(archive.PAIR_SPLITS))
+
+    table = str(tmp_path / "from_source")
+    bulk_load_source(PairCells(spark.read.parquet(f"{data_root}/sf0.001/pair_lines.parquet")), table)
+    assert_same_bag(rows_of(read_archive(spark, table)), brute.pair_cells(f"{data_root}/sf0.001"), "cell source")
