@@ -67,7 +67,8 @@ def daily_log_line_counts(spark: SparkSession, data_dir: str, days: list[str] |
     """Lines per chosen day (all lines, valid or not) and a total row with a null day."""
     chosen = [d.replace("-", "") for d in (days or CHOSEN_DAYS)]
     names = [f"access_log.{d}.decode.filter" for d in chosen]
-    lines = _lines(spark, data_dir).where(F.col("source").isin(names))
+    configure(spark)
+    lines = read_table(spark, data_dir, "search_log", where=F.col("source").isin(names))
     per_day = (lines.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
                .select(search_log.date_from_source(F.col("source"), search_log.DAY_IN_NAME).alias("day"), "n"))
     total = per_day.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n")) \

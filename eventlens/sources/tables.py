@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -34,7 +34,14 @@ def round_robin(df: DataFrame, partitions: int) -> DataFrame:
     return df.repartition(partitions).where(F.spark_partition_id() >= 0)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_scan: bool = True) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``data_dir``."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_scan: bool = True,
+               where: Column | None = None) -> DataFrame:
+    """Read the Parquet table ``name`` stored under ``data_dir``.
+
+    ``where`` is a filter on stored columns applied before the scan is spread, so that
+    it is pushed to the Parquet reader (row-group and file skipping).
+    """
     df = spark.read.parquet(table_path(data_dir, name))
+    if where is not None:
+        df = df.where(where)
     return spread(df) if spread_scan else df
