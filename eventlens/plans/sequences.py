@@ -36,9 +36,14 @@ def write_sorted(df: DataFrame, path: str, time_col: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def window_sequence_custom_loader(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Walk ten-minute pair windows in time order through a caller-supplied range loader and
-    report each window's pair count and value sum as handed to the caller."""
+def window_sequence_custom_loader(spark: SparkSession, data_dir: str, folder: str | None = None,
+                                  windows_per_write: int = 64) -> DataFrame:
+    """Walk ten-minute pair windows in time order through a caller-supplied range loader
+    and report each window's pair count and value sum as handed to the caller.
+
+    Summaries are appended to a table in the work folder every ``windows_per_write``
+    windows, so neither the plan size nor the driver's memory grows with the span.
+    """
     folder = folder or work_dir(spark, "window_sequence")
     stored = write_sorted(pair_source.pairs(read_table(spark, data_dir, "pair_lines")).select("ts", "value"),
                           f"{folder}/pairs", "ts")
@@ -47,20 +52,35 @@ def window_sequence_custom_loader(spark: SparkSession, data_dir: str, folder: st
         return stored.where((F.col("ts") >= start) & (F.col("ts") < end))
 
     spec = WindowSpec.tumbling(SEQUENCE_WINDOW_MS, PAIR_ORIGIN_MS)
-    bounds = stored.where(F.col("ts") >= PAIR_ORIGIN_MS).agg(F.max("ts")).first()[0]
-    last = None if bounds is None else (bounds - PAIR_ORIGIN_MS) // SEQUENCE_WINDOW_MS
-    if last is None:
-        return spark.createDataFrame([], "window_id bigint, window_start bigint, window_end bigint, n bigint, "
-                                         "total bigint")
-    parts = [w.frame.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("value"), F.lit(0)).alias("total"))
-             .select(F.lit(w.window_id).cast("bigint").alias("window_id"),
-                     F.lit(w.start).cast("bigint").alias("window_start"),
-                     F.lit(w.end).cast("bigint").alias("window_end"), "n", F.col("total").cast("bigint"))
-             for w in WindowSequence(spec, loader, "ts", last_window=last)]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    latest = stored.where(F.col("ts") >= PAIR_ORIGIN_MS).agg(F.max("ts")).first()[0]
+    schema = "window_id bigint, window_start bigint, window_end bigint, n bigint, total bigint"
+    out = f"{folder}/windows"
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    last = (latest - PAIR_ORIGIN_MS) // SEQUENCE_WINDOW_MS
+
+    def summary(w) -> DataFrame:
+        return (w.frame.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("value"), F.lit(0)).alias("total"))
+                .select(F.lit(w.window_id).cast("bigint").alias("window_id"),
+                        F.lit(w.start).cast("bigint").alias("window_start"),
+                        F.lit(w.end).cast("bigint").alias("window_end"), "n", F.col("total").cast("bigint")))
+
+    pending: list[DataFrame] = []
+    for w in WindowSequence(spec, loader, "ts", last_window=last):
+        pending.append(summary(w))
+        if len(pending) == windows_per_write:
+            _append_union(pending, out)
+            pending = []
+    if pending:
+        _append_union(pending, out)
+    return spark.read.parquet(out).select("window_id", "window_start", "window_end", "n", "total")
+
+
+def _append_union(frames: list[DataFrame], out: str) -> None:
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    union.coalesce(1).write.mode("append").parquet(out)
 
 
 def finished_window(spark: SparkSession, out: str) -> int:

@@ -85,7 +85,7 @@ def test_approx_pair_value_quantiles(spark, data_root, scale):
 
 def test_window_sequence_covers_every_pair(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
-    got = sequences.window_sequence_custom_loader(spark, data_dir).collect()
+    got = sorted(sequences.window_sequence_custom_loader(spark, data_dir).collect(), key=lambda r: r.window_id)
     ps = [(v, t) for _, v, t in brute.pairs(data_dir) if t >= pairs.PAIR_ORIGIN_MS]
     assert sum(r.n for r in got) == len(ps)
     assert sum(r.total for r in got) == sum(v for v, _ in ps)
