@@ -203,3 +203,34 @@ def test_bulk_load_from_a_cell_source(spark, data_root, tmp_path):
     table = str(tmp_path / "from_source")
     bulk_load_source(PairCells(spark.read.parquet(f"{data_root}/sf0.001/pair_lines.parquet")), table)
     assert_same_bag(rows_of(read_archive(spark, table)), brute.pair_cells(f"{data_root}/sf0.001"), "cell source")
+
+
+def test_stream_window_counts_update_earlier_windows_with_late_lines(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/odd"
+    _, files = chunked_copy(data_dir, "post_feed", str(tmp_path / "all"), 3)
+    live = str(tmp_path / "live")
+    schema = spark.read.parquet(f"{data_dir}/post_feed.parquet").schema
+    folder = str(tmp_path / "job")
+    for f in reversed(files):  # the earliest lines arrive last
+        stage(live, [f])
+        got = streams.run_stateful(spark, streams.window_counts_query(line_stream(spark, live, schema)), folder,
+                                   ["window_start", "lang"], ["n"])
+    assert_same_bag(rows_of(got), brute.stream_window_counts(data_dir), "window counts")
+
+
+def test_stream_archive_append_restarts_write_each_line_once(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/odd"
+    _, files = chunked_copy(data_dir, "post_feed", str(tmp_path / "all"), 3)
+    live = str(tmp_path / "live")
+    schema = spark.read.parquet(f"{data_dir}/post_feed.parquet").schema
+    folder = str(tmp_path / "job")
+    for f in files:
+        stage(live, [f])
+        run(line_stream(spark, live, schema), f"{folder}/checkpoint", streams.archive_append_handler(folder),
+            output_mode="append")
+    run(line_stream(spark, live, schema), f"{folder}/checkpoint", streams.archive_append_handler(folder),
+        output_mode="append")
+    cells = spark.read.parquet(f"{folder}/cells").select(*streams.CELLS[:-1], F.col("region").cast("int"))
+    assert_same_bag(rows_of(cells), brute.stream_post_archive_append(data_dir), "appended cells")
+    rejects = spark.read.parquet(f"{folder}/rejects").count()
+    assert cells.count() + rejects == pq.read_table(f"{data_dir}/post_feed.parquet").num_rows
