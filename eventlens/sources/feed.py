@@ -42,6 +42,10 @@ POST_SCHEMA = T.StructType([
     ])),
 ])
 
+# The line wrapped as {"k": <line>, "z": 0}: one parse yields the typed fields and, through
+# z, whether the line was exactly one JSON value (trailing text leaves z unread).
+WRAPPED_SCHEMA = T.StructType([T.StructField("k", POST_SCHEMA), T.StructField("z", T.IntegerType())])
+
 # Strict JSON: no single quotes, comments or unquoted names.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowComments": "false", "allowUnquotedFieldNames": "false"}
 
@@ -74,14 +78,26 @@ def parsed_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     """Every line with its ``line_class`` and, for statuses and deletions, the parsed
     struct ``_j``.
 
-    Columns: the ``keep`` columns, ``raw`` (the line), ``line_class`` and ``_j``.  Records
-    (:func:`records_of`) and rejects (:func:`rejects_of`) are both views of this frame, so
-    a job that needs both can persist it and parse each line once.
+    Two passes over each line: ``json_object_keys`` for the top-level keys (a key with a
+    null value still counts) and one typed parse of the wrapped line, which also tells
+    whether the line was exactly one JSON value.  Columns: the ``keep`` columns, ``raw``
+    (the line), ``line_class`` and ``_j``.  Records (:func:`records_of`) and rejects
+    (:func:`rejects_of`) are both views of this frame, so a job that needs both can
+    persist it and parse each line once.
     """
     line = F.col(line_col)
-    classified = lines.select(*keep, line.alias("raw"), line_class(line).alias("line_class"))
+    wrapped = F.from_json(F.concat(F.lit('{"k":'), line, F.lit(',"z":0}')), WRAPPED_SCHEMA, JSON_OPTIONS)
+    step = lines.select(*keep, line.alias("raw"), F.json_object_keys(line).alias("_keys"), wrapped.alias("_w"))
+    keys = F.col("_keys")
+    single_object = F.coalesce((F.col("_w.z") == 0) & keys.isNotNull(), F.lit(False))
+    cls = (F.when(F.col("raw").rlike(r"^[ \t\r\n]*\z"), F.lit(BLANK))
+           .when(~single_object, F.lit(MALFORMED))
+           .when(F.array_contains(keys, "created_at"), F.lit(STATUS))
+           .when(F.array_contains(keys, "delete"), F.lit(DELETE))
+           .otherwise(F.lit(OTHER)))
+    classified = step.select(*keep, "raw", cls.alias("line_class"), F.col("_w.k").alias("_k"))
     is_record = F.col("line_class").isin(STATUS, DELETE)
-    return classified.withColumn("_j", F.when(is_record, parsed(F.col("raw"))))
+    return classified.select(*keep, "raw", "line_class", F.when(is_record, F.col("_k")).alias("_j"))
 
 
 RECORD_COLUMNS = ("kind", "id", "user_id", "t", "lang", "created_at", "text", "raw")
