@@ -234,3 +234,19 @@ def test_stream_archive_append_restarts_write_each_line_once(spark, data_root, t
     assert_same_bag(rows_of(cells), brute.stream_post_archive_append(data_dir), "appended cells")
     rejects = spark.read.parquet(f"{folder}/rejects").count()
     assert cells.count() + rejects == pq.read_table(f"{data_dir}/post_feed.parquet").num_rows
+
+
+def test_stream_window_counts_with_watermark_match_when_nothing_is_too_late(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/odd"
+    _, files = chunked_copy(data_dir, "post_feed", str(tmp_path / "all"), 2)
+    live = str(tmp_path / "live")
+    schema = spark.read.parquet(f"{data_dir}/post_feed.parquet").schema
+    folder = str(tmp_path / "job")
+    for f in files:
+        stage(live, [f])
+        got = streams.run_stateful(
+            spark, streams.window_counts_query(line_stream(spark, live, schema), watermark_delay="30 days"), folder,
+            ["window_start", "lang"], ["n"])
+    assert_same_bag(rows_of(got), brute.stream_window_counts(data_dir), "window counts with watermark")
+    q = streams.pair_window_sums_query(line_stream(spark, live, schema), watermark_delay="1 hour")
+    assert q.isStreaming
