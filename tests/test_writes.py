@@ -250,3 +250,20 @@ def test_stream_window_counts_with_watermark_match_when_nothing_is_too_late(spar
     assert_same_bag(rows_of(got), brute.stream_window_counts(data_dir), "window counts with watermark")
     q = streams.pair_window_sums_query(line_stream(spark, live, schema), watermark_delay="1 hour")
     assert q.isStreaming
+
+
+def test_streamed_sliding_windows_equal_batch_panes(spark, data_root, tmp_path):
+    from eventlens.operators.windows import WindowSpec, pane_aggregate
+    data_dir = f"{data_root}/odd"
+    _, files = chunked_copy(data_dir, "pair_lines", str(tmp_path / "all"), 3)
+    live = str(tmp_path / "live")
+    schema = spark.read.parquet(f"{data_dir}/pair_lines.parquet").schema
+    spec = WindowSpec(300_000, 60_000, 1556605800000)
+    folder = str(tmp_path / "job")
+    for f in reversed(files):
+        stage(live, [f])
+        q = streams.window_stats_query(archive.pair_source.pairs(line_stream(spark, live, schema)), "ts", "value", spec)
+        got = streams.run_stateful(spark, q, folder, ["window_id"], ["n", "total", "min_v", "max_v"])
+    batch = pane_aggregate(archive.pair_source.pairs(spark.read.parquet(f"{data_dir}/pair_lines.parquet")),
+                           "ts", "value", spec)
+    assert_same_bag(rows_of(got.select("window_id", "n", "total", "min_v", "max_v")), rows_of(batch), "sliding")
