@@ -1,6 +1,6 @@
 """Run one job from the command line and save its result as Parquet.
 
-    spark-submit --py-files eventlens.zip -m eventlens windowed_word_freq /data/feeds /out/word_freq
+    spark-submit --py-files eventlens.zip eventlens/__main__.py windowed_word_freq /data/feeds /out/word_freq
     python -m eventlens --list
 
 The job reads the raw tables in the data folder and writes its result to the output
