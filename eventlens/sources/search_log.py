@@ -3,7 +3,7 @@
 A line is checked in this order and gets the first reason that applies:
 
 * ``empty``       -- zero bytes;
-* ``undecodable`` -- not valid GBK;
+* ``undecodable`` -- not valid GBK (strictly: no byte outside the GBK table);
 * ``bad_fields``  -- not exactly six tab-separated fields;
 * ``bad_time``    -- first field not a two-digit ``HH:mm:ss`` clock time;
 * ``bad_number``  -- result rank or click number not a decimal 32-bit integer.
@@ -31,18 +31,21 @@ DAY_IN_NAME = r"access_log\.([0-9]{8})\.decode\.filter"
 UTC_OFFSET_HOURS = 8
 FIELDS = ("access_time", "user_id", "query", "result_rank", "click_no", "url")
 REASONS = ("empty", "undecodable", "bad_fields", "bad_time", "bad_number")
-REPLACEMENT_CHAR = "\ufffd"
+# Java's GBK decoder replaces malformed sequences with U+FFFD, but maps bytes outside the
+# GBK table (a stray 0xFF, the user-defined areas) to private-use code points instead of
+# failing.  Strict GBK yields neither, so either one marks a line that does not decode.
+NOT_GBK = r"[\uFFFD\uE000-\uF8FF]"
 
 
 def decoded(line: Column, charset: str = "GBK") -> Column:
-    """Text of the bytes; invalid sequences become U+FFFD (never present in valid GBK)."""
+    """Text of the bytes; undecodable sequences show as U+FFFD or private-use code points."""
     return F.decode(line, charset)
 
 
 def outcome(line: Column, text: Column, fields: Column) -> Column:
     """``valid`` or the first rejection reason of a line (see module docs)."""
     return (F.when(F.octet_length(line) == 0, F.lit("empty"))
-            .when(F.contains(text, F.lit(REPLACEMENT_CHAR)), F.lit("undecodable"))
+            .when(text.rlike(NOT_GBK), F.lit("undecodable"))
             .when(F.size(fields) != 6, F.lit("bad_fields"))
             .when(~hhmmss_valid(F.get(fields, 0)), F.lit("bad_time"))
             .when(decimal_int32(F.get(fields, 3)).isNull() | decimal_int32(F.get(fields, 4)).isNull(), F.lit("bad_number"))

@@ -176,3 +176,22 @@ def test_parse_schema_types(spark, data_root):
         ("source", T.StringType()), ("kind", T.StringType()), ("id", T.LongType()), ("user_id", T.LongType()),
         ("t", T.LongType()), ("lang", T.StringType()), ("created_at", T.StringType()), ("text", T.StringType()),
         ("raw", T.StringType())]
+
+
+def test_gbk_validity_is_strict(spark):
+    from eventlens.sources.search_log import checked
+    # made-up click lines for the test: valid GBK, a stray 0xFF 0xFE tail, UTF-8 text, and
+    # bytes that Java maps into a user-defined area
+    good = "00:00:01\t1\t[天气]\t1\t1\ta.example/x".encode("gbk")
+    lines = [good, good + b"\xff\xfe", "00:00:01\t1\t[大学]\t1\t1\tu".encode("utf-8"), good + b"\xaa\xa1"]
+    df = spark.createDataFrame([("access_log.20080601.decode.filter", b) for b in lines], "source string, line binary")
+    got = [r.outcome for r in checked(df).collect()]
+    expected = []
+    for b in lines:
+        try:
+            b.decode("gbk")
+            expected.append("valid")
+        except UnicodeDecodeError:
+            expected.append("undecodable")
+    assert got == expected
+    assert got[0] == "valid" and got[1] == "undecodable"
