@@ -36,6 +36,7 @@ from eventlens.sources.tables import table_path
 COUNTER_BITS = 20
 LIST_LIMIT = 4096
 BLOCK_SHINGLES = 1 << 21
+KEY_BITS = 23
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
@@ -262,6 +263,27 @@ def _clusters(batches: Iterator[pa.RecordBatch], size: int):
         yield np.array(ids), np.concatenate(sets), np.append(0, np.cumsum([len(s) for s in sets]))
 
 
+def _with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop most rows of ``docs`` whose ``text_key`` is not in ``keys``, so that a join moves fewer texts.
+
+    The test is a bitmap of fixed size: it never drops a row whose key is there.
+    """
+    words, bit = 1 << KEY_BITS - 6, F.shiftrightunsigned("key", 58).cast("int")
+    found = keys.groupBy(F.pmod("key", F.lit(words)).alias("word")) \
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")).collect()
+    bitmap = np.zeros(words, np.int64)
+    for row in found:
+        bitmap[row.word] = row.bits
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = batch.column("text_key").to_numpy(zero_copy_only=False)
+            place = (key.view(np.uint64) >> np.uint64(58)).astype(np.int64)
+            yield batch.filter(pa.array((bitmap[key % words] >> place & 1).astype(bool)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def similar_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     """One row per row of ``docs`` (columns ``doc_id``, ``text``): ``doc_id, text_key, n_shingles, component_id``.
 
@@ -280,13 +302,13 @@ def similar_components(docs: DataFrame, size: int = 3, percent: int = 90) -> Dat
     made.drop("text").write.parquet(f"{folder}/rows")
     rows = spark.read.schema(made.drop("text").schema).parquet(f"{folder}/rows")
 
-    sets = rows.where("n > 0").dropDuplicates(["set_id"])
-    groups = sets.groupBy("grp").agg(F.count("*").alias("members"), F.first("n").alias("n"),
-                                     F.first("bits").alias("bits"), F.first("prefix").alias("prefix"))
+    groups = rows.where("n > 0").groupBy("grp").agg(
+        (F.min("set_id") == F.max("set_id")).alias("alone"), F.first("n").alias("n"),
+        F.first("bits").alias("bits"), F.first("prefix").alias("prefix"))
     postings = groups.select("grp", F.explode("prefix").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo < hi")
     lists = postings.join(shared.select("shingle"), "shingle") \
-        .join(groups.select("grp", "n", (F.col("members") == 1).alias("alone"), "bits"), "grp")
+        .join(groups.select("grp", "n", "alone", "bits"), "grp")
     near = lists.select("shingle", "grp", "n", "alone", "bits").repartition("shingle").sortWithinPartitions("shingle") \
         .mapInArrow(_candidates(percent, LIST_LIMIT), "a long, b long")
     clusters = components(near)
@@ -300,7 +322,7 @@ def similar_components(docs: DataFrame, size: int = 3, percent: int = 90) -> Dat
     chosen = member.join(sizes, "cluster") \
         .select("set_id", "cluster", "blocks", F.col("at.doc_id").alias("id"), F.col("at.text_key").alias("key"))
     mine = F.pmod(F.hash("set_id"), F.col("blocks"))
-    compared = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")) \
+    compared = _with_keys(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), chosen.select("key")) \
         .join(chosen, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))) \
         .select("cluster", "set_id", "text", mine.alias("mine"),
                 F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")) \
