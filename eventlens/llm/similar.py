@@ -24,8 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.batches import add_columns, mix, slices, word_hashes
@@ -263,82 +262,105 @@ def _clusters(batches: Iterator[pa.RecordBatch], size: int):
         yield np.array(ids), np.concatenate(sets), np.append(0, np.cumsum([len(s) for s in sets]))
 
 
-def _with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop most rows of ``docs`` whose ``text_key`` is not in ``keys``, so that a join moves fewer texts.
-
-    The test is a bitmap of fixed size: it never drops a row whose key is there.
-    """
-    words, bit = 1 << KEY_BITS - 6, F.shiftrightunsigned("key", 58).cast("int")
-    found = keys.groupBy(F.pmod("key", F.lit(words)).alias("word")) \
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which every long in the column ``row_key`` has its bit set."""
+    words, bit = 1 << KEY_BITS - 6, F.shiftrightunsigned("row_key", 58).cast("int")
+    found = keys.groupBy(F.pmod("row_key", F.lit(words)).alias("word")) \
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")).collect()
     bitmap = np.zeros(words, np.int64)
     for row in found:
         bitmap[row.word] = row.bits
+    return bitmap
+
 
+def _marked(docs: DataFrame, bitmap: np.ndarray, marked: bool) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` has its bit set, or those where it is not set.
+
+    Rows without the bit are surely not among the keys of the bitmap.  Only the others need
+    a join, which then moves fewer texts.
+    """
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            key = batch.column("text_key").to_numpy(zero_copy_only=False)
+            key = batch.column("row_key").to_numpy(zero_copy_only=False)
             place = (key.view(np.uint64) >> np.uint64(58)).astype(np.int64)
-            yield batch.filter(pa.array((bitmap[key % words] >> place & 1).astype(bool)))
+            yield batch.filter(pa.array((bitmap[key % len(bitmap)] >> place & 1 == marked).astype(bool)))
 
     return docs.mapInArrow(keep, docs.schema)
 
 
+def row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def similar_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
-    """One row per row of ``docs`` (columns ``doc_id``, ``text``): ``doc_id, text_key, n_shingles, component_id``.
+    """One row per row of ``docs`` (columns ``doc_id``, ``text``): ``doc_id, row_key, n_shingles, root, component_id``.
 
     Texts link when ``100 * intersection >= percent * union`` of their distinct shingles of
     ``size`` words; ``component_id`` is the smallest ``doc_id`` that links reach.  Texts
     without words, null ones included, link with nothing and keep their own id.  Rows
     without a ``doc_id`` take part and get the component's smallest id, or null if no member
-    has one.  Repeated rows stay repeated.  ``text_key`` is Spark's hash of the text.
+    has one.  Repeated rows stay repeated.  ``row_key`` is Spark's hash of id and text, and
+    ``root`` names the component, null for texts without words.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "similar")
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text", row_key().alias("row_key"))
     counts = shingle_counts(docs, size)
-    made = add_columns(docs.withColumn("text_key", F.xxhash64("text")), "text",
-                       "n int, set_id long, grp long, prefix array<long>, bits binary", _signatures(counts, size, percent))
-    made.drop("text").write.parquet(f"{folder}/rows")
-    rows = spark.read.schema(made.drop("text").schema).parquet(f"{folder}/rows")
+    made = add_columns(docs, "text", "n int, set_id long, grp long, prefix array<long>, bits binary", _signatures(counts, size, percent)).drop("text")
+    made.write.parquet(f"{folder}/rows")
+    rows = spark.read.schema(made.schema).parquet(f"{folder}/rows")
 
     groups = rows.where("n > 0").groupBy("grp").agg(
         (F.min("set_id") == F.max("set_id")).alias("alone"), F.first("n").alias("n"),
         F.first("bits").alias("bits"), F.first("prefix").alias("prefix"))
     postings = groups.select("grp", F.explode("prefix").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo < hi")
-    lists = postings.join(shared.select("shingle"), "shingle") \
-        .join(groups.select("grp", "n", "alone", "bits"), "grp")
+    lists = postings.join(shared.select("shingle"), "shingle").join(groups.select("grp", "n", "alone", "bits"), "grp")
     near = lists.select("shingle", "grp", "n", "alone", "bits").repartition("shingle").sortWithinPartitions("shingle") \
         .mapInArrow(_candidates(percent, LIST_LIMIT), "a long, b long")
     clusters = components(near)
 
-    member = rows.where("n > 0").groupBy("set_id").agg(F.first("n").alias("n"), F.first("grp").alias("grp"),
-                                                      F.min(F.struct("doc_id", "text_key")).alias("at")) \
+    member = rows.where("n > 0").groupBy("set_id").agg(F.first("n").alias("n"), F.first("grp").alias("grp"), F.min("row_key").alias("row_key")) \
         .join(clusters, F.col("grp") == F.col("node"), "left") \
-        .select("set_id", "n", "at", F.coalesce("root", "grp").alias("cluster"))
+        .select("set_id", "n", "row_key", F.coalesce("root", "grp").alias("cluster"))
     sizes = member.groupBy("cluster").agg(F.count("*").alias("sets"), F.sum("n").alias("total")).where("sets > 1") \
         .select("cluster", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    chosen = member.join(sizes, "cluster") \
-        .select("set_id", "cluster", "blocks", F.col("at.doc_id").alias("id"), F.col("at.text_key").alias("key"))
+    chosen = member.join(sizes, "cluster").select("set_id", "cluster", "blocks", "row_key")
     mine = F.pmod(F.hash("set_id"), F.col("blocks"))
-    compared = _with_keys(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), chosen.select("key")) \
-        .join(chosen, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))) \
-        .select("cluster", "set_id", "text", mine.alias("mine"),
-                F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")) \
+    compared = _marked(docs.select("text", "row_key"), _bitmap(chosen), True).join(chosen, "row_key") \
+        .select("cluster", "set_id", "text", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")) \
         .select("cluster", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "set_id", "text") \
         .repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j", "set_id")
     linked = components(compared.mapInArrow(_links(size, percent), "a long, b long"))
 
-    labelled = rows.join(linked, F.col("set_id") == F.col("node"), "left") \
-        .select("doc_id", "text_key", F.col("n").cast("long").alias("n_shingles"), F.coalesce("root", "set_id").alias("root"))
-    smallest = labelled.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    labelled = rows.join(linked, F.col("set_id") == F.col("node"), "left").select(
+        "doc_id", "row_key", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("root", "set_id")).alias("root"))
+    smallest = labelled.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(smallest, "root", "left").select(
-        "doc_id", "text_key", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "row_key", "n_shingles", "root", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def one_of_each(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
+    """``docs`` with one document left of each component: the one with the smallest id.
+
+    Texts without words stay.  Of rows that repeat both id and text, one stays.
+    """
+    spark = docs.sparkSession
+    folder = work_dir(spark, "one-of-each")
+    found = similar_components(docs, size, percent).select("row_key", "root", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("order"))
+    found.write.parquet(f"{folder}/rows")
+    found = spark.read.schema(found.schema).parquet(f"{folder}/rows")
+    kept = found.where("root is not null").groupBy("root").agg(F.min(F.struct("order", "row_key")).alias("first")).select("first.row_key") \
+        .unionByName(found.where("root is null").select("row_key").distinct())
+    copies = found.groupBy("row_key").agg(F.count("*").alias("copies"))
+    unclear = copies.join(kept.withColumn("kept", F.lit(True)), "row_key", "left").where("kept is null or copies > 1")
+    bitmap = _bitmap(unclear)
+    keyed = docs.withColumn("row_key", row_key())
+    rest = _marked(keyed, bitmap, True).join(kept, "row_key").dropDuplicates(["row_key"])
+    return _marked(keyed, bitmap, False).unionByName(rest).drop("row_key")
 
 
 def similar_documents(spark, data_dir: str) -> DataFrame:
     """Every document with the size of its set of three-word shingles and the smallest id its links at 0.9 reach."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    return similar_components(docs).drop("text_key")
+    return similar_components(docs).select("doc_id", "n_shingles", "component_id")

@@ -68,3 +68,13 @@ def test_empty_table(spark):
 def test_other_columns_may_use_any_name(spark):
     rows = [(1, "a b c d", 5, 6), (2, "a b c d", 7, 8)]
     assert result(spark, rows, "doc_id long, text string, n int, root int") == [(1, 2, 1), (2, 2, 1)]
+
+
+def test_one_document_of_each_component_stays(spark):
+    rows = [r for r in made_up(7) if r[0] is not None and r[1]]
+    docs = spark.createDataFrame([(i, t, str(i)) for i, t in rows], "doc_id long, text string, lang string").repartition(3)
+    left = similar.one_of_each(docs)
+    assert left.columns == docs.columns
+    found = similar.similar_components(docs).collect()
+    expected = {r.component_id for r in found}
+    assert {r.doc_id for r in left.collect()} == expected and left.count() == len({(r.root or r.row_key) for r in found})
