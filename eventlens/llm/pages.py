@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.batches import add_columns, slices
+from eventlens.llm.batches import slices
+from eventlens.session import work_dir
 from eventlens.sources.tables import table_path
 
 LEAST_PAGES = 5
 LEAST_SHARE = 0.1
+SHARES = 32
 
 _TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*(?:>|\Z)""", re.S)
 _RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "math", "object", "canvas", "video", "audio"}
@@ -110,12 +112,14 @@ class Page:
             if name == tag:
                 break
 
-    def main_text(self, templates: set[int]) -> str:
-        """The wanted blocks joined by line feeds, without containers whose hashes are in ``templates``."""
-        dropped = {i for code, first, after in self.containers if code in templates for i in range(first, after)}
+    def main_blocks(self) -> list[tuple[str, list[int]]]:
+        """The wanted blocks, each with the hashes of the containers around it."""
+        around: dict[int, list[int]] = {}
+        for code, first, after in self.containers:
+            for i in range(first, after):
+                around.setdefault(i, []).append(code)
         article = any(wanted and inside for _, wanted, inside in self.blocks)
-        return "\n".join(text for i, (text, wanted, inside) in enumerate(self.blocks)
-                         if wanted and (inside or not article) and i not in dropped)
+        return [(text, around.get(i, [])) for i, (text, wanted, inside) in enumerate(self.blocks) if wanted and (inside or not article)]
 
 
 def _hash(text: str) -> int:
@@ -137,30 +141,37 @@ def site_templates(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"host": pa.array(hosts, pa.string()), "code": pa.array(codes, pa.int64())})
 
     counts = pages.select("host", "html").mapInArrow(count, "host string, code long").groupBy("host", "code").agg(F.count("*").alias("n"))
+    path = f"{work_dir(pages.sparkSession, 'pages')}/counts"
+    counts.write.parquet(path)
+    counts = pages.sparkSession.read.schema(counts.schema).parquet(path)
     total = counts.where("code is null").select("host", F.col("n").alias("pages"))
     often = counts.where(f"code is not null and n >= {LEAST_PAGES}").join(total, "host").where(f"n >= {LEAST_SHARE} * pages")
     return often.groupBy("host").agg(F.collect_list("code").alias("templates"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """Add ``text``, the main text, to pages with the columns ``url`` and ``html``.
+    """Pages with the columns ``url`` and ``html``, the latter replaced by ``text``, the main text.
 
     White space inside a block becomes one space and blocks are joined by one line feed.
     Null and empty pages, and those without an article's text, give an empty text.
     """
-    names = [c for c in pages.columns if c != "text"]
-    row = F.struct(*(F.col(f"`{c}`") for c in names))
-    keyed = pages.select(F.coalesce(F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)), F.lit("")).alias("host"), "html", row.alias("row"))
-    joined = keyed.join(site_templates(keyed), "host", "left")
+    row = F.struct(*(F.col(f"`{c}`") for c in pages.columns if c not in ("html", "text")))
+    host = F.coalesce(F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)), F.lit(""))
+    keyed = pages.select(host.alias("host"), "html", F.pmod(F.xxhash64("url"), F.lit(SHARES)).alias("share"), row.alias("row"))
+    kind = pa.list_(pa.struct({"text": pa.string(), "around": pa.list_(pa.int64())}))
 
-    def run(batches):
+    def parse(batches):
         for part in slices(batches, "html"):
-            texts = [Page(html or "").main_text(set(found or ())) for html, found in
-                     zip(part.column("html").to_pylist(), part.column("templates").to_pylist())]
-            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
-
-    schema = keyed.select("row", F.lit("").alias("text")).schema
-    return joined.select("html", "templates", "row").mapInArrow(run, schema).select("row.*", "text")
+            blocks = [[{"text": t, "around": a} for t, a in Page(html or "").main_blocks()] for html in part.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("host", "share", "row")), pa.array(blocks, kind)],
+                                             names=["host", "share", "row", "blocks"])
+
+    blocks = F.array().cast("array<struct<text:string,around:array<long>>>").alias("blocks")
+    parsed = keyed.mapInArrow(parse, keyed.select("host", "share", "row", blocks).schema)
+    # each host's few templates are repeated, so that a host with many pages is shared by several tasks
+    templates = site_templates(keyed).select("host", "templates", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).cast("long").alias("share"))
+    left = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], F.col("templates")), F.lit(False)))
+    return parsed.join(templates, ["host", "share"], "left").select("row.*", F.array_join(F.transform(left, lambda b: b["text"]), "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,15 +19,16 @@ PAGES = {
 
 @pytest.mark.parametrize("html", PAGES)
 def test_main_text(html):
-    assert Page(html).main_text(set()) == PAGES[html]
+    assert "\n".join(text for text, _ in Page(html).main_blocks()) == PAGES[html]
 
 
 def test_templates_go(spark):
     box = "<div><p>About this site</p></div>"
     rows = [(i, f"http://a.example/{i}", f"<body>{box}<div><p>Story {i}</p></div></body>", "x") for i in range(8)]
     rows += [(20, "http://b.example/", f"<body>{box}<p>Other</p></body>", "x"), (21, None, None, None), (21, None, None, None), (None, "", "<p>x", "")]
-    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, host string"))
-    assert found.columns == ["page_id", "url", "html", "host", "text"]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, host string")
+    found = extract_text(table)
+    assert found.columns == ["page_id", "url", "host", "text"]
     texts = sorted((r.page_id or -1, r.text) for r in found.collect())
     assert texts == sorted([(i or -1, f"Story {i}") for i in range(8)] + [(20, "About this site\nOther"), (21, ""), (21, ""), (-1, "x")])
-    assert extract_text(found.where("false")).count() == 0
+    assert extract_text(table.where("false")).count() == 0
