@@ -24,7 +24,7 @@ ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"[0-9a-f]{24,}+"
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 
-MOST_TEXTS = 2000  # texts that samples are taken from
+MOST_TEXTS = 2000  # rows, about, that samples are taken from
 LEAST_RATIO = 0.5  # mean log-likelihood ratio per character, in nats
 SMOOTHING = 0.5
 LETTERS = 96  # printable ASCII, counted from the space
@@ -76,9 +76,10 @@ def mean_ratio(value: Column, ratios: bytes) -> Column:
 def labelled_samples(docs: DataFrame, most: int = MOST_TEXTS) -> DataFrame:
     """Secrets of known form, labelled true, and words of six letters or more, labelled false.
 
-    They come from at most ``most`` texts, those with the smallest hashes.
+    They come from about ``most`` rows at most, picked by hash from a table of any size.
     """
-    texts = docs.where("text is not null").select("text").orderBy(F.xxhash64("text"), "text").limit(most)
+    every = math.ceil(docs.count() / most) or 1
+    texts = docs.where(F.pmod(F.xxhash64(*docs.columns), F.lit(every)) == 0).select("text")
     secrets = F.transform(known_secrets(F.col("text")), lambda m: F.struct(F.regexp_replace(m["value"], VALUE, "").alias("value"), F.lit(True).alias("secret")))
     words = F.transform(F.regexp_extract_all("text", F.lit(r"(?<![\w+/=-])[A-Za-z]+(?:[_-][A-Za-z]+)*+(?![\w+/=-])"), F.lit(0)),
                         lambda w: F.struct(w.alias("value"), F.lit(False).alias("secret")))

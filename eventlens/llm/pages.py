@@ -169,7 +169,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     blocks = F.array().cast("array<struct<text:string,around:array<long>>>").alias("blocks")
     parsed = keyed.mapInArrow(parse, keyed.select("host", "share", "row", blocks).schema)
     # each host's few templates are repeated, so that a host with many pages is shared by several tasks
-    templates = site_templates(keyed).select("host", "templates", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).cast("long").alias("share"))
+    templates = site_templates(keyed).select("host", "templates", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))).alias("share"))
     left = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], F.col("templates")), F.lit(False)))
     return parsed.join(templates, ["host", "share"], "left").select("row.*", F.array_join(F.transform(left, lambda b: b["text"]), "\n").alias("text"))
 
