@@ -15,9 +15,11 @@ import re
 import struct
 from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -26,7 +28,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec
 from eventlens.llm.batches import add_columns
 from eventlens.sources.tables import table_path
 
-KEPT_WORDS = 300_000
+KEPT_WORDS = 500_000
 SPACE = "▁"  # how the vocabulary writes a space
 
 
@@ -66,7 +68,7 @@ class Encoder:
         plain = [p.piece for p in proto.pieces if p.type in (kinds.NORMAL, kinds.USER_DEFINED)]
         crossing = any(SPACE in p.lstrip(SPACE) for p in plain)
         self.words = re.compile("(?s).+" if crossing else " *[^ ]+| +")
-        self.sizes = [1 if p.type == kinds.BYTE else len(p.piece.replace(SPACE, " ").encode()) for p in proto.pieces]
+        self.sizes = np.array([1 if p.type == kinds.BYTE else len(p.piece.replace(SPACE, " ").encode()) for p in proto.pieces], np.int32)
         self.bytes = {i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE}
         proto.normalizer_spec.CopyFrom(NormalizerSpec(name="identity", add_dummy_prefix=False, remove_extra_whitespaces=False))
         self.merger = SentencePieceProcessor(model_proto=proto.SerializeToString())
@@ -119,15 +121,19 @@ class Encoder:
 
     def learn(self, words: list[str]) -> None:
         """Merge new words into pieces and keep the result."""
-        for word, ids in zip(words, self.merger.encode([w.replace(" ", SPACE) for w in words], num_threads=1)):
-            self.known[word] = len(self.first)
-            self.first.append(len(self.ids))
-            self.count.append(len(ids))
-            self.ids.extend(ids)
-            if SPACE in word or self.unknown in ids:
-                self.lengths.extend(self.measure(word, ids))
-            else:
-                self.lengths.extend([self.sizes[i] for i in ids])
+        found = self.merger.encode([w.replace(" ", SPACE) for w in words], num_threads=1)
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
+        count = np.fromiter(map(len, found), np.int64, len(found))
+        at = np.append(0, np.cumsum(count))
+        lengths = self.sizes[ids]
+        unclear = {k for k, w in enumerate(words) if SPACE in w} | set((np.searchsorted(at, np.flatnonzero(ids == self.unknown), "right") - 1).tolist())
+        for k in unclear:
+            lengths[at[k]:at[k + 1]] = self.measure(words[k], found[k])
+        self.known.update(zip(words, range(len(self.first), len(self.first) + len(words))))
+        self.first.frombytes((at[:-1] + len(self.ids)).tobytes())
+        self.count.frombytes(count.tobytes())
+        self.ids.frombytes(ids.tobytes())
+        self.lengths.frombytes(lengths.tobytes())
 
     def measure(self, word: str, ids: list[int]) -> list[int]:
         """Bytes of ``word`` under each piece, where pieces alone don't tell."""
@@ -142,7 +148,7 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each closed by the end id; where each text's ids start; byte spans."""
-        if len(self.known) > KEPT_WORDS or len(self.ids) > 16 * KEPT_WORDS:
+        if len(self.known) > KEPT_WORDS or len(self.ids) > 8 * KEPT_WORDS:
             self.forget()
         words, moved, pieces = [], [], [0]
         for text in texts:
@@ -200,7 +206,8 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """Add ``decoded``, the text that the ids in the column ``ids`` stand for. Null counts as no ids."""
     def make(ids: pa.Array) -> list[pa.Array]:
-        return [pa.array(processor(model).decode([x or [] for x in ids.to_pylist()], num_threads=1), pa.string())]
+        flat, at = ids.flatten().to_numpy(zero_copy_only=False).tolist(), np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0))).tolist()
+        return [pa.array(processor(model).decode([flat[a:b] for a, b in zip(at, at[1:])], num_threads=1), pa.string())]
 
     return add_columns(encoded, "ids", "decoded string", make)
 
