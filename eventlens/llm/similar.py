@@ -120,11 +120,13 @@ def _signatures(counts: np.ndarray, size: int, percent: int):
         prefix = hashes[order][np.arange(len(hashes)) - at[row] < length[row]]
         ends = np.append(0, np.cumsum(length))
         group = mix(_per_row(np.add, mix(prefix ^ _B), ends, full, len(n)) + n.astype(np.uint64))
-        places = np.bincount(row * 1024 + (hashes & np.uint64(1023)).astype(np.int64), minlength=1024 * len(n))
-        packed = np.packbits((places & 1).astype(bool).reshape(-1, 1024), axis=1)
+        slots = 1 << np.ceil(np.log2(np.clip(2 * n, 512, 1 << 16))).astype(np.int64)
+        begin = np.append(0, np.cumsum(slots))
+        places = np.bincount(begin[row] + (hashes & (slots[row] - 1).astype(np.uint64)).astype(np.int64), minlength=begin[-1])
+        packed, begin = np.packbits((places & 1).astype(bool)), begin // 8
         return [pa.array(n.astype(np.int32)), pa.array(set_id.view(np.int64)), pa.array(group.view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(prefix.view(np.int64))),
-                pa.array([x.tobytes() for x in packed], pa.binary())]
+                pa.array([packed[a:b].tobytes() for a, b in zip(begin, begin[1:])], pa.binary())]
 
     return make
 
@@ -177,6 +179,11 @@ def _spanning(nodes: int, near) -> Iterator[tuple[int, int]]:
             left = left[~hit]
 
 
+def _folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """The parity bitmap over fewer slots: a slot of the result stands for every ``size``-th word of the longer one."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, size), axis=0)
+
+
 def _candidates(percent: int, limit: int):
     """Connect the groups on each posting list whose sizes and bitmaps allow a link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,11 +196,17 @@ def _candidates(percent: int, limit: int):
             elif len(ids) > 1:
                 n = postings.column("n").to_numpy().astype(np.int64)
                 alone = postings.column("alone").to_numpy(zero_copy_only=False)
-                bits = np.frombuffer(b"".join(postings.column("bits").to_pylist()), np.uint64).reshape(len(ids), -1)
+                whole = [np.frombuffer(x, np.uint64) for x in postings.column("bits").to_pylist()]
+                bits = np.array([_folded(x, min(map(len, whole))) for x in whole])
 
                 def near(i, others):
-                    differ = np.bitwise_count(bits[others] ^ bits[i]).sum(1, dtype=np.int64)
-                    fits = differ * (100 + percent) <= (100 - percent) * (n[others] + n[i])
+                    most = (100 - percent) * (n[others] + n[i]) // (100 + percent)
+                    fits = np.bitwise_count(bits[others] ^ bits[i]).sum(1, dtype=np.int64) <= most
+                    fits &= 100 * np.minimum(n[others], n[i]) >= percent * np.maximum(n[others], n[i])
+                    for k in np.flatnonzero(fits & alone[others] & alone[i]):
+                        other, size = whole[others[k]], min(len(whole[others[k]]), len(whole[i]))
+                        if size > bits.shape[1]:
+                            fits[k] = np.bitwise_count(_folded(other, size) ^ _folded(whole[i], size)).sum(dtype=np.int64) <= most[k]
                     sized = 100 * np.minimum(n[others], n[i]) >= percent * np.maximum(n[others], n[i])
                     return sized & (fits | ~alone[others] | ~alone[i])
 
@@ -314,7 +327,10 @@ def similar_components(docs: DataFrame, size: int = 3, percent: int = 90) -> Dat
         (F.min("set_id") == F.max("set_id")).alias("alone"), F.first("n").alias("n"),
         F.first("bits").alias("bits"), F.first("prefix").alias("prefix"))
     postings = groups.select("grp", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo < hi")
+    # near copies share many shingles: of the posting lists that hold the same groups, one is enough
+    shared = postings.groupBy("shingle").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi"), F.count("*").alias("size"),
+                                             F.sum(F.xxhash64("grp").cast("decimal(20,0)")).alias("sum")) \
+        .where("lo < hi").groupBy("lo", "hi", "size", "sum").agg(F.min("shingle").alias("shingle"))
     lists = postings.join(shared.select("shingle"), "shingle").join(groups.select("grp", "n", "alone", "bits"), "grp")
     near = lists.select("shingle", "grp", "n", "alone", "bits").repartition("shingle").sortWithinPartitions("shingle") \
         .mapInArrow(_candidates(percent, LIST_LIMIT), "a long, b long")
