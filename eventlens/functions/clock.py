@@ -44,8 +44,9 @@ def date_from_source(source: Column, pattern: str) -> Column:
 
 
 def utc_day(t_ms: Column) -> Column:
-    """UTC calendar date of an epoch-ms instant."""
-    return F.date_from_unix_date(F.floor(t_ms / MS_PER_DAY).cast("int"))
+    """UTC calendar date of an epoch-ms instant; null beyond the year 9999 or before the year 1."""
+    day = F.floor(t_ms / MS_PER_DAY)
+    return F.when(day.between(-719162, 2932896), F.date_from_unix_date(day.try_cast("int")))
 
 
 def utc_hour_label(t_ms: Column) -> Column:

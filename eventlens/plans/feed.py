@@ -70,10 +70,14 @@ def post_lang_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per UTC event hour: ``hour`` label, ``statuses``, ``deletions`` and distinct posting ``users``."""
+    """Per UTC event hour: ``hour`` label, ``statuses``, ``deletions`` and distinct posting ``users``.
+
+    Times outside the calendar (years 1 to 9999) belong to no hour.
+    """
     r = feed.records(_lines(spark, data_dir), keep=()).where(F.col("t").isNotNull())
     is_status = F.col("kind") == feed.STATUS
     return (r.withColumn("hour", utc_hour_label(F.col("t")))
+            .where(F.col("hour").isNotNull())
             .groupBy("hour")
             .agg(F.count_if(is_status).alias("statuses"),
                  F.count_if(~is_status).alias("deletions"),
@@ -84,9 +88,10 @@ def feed_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed file and whole hours of lateness (>= 1): lines that arrived late."""
     r = feed.records(_lines(spark, data_dir)).where(F.col("t").isNotNull())
     event_hour = F.col("t") - F.pmod(F.col("t"), F.lit(MS_PER_HOUR))
-    late = F.floor((file_hour_ms(F.col("source")) - event_hour) / MS_PER_HOUR).cast("int")
+    late = F.floor((file_hour_ms(F.col("source")) - event_hour) / MS_PER_HOUR)
     return (r.select("source", late.alias("lateness_h"))
             .where(F.col("lateness_h") >= 1)
+            .select("source", F.col("lateness_h").try_cast("int").alias("lateness_h"))
             .groupBy("source", "lateness_h").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -109,12 +114,11 @@ def deleted_status_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses a deletion notice withdrew, with the lag from posting to deletion:
     ``id, user_id, created_ms, deleted_ms, lag_ms``."""
     r = feed.records(_lines(spark, data_dir), keep=()).where(F.col("id").isNotNull() & F.col("t").isNotNull())
-    posted = (r.where(F.col("kind") == feed.STATUS).groupBy("id")
-              .agg(F.min(F.struct("t", "user_id")).alias("first"))
-              .select("id", F.col("first.user_id").alias("user_id"), F.col("first.t").alias("created_ms")))
-    deleted = (r.where(F.col("kind") == feed.DELETE).groupBy("id")
-               .agg(F.min("t").alias("deleted_ms")))
-    return (posted.join(deleted, "id")
+    return (r.groupBy("id")
+            .agg(F.min(F.when(F.col("kind") == feed.STATUS, F.struct("t", "user_id"))).alias("first"),
+                 F.min(F.when(F.col("kind") == feed.DELETE, F.col("t"))).alias("deleted_ms"))
+            .where(F.col("first").isNotNull() & F.col("deleted_ms").isNotNull())
+            .select("id", F.col("first.user_id").alias("user_id"), F.col("first.t").alias("created_ms"), "deleted_ms")
             .select("id", "user_id", "created_ms", "deleted_ms",
                     (F.col("deleted_ms") - F.col("created_ms")).alias("lag_ms")))
 
@@ -122,9 +126,11 @@ def deleted_status_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_without_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per status id that no deletion notice withdraws: ``id, user_id, t, raw``."""
     r = feed.records(_lines(spark, data_dir), keep=()).where(F.col("id").isNotNull())
-    kept = _first_copy_per_id(r.where(F.col("kind") == feed.STATUS)).drop("copies")
-    withdrawn = r.where(F.col("kind") == feed.DELETE).select("id").distinct()
-    return kept.join(withdrawn, "id", "left_anti")
+    return (r.groupBy("id")
+            .agg(F.min(F.when(F.col("kind") == feed.STATUS, F.struct("raw", "user_id", "t"))).alias("best"),
+                 F.max(F.col("kind") == feed.DELETE).alias("withdrawn"))
+            .where(F.col("best").isNotNull() & ~F.col("withdrawn"))
+            .select("id", F.col("best.user_id").alias("user_id"), F.col("best.t").alias("t"), F.col("best.raw").alias("raw")))
 
 
 def post_user_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +165,7 @@ def feed_hot_accounts(spark: SparkSession, data_dir: str, min_share: float = 0.0
     """
     st = (feed.statuses(_lines(spark, data_dir), keep=())
           .where(F.col("user_id").isNotNull() & F.col("t").isNotNull()))
-    per_user = (st.withColumn("hour", utc_hour_label(F.col("t")))
+    per_user = (st.withColumn("hour", utc_hour_label(F.col("t"))).where(F.col("hour").isNotNull())
                 .groupBy("hour", "user_id").agg(F.count(F.lit(1)).alias("statuses")))
     per_hour = per_user.groupBy("hour").agg(F.sum("statuses").cast("bigint").alias("hour_statuses"))
     return (per_user.join(per_hour, "hour")

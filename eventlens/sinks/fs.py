@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm, conf, p, fs = _hadoop(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or overwrite a small UTF-8 text file."""
     jvm, conf, p, fs = _hadoop(spark, path)

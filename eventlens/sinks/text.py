@@ -13,7 +13,7 @@ def write_single_text_file(df: DataFrame, path: str, mode: str = "errorifexists"
     The rows are gathered into one partition only at the write, after all
     aggregation, so this suits reports whose size is bounded (thresholded totals).
     """
-    df.coalesce(1).write.mode(mode).text(path)
+    df.repartition(1).write.mode(mode).text(path)
 
 
 def run_output_path(prefix: str, run_time_ms: int | None = None) -> str:

@@ -52,11 +52,24 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowComments": "false", "allowUn
 STATUS, DELETE, OTHER, MALFORMED, BLANK = "status", "delete", "other", "malformed", "blank"
 
 
+def one_value(line: Column, wrapped: Column) -> Column:
+    """Whether ``line`` is exactly one strict JSON value.
+
+    ``wrapped`` is the line parsed inside :data:`WRAPPED_SCHEMA`, which refuses loose syntax;
+    the array test refuses text after the value.
+    """
+    single = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+    return F.coalesce(single & (wrapped["z"] == 0), F.lit(False))
+
+
+def wrap(line: Column) -> Column:
+    return F.from_json(F.concat(F.lit('{"k":'), line, F.lit(',"z":0}')), WRAPPED_SCHEMA, JSON_OPTIONS)
+
+
 def line_class(line: Column) -> Column:
     """Class of a raw feed line: status, delete, other, malformed or blank."""
     keys = F.json_object_keys(line)
-    single_value = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
-    is_object = F.coalesce(single_value, F.lit(False)) & keys.isNotNull()
+    is_object = one_value(line, wrap(line)) & keys.isNotNull()
     return (F.when(line.rlike(r"^[ \t\r\n]*\z"), F.lit(BLANK))
             .when(~is_object, F.lit(MALFORMED))
             .when(F.array_contains(keys, "created_at"), F.lit(STATUS))
@@ -78,18 +91,17 @@ def parsed_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     """Every line with its ``line_class`` and, for statuses and deletions, the parsed
     struct ``_j``.
 
-    Two passes over each line: ``json_object_keys`` for the top-level keys (a key with a
-    null value still counts) and one typed parse of the wrapped line, which also tells
+    Three passes over each line: ``json_object_keys`` for the top-level keys (a key with a
+    null value still counts), one typed parse of the wrapped line, and a count that tells
     whether the line was exactly one JSON value.  Columns: the ``keep`` columns, ``raw``
     (the line), ``line_class`` and ``_j``.  Records (:func:`records_of`) and rejects
     (:func:`rejects_of`) are both views of this frame, so a job that needs both can
     persist it and parse each line once.
     """
     line = F.col(line_col)
-    wrapped = F.from_json(F.concat(F.lit('{"k":'), line, F.lit(',"z":0}')), WRAPPED_SCHEMA, JSON_OPTIONS)
-    step = lines.select(*keep, line.alias("raw"), F.json_object_keys(line).alias("_keys"), wrapped.alias("_w"))
+    step = lines.select(*keep, line.alias("raw"), F.json_object_keys(line).alias("_keys"), wrap(line).alias("_w"))
     keys = F.col("_keys")
-    single_object = F.coalesce((F.col("_w.z") == 0) & keys.isNotNull(), F.lit(False))
+    single_object = one_value(F.col("raw"), F.col("_w")) & keys.isNotNull()
     cls = (F.when(F.col("raw").rlike(r"^[ \t\r\n]*\z"), F.lit(BLANK))
            .when(~single_object, F.lit(MALFORMED))
            .when(F.array_contains(keys, "created_at"), F.lit(STATUS))
