@@ -8,7 +8,7 @@ threshold.  The join is a grouped prefix join:
 2. A table of shingle counts (fixed size, built over all documents) orders shingles from
    rare to common.  Two sets that reach the threshold share a shingle among the first few
    of each, the prefix.  Sets with the same size and prefix form one group.
-3. Groups that share a prefix shingle are candidates.  A parity bitmap of each set gives a
+3. Groups of similar size that share a prefix shingle are candidates.  A parity bitmap of each set gives a
    lower bound on the number of shingles in which two sets differ, and pairs that must
    differ too much are dropped.  The survivors fall into clusters that hold every link.
 4. The members of each cluster are read again and compared exactly.  A cluster too large
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.batches import add_columns, mix, slices, word_hashes
@@ -326,11 +326,17 @@ def similar_components(docs: DataFrame, size: int = 3, percent: int = 90) -> Dat
     groups = rows.where("n > 0").groupBy("grp").agg(
         (F.min("set_id") == F.max("set_id")).alias("alone"), F.first("n").alias("n"),
         F.first("bits").alias("bits"), F.first("prefix").alias("prefix"))
-    postings = groups.select("grp", F.explode("prefix").alias("shingle"))
+    # only groups next to one of a fitting size on a posting list can have a link there
+    by_size, n = Window.partitionBy("shingle").orderBy("n", "grp"), F.col("n").cast("long")
+    postings = groups.select("grp", "n", F.explode("prefix").alias("shingle")).select(
+        "shingle", "grp", ((100 * F.lag(n).over(by_size) >= percent * n) | (100 * n >= percent * F.lead(n).over(by_size))).alias("fits")) \
+        .where("fits").select("shingle", "grp")
+    postings.write.parquet(f"{folder}/postings")
+    postings = spark.read.schema(postings.schema).parquet(f"{folder}/postings")
     # near copies share many shingles: of the posting lists that hold the same groups, one is enough
     shared = postings.groupBy("shingle").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi"), F.count("*").alias("size"),
                                              F.sum(F.xxhash64("grp").cast("decimal(20,0)")).alias("sum")) \
-        .where("lo < hi").groupBy("lo", "hi", "size", "sum").agg(F.min("shingle").alias("shingle"))
+        .groupBy("lo", "hi", "size", "sum").agg(F.min("shingle").alias("shingle"))
     lists = postings.join(shared.select("shingle"), "shingle").join(groups.select("grp", "n", "alone", "bits"), "grp")
     near = lists.select("shingle", "grp", "n", "alone", "bits").repartition("shingle").sortWithinPartitions("shingle") \
         .mapInArrow(_candidates(percent, LIST_LIMIT), "a long, b long")
