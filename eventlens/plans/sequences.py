@@ -8,6 +8,8 @@ pushed to the Parquet scan and skips row groups outside the window.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from eventlens.sources.tables import read_table
 # The sequence walks ten-minute windows.
 SEQUENCE_WINDOW_MS = 600_000
 PROGRESS = "_progress"
+STORED = "_stored"
+UNIT = "window_id bigint, window_start bigint, word string, n bigint"
 
 
 def write_sorted(df: DataFrame, path: str, time_col: str) -> DataFrame:
@@ -36,6 +40,17 @@ def write_sorted(df: DataFrame, path: str, time_col: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stored_once(df: DataFrame, folder: str, time_col: str) -> DataFrame:
+    """The copy of ``df`` that an earlier run finished in ``folder``, or else a new one."""
+    spark = df.sparkSession
+    name = read_text(spark, f"{folder}/{STORED}")
+    if name is None:
+        name = uuid.uuid4().hex[:12]
+        write_sorted(df, f"{folder}/{name}", time_col)
+        replace_atomically(spark, f"{folder}/{STORED}", name, name)
+    return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+
 def window_sequence_custom_loader(spark: SparkSession, data_dir: str, folder: str | None = None,
                                   windows_per_write: int = 64) -> DataFrame:
     """Walk ten-minute pair windows in time order through a caller-supplied range loader
@@ -92,7 +107,9 @@ def finished_window(spark: SparkSession, out: str) -> int:
 def read_units(spark: SparkSession, out: str) -> DataFrame:
     """Every finished window unit; units past the progress mark are never exposed."""
     done = finished_window(spark, out)
-    df = spark.read.parquet(out)
+    if done < 0:
+        return spark.createDataFrame([], UNIT)
+    df = spark.read.schema(UNIT).parquet(out)
     return (df.where(F.col("window_id") <= done)
             .select(F.col("window_id").cast("bigint"), "window_start", "word", "n"))
 
@@ -103,7 +120,7 @@ def process_windows(spark: SparkSession, texts: DataFrame, spec: WindowSpec, out
     resuming after the last finished window.  Returns the last finished window.
 
     ``texts`` (``t``, ``text``) should be a stored table sorted by ``t``.  Windows run from
-    0 to the window of the latest row; empty windows do not stop the run.  A unit is
+    0 to the window of the latest row; those without rows are skipped.  A unit is
     written (replacing any partial attempt) and only then the progress mark moves past
     it with an atomic rename.  ``windows_per_job`` windows are computed by one Spark job
     and committed together, each still as its own unit.  ``stop_after`` stops after that
@@ -118,6 +135,8 @@ def process_windows(spark: SparkSession, texts: DataFrame, spec: WindowSpec, out
     while k <= last:
         if stop_after is not None and jobs >= stop_after:
             break
+        following = texts.where(F.col("t") >= spec.start(k)).agg(F.min("t")).first()[0]
+        k = max(k, (following - spec.size - spec.origin) // spec.step + 1)
         hi = min(k + windows_per_job - 1, last)
         lo_t, hi_t = spec.start(k), spec.start(hi) + spec.size
         rows = texts.where((F.col("t") >= lo_t) & (F.col("t") < hi_t))
@@ -138,10 +157,13 @@ def process_windows(spark: SparkSession, texts: DataFrame, spec: WindowSpec, out
 def window_batches_resumable(spark: SparkSession, data_dir: str, folder: str | None = None,
                              windows_per_job: int = 256) -> DataFrame:
     """Per-window word counts of English posts written window by window with resumable
-    progress; returns the union of all finished units."""
+    progress; returns the union of all finished units.
+
+    A call with the ``folder`` of a stopped run goes on with its first unfinished window,
+    over the posts that the run had stored.
+    """
     folder = folder or work_dir(spark, "window_batches")
-    texts_path = f"{folder}/texts"
-    texts = write_sorted(english_timed(read_table(spark, data_dir, "post_feed")), texts_path, "t")
+    texts = stored_once(english_timed(read_table(spark, data_dir, "post_feed")), f"{folder}/texts", "t")
     process_windows(spark, texts, SAMPLE_SPEC, f"{folder}/units", windows_per_job)
     return read_units(spark, f"{folder}/units")
 

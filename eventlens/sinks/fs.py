@@ -22,6 +22,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly in ``path``, sorted; none when it does not exist."""
+    jvm, conf, p, fs = _hadoop(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or overwrite a small UTF-8 text file."""
     jvm, conf, p, fs = _hadoop(spark, path)

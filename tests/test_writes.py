@@ -13,7 +13,7 @@ from helpers import assert_same_bag, rows_of
 from eventlens.operators.sequence import WindowSequence
 from eventlens.operators.windows import WindowSpec
 from eventlens.plans import archive, corpus, sequences, words
-from eventlens.sinks.bulk_load import bulk_load, current_version, read_archive
+from eventlens.sinks.bulk_load import bulk_load, current_version, day_table, read_archive, read_days
 from eventlens.streaming import jobs as streams
 from eventlens.streaming.runner import all_batches, line_stream, run
 
@@ -123,18 +123,69 @@ def test_daily_replace_converges_after_reruns(spark, data_root, tmp_path):
     for day in reversed(days):
         archive.post_archive_load_day(spark, data_dir, table, day)
     archive.post_archive_load_day(spark, data_dir, table, days[0])
-    # a run stopped midway: its output never commits, so the table is unchanged
-    lines = spark.read.parquet(f"{data_dir}/post_feed.parquet")
+    # a run stopped midway publishes nothing
+    before = rows_of(read_days(spark, table))
+    cells = archive.post_cells(spark.read.parquet(f"{data_dir}/post_feed.parquet")).cells
     with pytest.raises(Exception):
-        from eventlens.sinks.bulk_load import replace_partitions
-        cells = archive.post_cells(lines.withColumn("load_day", F.to_date(F.lit(days[-1]))), keep=("load_day",)).cells
-        replace_partitions(cells.withColumn("row_key", F.when(F.col("version") > 0, F.raise_error("stop"))),
-                           archive.POST_SPLITS, table, "load_day")
+        bulk_load(cells.withColumn("row_key", F.when(F.col("version") > 0, F.raise_error("stop"))),
+                  archive.POST_SPLITS, day_table(table, days[-1]))
+    assert_same_bag(rows_of(read_days(spark, table)), before, "archive after a failed load")
     archive.post_archive_load_day(spark, data_dir, table, days[-1])
-    got = rows_of(archive.read_daily_archive(spark, table))
+    got = rows_of(read_days(spark, table))
     assert_same_bag(got, brute.post_archive_daily_replace(data_dir), "daily archive")
 
 
+def test_reloading_a_day_leaves_only_its_new_lines(spark, data_root, tmp_path):
+    table, full = str(tmp_path / "daily"), f"{data_root}/sf0.01"
+    day, other = archive.arrival_days(spark, full)[:2]
+    for d in (day, other):
+        archive.post_archive_load_day(spark, full, table, d)
+    kept = read_days(spark, table).where(F.col("load_day") == other).count()
+    lines = pq.read_table(f"{full}/post_feed.parquet")
+    lines = lines.filter([str(s).startswith(f"feed/{day}/") for s in lines.column("source").to_pylist()])
+    for n in (3, 0):
+        os.makedirs(tmp_path / str(n))
+        pq.write_table(lines.slice(0, n), tmp_path / str(n) / "post_feed.parquet")
+        archive.post_archive_load_day(spark, str(tmp_path / str(n)), table, day)
+        expected = archive.post_cells(spark.read.parquet(str(tmp_path / str(n) / "post_feed.parquet"))).cells.count()
+        got = read_days(spark, table)
+        assert got.where(F.col("load_day") == day).count() == expected
+        assert got.where(F.col("load_day") == other).count() == kept
+
+
+def test_files_of_a_region_do_not_overlap(spark, data_root, tmp_path):
+    table = str(tmp_path / "posts")
+    cells = archive.post_cells(spark.read.parquet(f"{data_root}/sf0.001/post_feed.parquet")).cells
+    version = bulk_load(cells, archive.POST_SPLITS, table, partitions=40)
+    ranges = []
+    for root, _, names in os.walk(f"{table}/{version}"):
+        for n in names:
+            if n.endswith(".parquet"):
+                keys = pq.read_table(os.path.join(root, n)).column("row_key").to_pylist()
+                ranges.append((keys[0], keys[-1]))
+    ranges.sort()
+    assert len(ranges) > archive.POST_SALTS
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_window_batches_go_on_in_the_same_folder(spark, data_root, tmp_path):
+    data_dir, folder = f"{data_root}/odd", str(tmp_path / "job")
+    posts = sequences.stored_once(words.english_timed(spark.read.parquet(f"{data_dir}/post_feed.parquet")), f"{folder}/texts", "t")
+    sequences.process_windows(spark, posts, words.SAMPLE_SPEC, f"{folder}/units", windows_per_job=2, stop_after=1)
+    for _ in range(2):
+        got = sequences.window_batches_resumable(spark, data_dir, folder)
+        assert_same_bag(rows_of(got), brute.window_batches_resumable(data_dir), "units after a restart")
+
+
+def test_a_far_time_adds_one_window_and_no_posts_give_none(spark, tmp_path):
+    spec = words.SAMPLE_SPEC
+    posts = spark.createDataFrame([(spec.origin, "a b"), (spec.origin + 10**13, "c")], "t bigint, text string")
+    sequences.process_windows(spark, posts, spec, str(tmp_path / "far"))
+    assert sorted(r.word for r in sequences.read_units(spark, str(tmp_path / "far")).collect()) == ["a", "b", "c"]
+    sequences.process_windows(spark, posts.where("t < 0"), spec, str(tmp_path / "none"))
+    assert sequences.read_units(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_resumable_windows_continue_after_stop(spark, data_root, tmp_path):
     data_dir = f"{data_root}/odd"
     texts = sequences.write_sorted(words.english_timed(spark.read.parquet(f"{data_dir}/post_feed.parquet")),
