@@ -99,7 +99,8 @@ def _first_copy_per_id(st: DataFrame) -> DataFrame:
     """One row per status id: the smallest raw line (byte order) with its user and time,
     plus the number of lines carrying the id."""
     best = F.min(F.struct("raw", "user_id", "t")).alias("best")
-    return (st.groupBy("id").agg(best, F.count(F.lit(1)).alias("copies"))
+    # few lines are copies: shuffled first, the raw lines are sorted once instead of twice
+    return (st.repartition("id").groupBy("id").agg(best, F.count(F.lit(1)).alias("copies"))
             .select("id", F.col("best.user_id").alias("user_id"), F.col("best.t").alias("t"),
                     F.col("best.raw").alias("raw"), "copies"))
 
