@@ -14,11 +14,11 @@ import argparse
 import inspect
 import sys
 
-from eventlens.plans import archive, corpus, feed, pairs, search, sequences, words
+from eventlens.plans import archive, archive_upkeep, corpus, feed, pairs, search, sequences, social, users, words
 from eventlens.session import build_session
 from eventlens.streaming import jobs as streams
 
-MODULES = (words, feed, search, pairs, corpus, archive, sequences, streams)
+MODULES = (words, feed, search, pairs, corpus, archive, sequences, streams, archive_upkeep, social, users)
 
 
 def jobs() -> dict:

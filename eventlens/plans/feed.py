@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.clock import MS_PER_HOUR, utc_hour_label, date_from_source
 from eventlens.functions.keys import line_digest
+from eventlens.functions.numbers import digits_to_long
 from eventlens.sources import feed
 from eventlens.sources.tables import read_table
 
@@ -172,3 +173,14 @@ def feed_hot_accounts(spark: SparkSession, data_dir: str, min_share: float = 0.0
     return (per_user.join(per_hour, "hour")
             .withColumn("share", F.col("statuses") / F.col("hour_statuses"))
             .where(F.col("share") > min_share))
+
+
+def feed_arrival_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per feed file, how long after their event its lines arrived: ``source, n, p50_ms, p90_ms, p99_ms``.
+
+    Quantiles come from sketches merged map-side, with a rank error of about ``1 / accuracy``.
+    """
+    delay = F.col("received_ms") - digits_to_long(F.col("timestamp_ms"))
+    receipts = read_table(spark, data_dir, "feed_receipts").select("source", delay.alias("delay")).where("delay is not null")
+    return receipts.groupBy("source").agg(F.count("*").alias("n"), F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy).alias("q")) \
+        .select("source", "n", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p90_ms"), F.col("q")[2].alias("p99_ms"))
