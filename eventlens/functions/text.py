@@ -34,11 +34,6 @@ def split_lines(body: Column) -> Column:
     return F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
 
 
-def line_terminators(body: Column) -> Column:
-    """The terminators of ``body`` in order (``\\n``, ``\\r\\n`` or ``\\r``)."""
-    return F.regexp_extract_all(body, F.lit(f"({LINE_BREAK})"), 1)
-
-
 def strip_brackets(query: Column) -> Column:
     """Drop one leading ``[`` and one trailing ``]`` when present."""
     return F.regexp_replace(F.regexp_replace(query, r"^\[", ""), r"\]\z", "")

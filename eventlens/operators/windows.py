@@ -199,7 +199,7 @@ def pane_aggregate(df: DataFrame, time_col: str, value_col: str, spec: WindowSpe
     pane_spec = WindowSpec(g, g, spec.origin)
     panes = (assign_windows(df.select(time_col, value_col), time_col, pane_spec, "pane")
              .groupBy("pane")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(value_col).alias("total"),
+             .agg(F.count(F.lit(1)).alias("n"), F.try_sum(value_col).alias("total"),
                   F.min(value_col).alias("min_v"), F.max(value_col).alias("max_v")))
     # pane p lies in windows k with k*s <= p <= k*s + z - 1 (s, z in panes).
     s, z = spec.step // g, spec.size // g
@@ -213,5 +213,5 @@ def pane_aggregate(df: DataFrame, time_col: str, value_col: str, spec: WindowSpe
     else:
         fanned = panes.where(lo <= hi).withColumn(id_col, F.explode(F.sequence(lo, hi)))
     return (fanned.groupBy(id_col)
-            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"),
+            .agg(F.sum("n").alias("n"), F.try_sum("total").alias("total"),
                  F.min("min_v").alias("min_v"), F.max("max_v").alias("max_v")))

@@ -7,13 +7,13 @@ line-based reader, without writing them out first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import split_lines, split_on_space
 from eventlens.session import work_dir
 from eventlens.sinks.text import write_run_output
-from eventlens.sources.corpus import corpus_lines, line_offsets
+from eventlens.sources.corpus import corpus_lines
 from eventlens.sources.tables import read_table
 
 # Split size of the split-based reader, in bytes.
@@ -57,22 +57,29 @@ def corpus_word_count_job(spark: SparkSession, data_dir: str, output_prefix: str
     return write_run_output(corpus_word_counts(spark, data_dir), prefix)
 
 
+def _occurrences(text: Column, part: str) -> Column:
+    return ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part), F.lit("")))) / len(part)).cast("bigint")
+
+
 def split_record_counts(spark: SparkSession, data_dir: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Lines per fixed-size byte split of each file, as a split-based reader assigns them.
 
-    A line starting at byte ``o`` belongs to split 0 when ``o = 0`` and otherwise to
-    split ``(o - 1) div B``.  Every split of a non-empty file is reported, empty ones too.
+    The first line belongs to split 0, and any other line to the split that holds the last
+    byte before it.  So a split's lines are the line ends in it, but for one that ends the
+    file, and they are counted in place, without a shuffle.
     """
-    files = _files(spark, data_dir)
-    starts = line_offsets(files)
-    o = F.col("offset")
-    per_split = (starts.select("path", F.when(o == 0, F.lit(0))
-                               .otherwise(F.floor((o - 1) / split_bytes)).cast("int").alias("split_no"))
-                 .groupBy("path", "split_no").agg(F.count(F.lit(1)).alias("records")))
-    length = F.octet_length(F.col("body"))
-    n_splits = F.floor((length + (split_bytes - 1)) / split_bytes).cast("int")
-    splits = (files.where(length > 0)
-              .select("path", F.explode(F.sequence(F.lit(0), n_splits - 1)).alias("split_no")))
-    return (splits.join(per_split, ["path", "split_no"], "left")
-            .select("path", "split_no", (F.col("split_no").cast("bigint") * split_bytes).alias("split_start"),
-                    F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")))
+    body = F.col("body").cast("binary")
+    last = F.floor((F.octet_length("body") - 1) / split_bytes)
+
+    def lines(split: Column) -> Column:
+        start = (split * split_bytes + 1).cast("int")
+        own = F.substr(body, start, F.lit(split_bytes)).cast("string")
+        with_next = F.substr(body, start, F.lit(split_bytes + 1)).cast("string")
+        return (_occurrences(own, "\n") + _occurrences(own, "\r") - _occurrences(with_next, "\r\n")
+                + F.when(split == 0, 1).otherwise(0)
+                - F.when((split == last) & F.col("body").rlike(r"[\r\n]\z"), 1).otherwise(0))
+
+    counts = F.transform(F.sequence(F.lit(0).cast("bigint"), last), lines)
+    return (_files(spark, data_dir).where(F.octet_length("body") > 0)
+            .select("path", F.posexplode(counts).alias("split_no", "records"))
+            .select("path", "split_no", (F.col("split_no").cast("bigint") * split_bytes).alias("split_start"), "records"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.keys import long_be_bytes, modulo_salt, split_keys
-from eventlens.session import work_dir
+from eventlens.session import input_dir
 from eventlens.sinks.bulk_load import bulk_load_source, read_archive
 from eventlens.sources import pairs as pair_source
 from eventlens.sources.tables import read_table
@@ -35,6 +35,6 @@ class ValueSaltedPairSource:
 
 def custom_bulk_load(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Load the caller's cells and split keys through the shared path; return the table."""
-    table = table or work_dir(spark, "custom_bulk_load")
+    table = table or input_dir(spark, "custom_bulk_load", data_dir)
     bulk_load_source(ValueSaltedPairSource(read_table(spark, data_dir, "pair_lines")), table)
     return read_archive(spark, table)

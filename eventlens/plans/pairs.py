@@ -4,6 +4,8 @@ All jobs parse the lines once with :mod:`eventlens.sources.pairs` and assign win
 arithmetic on the time column (:mod:`eventlens.operators.windows`).  Batch flushes put
 about 1% of all pairs on one millisecond; that is one hot window, and it is absorbed by
 the map-side partial aggregate before the shuffle.
+
+A sum of values, or a window's end, that doesn't fit a signed 64-bit integer is null.
 """
 
 from __future__ import annotations
@@ -53,7 +55,7 @@ def pair_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_stats(pairs: DataFrame, spec: WindowSpec, stats: tuple[str, ...] = ("n", "total")) -> DataFrame:
     """Per window holding a pair: ``window_id``, ``window_start`` and the chosen stats among
     n, total, min_v, max_v."""
-    aggs = {"n": F.count(F.lit(1)), "total": F.sum("value"), "min_v": F.min("value"), "max_v": F.max("value")}
+    aggs = {"n": F.count(F.lit(1)), "total": F.try_sum("value"), "min_v": F.min("value"), "max_v": F.max("value")}
     w = assign_windows(pairs.select("value", "ts"), "ts", spec)
     return (w.groupBy("window_id").agg(*[aggs[s].alias(s) for s in stats])
             .select("window_id", spec.window_start(F.col("window_id")).alias("window_start"), *stats))
@@ -62,7 +64,7 @@ def window_stats(pairs: DataFrame, spec: WindowSpec, stats: tuple[str, ...] = ("
 def pair_tumbling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute tumbling windows: ``window_id, window_start, window_end, n, total, min_v, max_v``."""
     s = window_stats(valid_pairs(spark, data_dir), TUMBLING, ("n", "total", "min_v", "max_v"))
-    return s.select("window_id", "window_start", (F.col("window_start") + TUMBLING.size).alias("window_end"),
+    return s.select("window_id", "window_start", F.try_add("window_start", F.lit(TUMBLING.size)).alias("window_end"),
                     "n", "total", "min_v", "max_v")
 
 
@@ -82,7 +84,7 @@ def pair_window_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = valid_pairs(spark, data_dir).where(
         (F.col("ts") >= SCOPED.origin) & (F.col("ts") < SCOPED.end + SCOPED.size))
     counts = (assign_windows(pairs, "ts", SCOPED).groupBy("window_id")
-              .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total")))
+              .agg(F.count(F.lit(1)).alias("n"), F.try_sum("value").alias("total")))
     filled = fill_scope(counts, SCOPED, {"n": 0, "total": 0})
     return filled.select("window_id", SCOPED.window_start(F.col("window_id")).alias("window_start"),
                          F.col("n").cast("bigint").alias("n"), F.col("total").cast("bigint").alias("total"))
@@ -119,7 +121,7 @@ def pair_time_range(spark: SparkSession, data_dir: str, a: int = RANGE_A_MS, b:
     variants = {"[a,b]": (ts >= a) & (ts <= b), "(a,b]": (ts > a) & (ts <= b), "<=b": ts <= b, ">=a": ts >= a}
     p = valid_pairs(spark, data_dir)
     row = p.agg(*[F.count_if(c).alias(f"n{i}") for i, c in enumerate(variants.values())],
-                *[F.coalesce(F.sum(F.when(c, v)), F.lit(0)).cast("bigint").alias(f"t{i}")
+                *[F.coalesce(F.try_sum(F.when(c, v)), F.lit(0)).cast("bigint").alias(f"t{i}")
                   for i, c in enumerate(variants.values())])
     stacked = F.inline(F.array(*[F.struct(F.lit(name).alias("variant"), F.col(f"n{i}").alias("n"),
                                           F.col(f"t{i}").alias("total"))

@@ -8,6 +8,7 @@ in the session, so that every later call in the same session reuses it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -79,3 +80,11 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     run_id = run_id or uuid.uuid4().hex[:12]
     return f"{checkpoint_root(spark)}/{job}/{run_id}"
+
+
+def input_dir(spark: SparkSession, job: str, *names: str) -> str:
+    """The folder under the shared checkpoint root where ``job`` keeps what belongs to the input ``names``.
+
+    A later run of the job on the same input finds it again.
+    """
+    return work_dir(spark, job, hashlib.sha256("\n".join(names).encode()).hexdigest()[:16])

@@ -7,10 +7,10 @@ starts no further line and an empty file has no lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.text import line_terminators, split_lines
+from eventlens.functions.text import split_lines
 
 
 def corpus_lines(files: DataFrame, path_col: str = "path", body_col: str = "body") -> DataFrame:
@@ -21,27 +21,6 @@ def corpus_lines(files: DataFrame, path_col: str = "path", body_col: str = "body
     ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")
 
 
-def line_offsets(files: DataFrame, path_col: str = "path", body_col: str = "body") -> DataFrame:
-    """Byte offset (UTF-8) of the start of every line: ``path``, ``line_no``, ``offset``.
-
-    Each line is followed by its terminator (absent after the last line when the body
-    does not end in one); the offset of line ``i`` is the byte length of all earlier
-    lines plus their terminators.
-    """
-    body = F.col(body_col)
-    lines = split_lines(body)
-    terms = line_terminators(body)
-    widths = F.zip_with(lines, terms, lambda l, t: F.octet_length(l) + F.coalesce(F.octet_length(t), F.lit(0)))
-    exploded = files.select(F.col(path_col).alias("path"),
-                            F.posexplode(widths).alias("pos", "width"))
-    w = Window.partitionBy("path").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    return exploded.select(
-        "path",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.coalesce(F.sum("width").over(w), F.lit(0)).cast("bigint").alias("offset"),
-    )
-
-
 def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of text files on storage, with the file name: ``path``, ``value``."""
     return (spark.read.text(paths)

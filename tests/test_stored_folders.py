@@ -3,7 +3,7 @@
 import json
 
 from helpers import assert_same_bag, rows_of
-from eventlens.plans import feed
+from eventlens.plans import feed, pairs
 from eventlens.streaming import jobs as streams
 
 
@@ -28,3 +28,23 @@ def test_odd_feed_lines(spark, tmp_path):
     summary = feed.feed_validation_summary(spark, str(tmp_path)).first()
     assert (summary.statuses, summary.malformed) == (2, 4)
     assert feed.post_feed_rejects(spark, str(tmp_path)).count() == 4 and feed.post_feed_parse(spark, str(tmp_path)).count() == 2
+
+
+def test_stream_goes_on_where_the_last_call_stopped(spark, tmp_path):
+    # pairs made up for the test
+    def arrive(*lines):
+        spark.createDataFrame([("a", x) for x in lines], "source string, line string").write.mode("append").parquet(f"{tmp_path}/pair_lines.parquet")
+        return sorted(rows_of(streams.stream_pair_window_sums(spark, str(tmp_path))))
+
+    assert arrive("5-60000", "6-60001") == [(60000, 2, 11)]
+    assert arrive("7-60002", "1-120000") == [(60000, 3, 18), (120000, 1, 1)]
+
+
+def test_sums_beyond_64_bits_are_null(spark, tmp_path):
+    # pairs made up for the test: the largest values and the latest time that fit
+    lines = [("a", f"{2**63 - 1}-1556605800000"), ("a", "1-1556605800000"), ("a", f"3-{2**63 - 1}")]
+    spark.createDataFrame(lines, "source string, line string").write.parquet(f"{tmp_path}/pair_lines.parquet")
+    first, late = sorted(rows_of(pairs.pair_tumbling_windows(spark, str(tmp_path))))
+    assert first == (0, 1556605800000, 1556605860000, 2, None, 1, 2**63 - 1)
+    assert late[2:] == (None, 1, 3, 3, 3)
+    assert pairs.pair_sliding_windows(spark, str(tmp_path)).where("window_id = 0").first().total is None
