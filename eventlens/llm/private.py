@@ -1,11 +1,12 @@
-"""Personal data in texts, and the words around it that give it away.
+"""Personal data in texts, and the words that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern.  Words
-near them are then judged by information: if a word occurs almost only together with one
-person's address or number, reading the word tells as much as reading the number.  Over the
-whole corpus, the pointwise mutual information of word and entity is compared with the
-information of the entity itself, and words that disclose too large a part of it are removed
-too.  Everything runs in Spark's own functions.
+of the same documents are then judged by information: if a word occurs almost only together
+with one person's address or number, reading the word tells as much as reading the number.
+Over the whole corpus, the pointwise mutual information of word and entity is compared with
+the information of the entity itself.  Words that disclose too large a part of it are removed
+wherever they stand, also from documents without the address or number.  Everything runs in
+Spark's own functions.
 """
 
 from __future__ import annotations
@@ -25,9 +26,12 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 WORD = r"[\p{L}\p{N}_]{3,}"
 
-NEAR = 80  # characters looked at on either side
+OTHER = r"[^\p{L}\p{N}_]+"
+
+NEAR = 80  # characters on either side that make an entity's surroundings
 LEAST_CONTEXTS = 3  # different surroundings in which a word must meet an entity
 DISCLOSED = 0.8  # share of an entity's information from which a word is removed
+MOST_SENT = 1_000_000  # disclosing words up to which every task gets them all, so that no text's words are shuffled
 
 
 def _digits(value: Column) -> Column:
@@ -52,58 +56,97 @@ def personal_data(text: Column) -> Column:
         of_kind(F.filter(matches(text, PHONE), lambda m: F.length(_digits(m["value"])).between(8, 15)), "phone"))
 
 
+def _overlaps(found: Column, start: Column, end: Column) -> Column:
+    return F.exists(found, lambda o: (o["start"] < end) & (start < o["end"]))
+
+
 def _surroundings(text: Column, found: Column) -> Column:
-    """For each entity, the words around it that are no part of any entity, with their places."""
+    """Each entity with a hash of the text around it, and the words there that are no part of any entity."""
     def around(m: Column) -> Column:
         begin = F.greatest(m["start"] - NEAR, F.lit(0))
         context = F.substr(text, begin + 1, m["end"] + NEAR - begin)
-        words = F.filter(matches(context, WORD), lambda w: ~F.exists(found, lambda o: (o["start"] < begin + w["end"]) & (begin + w["start"] < o["end"])))
-        return F.transform(words, lambda w: F.struct(
-            F.xxhash64(m["kind"], F.lower(m["value"])).alias("entity"), F.xxhash64(context).alias("context"),
-            F.lower(w["value"]).alias("word"), (begin + w["start"]).alias("start"), (begin + w["end"]).alias("end"), w["value"].alias("value")))
+        words = F.filter(matches(context, WORD), lambda w: ~_overlaps(found, begin + w["start"], begin + w["end"]))
+        return F.struct(F.xxhash64(m["kind"], F.lower(m["value"])).alias("entity"), F.xxhash64(context).alias("context"),
+                        F.array_distinct(F.transform(words, lambda w: F.lower(w["value"]))).alias("words"))
+
+    return F.transform(found, around)
+
 
-    return F.flatten(F.transform(found, around))
+def _words(text: Column) -> Column:
+    """The distinct words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.filter(F.split(text, OTHER), lambda w: F.length(w) >= 3), F.lower))
+
+
+def _without(text: Column, found: Column) -> Column:
+    """The text with a space in place of each entity."""
+    def cut(state: Column, m: Column) -> Column:
+        part = F.substr(text, state["at"] + 1, m["start"] - state["at"])
+        return F.struct(F.greatest(state["at"], m["end"]).alias("at"), F.concat(state["parts"], F.array(part)).alias("parts"))
+
+    places = F.array_sort(F.transform(found, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"))))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    return F.aggregate(places, start, cut, lambda s: F.concat_ws(" ", s["parts"], F.substr(text, s["at"] + 1, F.length(text))))
 
 
-def telling_words(docs: DataFrame, near: DataFrame) -> DataFrame:
+def telling_words(docs: DataFrame, met: DataFrame) -> DataFrame:
     """Pairs of ``entity`` and ``word`` where the word discloses the entity.
 
-    ``near`` has a row for each word near an entity, with its ``text_key`` and ``context``.
-    A word counts if it met the entity in at least three different surroundings, so copies
-    of one text prove nothing, and if log(p(e,w) / (p(e) p(w))) >= 0.8 * -log p(e), with p
-    the share of all documents.
+    ``met`` has a row for each text with entities: its ``text_key``, its number of ``copies``,
+    its ``entities`` with their surroundings, and all its ``words`` outside of them.  A word
+    counts if it met the entity in at least three different surroundings, so copies of one
+    text prove nothing, and if log(p(e,w) / (p(e) p(w))) >= 0.8 * -log p(e), with p the share
+    of all documents.  A word far from the entity meets it once for each text.
     """
-    pairs = near.groupBy("entity", "word").agg(F.count_distinct("context").alias("contexts"), F.sum("copies").alias("both")) \
-        .where(F.col("contexts") >= LEAST_CONTEXTS)
-    entities = near.groupBy("entity", "text_key").agg(F.max("copies").alias("copies")).groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+"))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+    places = met.select("text_key", "copies", F.explode("entities").alias("e")).select("text_key", "copies", "e.*")
+    often = places.groupBy("entity").agg(F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS).select("entity")
+    places = places.join(often, "entity")
+    texts = places.groupBy("entity", "text_key").agg(F.first("copies").alias("copies"), F.min("context").alias("context"))
+    entities = texts.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    shared = texts.join(met.select("text_key", "words"), "text_key").select("entity", "context", "copies", F.explode("words").alias("word"))
+    near = places.select("entity", "context", F.lit(0).cast("long").alias("copies"), F.explode("words").alias("word"))
+    pairs = shared.unionByName(near).groupBy("entity", "word", "context").agg(F.sum("copies").alias("copies")) \
+        .groupBy("entity", "word").agg(F.count("*").alias("contexts"), F.sum("copies").alias("both")).where(F.col("contexts") >= LEAST_CONTEXTS)
+    words = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
     n = docs.count()
     total = F.lit(float(max(n, 1)))
     information = F.log(total / F.col("with_entity"))
-    shared = F.log(F.least("both", "with_entity", "with_word") * total / (F.col("with_entity") * F.col("with_word")))
-    return pairs.join(words, "word").join(entities, "entity").where((information > 0) & (shared >= DISCLOSED * information)).select("entity", "word")
+    common = F.log(F.least("both", "with_word") * total / (F.col("with_entity") * F.col("with_word")))
+    return pairs.join(words, "word").join(entities, "entity").where((information > 0) & (common >= DISCLOSED * information)).select("entity", "word")
 
 
 def find_private(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id, text_key, base, terms``.
 
     ``base`` holds the personal data found by pattern and ``terms`` the words that disclose
-    it, as structs of kind, start, end and value.  Null texts count as empty.  ``text_key``
-    is Spark's hash of the text; equal texts get equal results.
+    some of it, in this or another document, as structs of kind, start, end and value.  Null
+    texts count as empty.  ``text_key`` is Spark's hash of the text; equal texts get equal
+    results.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "private")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", personal_data(F.col("text")).alias("base"))
-    rows = found.select("doc_id", "text_key", "base", F.when(F.size("base") > 0, _surroundings(F.col("text"), F.col("base"))).alias("near"))
+    text, base = F.col("text"), F.col("base")
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", personal_data(text).alias("base"))
+    rows = found.select("doc_id", "text_key", "base", F.when(F.size("base") > 0, _surroundings(text, base)).alias("entities"),
+                        F.when(F.size("base") > 0, _words(_without(text, base))).alias("words"))
     rows.write.parquet(f"{folder}/rows")
     rows = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-    near = rows.where("near is not null").groupBy("text_key").agg(F.first("near").alias("near"), F.count("*").alias("copies")) \
-        .select("text_key", "copies", F.explode("near").alias("w")).select("text_key", "copies", "w.*")
-    terms = near.join(telling_words(docs, near), ["entity", "word"]) \
-        .groupBy("text_key").agg(F.sort_array(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end", "value"))).alias("terms"))
+    met = rows.where("entities is not null").groupBy("text_key").agg(F.first("entities").alias("entities"), F.first("words").alias("words"), F.count("*").alias("copies"))
+    telling = telling_words(docs, met).select(F.xxhash64("word").alias("word")).distinct()
+    telling.write.parquet(f"{folder}/telling")
+    telling = spark.read.schema(telling.schema).parquet(f"{folder}/telling")
+    if telling.count() <= MOST_SENT:
+        telling = F.broadcast(telling)
+    text_key = F.xxhash64("text").alias("text_key")
+    hits = docs.select(text_key, F.explode(_words(text)).alias("word")).select("text_key", F.xxhash64("word").alias("word")) \
+        .join(telling, "word").groupBy("text_key").agg(F.collect_set("word").alias("telling"))
+    hits.write.parquet(f"{folder}/hits")
+    hits = spark.read.schema(hits.schema).parquet(f"{folder}/hits")  # few hits are then sent to the texts, not the texts to them
+    spots = F.filter(matches(text, WORD), lambda w: F.array_contains("telling", F.xxhash64(F.lower(w["value"]))))
+    terms = docs.select(text_key, "text").join(hits, "text_key").select("text_key", of_kind(spots, "term").alias("terms")).groupBy("text_key").agg(F.first("terms").alias("terms"))
+    free = F.filter("terms", lambda t: ~_overlaps(base, t["start"], t["end"]))
     return rows.select("doc_id", "text_key", "base").join(terms, "text_key", "left") \
-        .select("doc_id", "text_key", "base", F.coalesce("terms", F.array()).alias("terms"))
+        .select("doc_id", "text_key", "base", F.coalesce(free, F.array()).alias("terms"))
 
 
 def remove_private(docs: DataFrame) -> DataFrame:

@@ -65,3 +65,18 @@ def test_removal(docs):
     assert sum(t == "copied snorfle text [email]" for t in texts) == 6 and texts.count(None) == 1
     assert not any("@" in (t or "") or "zorblax" in (t or "") for t in texts)
     assert private.remove_private(docs.where("false")).count() == 0
+
+
+def test_disclosing_words_go_everywhere(spark):
+    far = "and so the long day went on without any news of it " * 4
+    rows = [f"Quibbert {p} {far} zed@mail.example" for p in ("sang", "slept", "swam", "sat")]
+    rows = [f"{t} {i} times" for i, t in enumerate(rows)] + ["Only quibbert was there"] + [f"{far} {i}" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in private.remove_private(docs).collect()}
+    assert texts[4] == "Only [term] was there" and texts[0].startswith("[term] sang and so") and texts[5] == rows[5]
+
+
+def test_many_disclosing_words(docs, monkeypatch):
+    few = sorted(map(str, private.find_private(docs).collect()))
+    monkeypatch.setattr(private, "MOST_SENT", 0)
+    assert sorted(map(str, private.find_private(docs).collect())) == few
