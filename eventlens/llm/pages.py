@@ -1,10 +1,10 @@
 """Main text of web pages, with the templates of each site removed.
 
 Every container element (a list, a table, a ``div``, ...) is hashed with all it holds.  Spark
-counts on how many pages of a host each hash occurs, and containers that recur on many of
-them are the site's template and go.  So do elements whose tag, role or class says that they
-are a menu, footer, advert, form, reader comment or the like.  If a page marks its article,
-only text inside it counts.
+counts on how many different pages of a host each hash occurs, and containers that recur are
+the site's template and go.  So do elements whose tag, role or class says that they are a
+menu, footer, advert, form, reader comment or the like.  If a page marks its article, only
+text inside it counts.
 """
 
 from __future__ import annotations
@@ -21,9 +21,7 @@ from eventlens.llm.batches import slices
 from eventlens.session import work_dir
 from eventlens.sources.tables import table_path
 
-LEAST_PAGES = 5
-LEAST_SHARE = 0.1
-SHARES = 32
+LEAST_PAGES = 5  # different pages of a host that make a container a template
 
 _TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*(?:>|\Z)""", re.S)
 _RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "math", "object", "canvas", "video", "audio"}
@@ -54,7 +52,8 @@ def _unwanted(tag: str, found: dict[str, str], in_article: bool) -> bool:
 class Page:
     """The text blocks of one page, which of them are wanted, and the hashes of its containers."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, host: str = ""):
+        self.host = host
         self.blocks: list[tuple[str, bool, bool]] = []  # text, wanted, inside an article
         self.containers: list[tuple[int, int, int]] = []  # hash, first block, block after the last
         self.text: list[str] = []
@@ -108,7 +107,7 @@ class Page:
         while self.open:
             name, _, _, first, start = self.open.pop()
             if name in _CONTAINERS and len(self.blocks) > first:
-                self.containers.append((_hash(" ".join(self.html[start:at].split())), first, len(self.blocks)))
+                self.containers.append((_hash(f"{self.host} {' '.join(self.html[start:at].split())}"), first, len(self.blocks)))
             if name == tag:
                 break
 
@@ -121,32 +120,33 @@ class Page:
         article = any(wanted and inside for _, wanted, inside in self.blocks)
         return [(text, around.get(i, [])) for i, (text, wanted, inside) in enumerate(self.blocks) if wanted and (inside or not article)]
 
+    def key(self) -> int:
+        """Equal for equal pages of a host."""
+        return _hash(f"{self.host} {self.html}")
+
 
 def _hash(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``host, templates``: hashes of containers that recur on at least 5 pages and a tenth of all pages of a host.
-
-    Each page has few containers and a template is on a tenth of the pages, so the lists stay short.
-    """
-    def count(batches):
+    """``page, templates``: for each page's key, the hashes of its containers that recur on at least 5 different pages of its host."""
+    def held(batches):
         for part in slices(batches, "html"):
-            hosts, codes = [], []
+            keys, codes = [], []
             for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
-                found = {c for c, _, _ in Page(html or "").containers}
-                hosts += [host] * (len(found) + 1)
-                codes += [None, *found]
-            yield pa.RecordBatch.from_pydict({"host": pa.array(hosts, pa.string()), "code": pa.array(codes, pa.int64())})
+                page = Page(html or "", host)
+                found = {c for c, _, _ in page.containers}
+                keys += [page.key()] * len(found)
+                codes += found
+            yield pa.RecordBatch.from_pydict({"page": pa.array(keys, pa.int64()), "code": pa.array(codes, pa.int64())})
 
-    counts = pages.select("host", "html").mapInArrow(count, "host string, code long").groupBy("host", "code").agg(F.count("*").alias("n"))
-    path = f"{work_dir(pages.sparkSession, 'pages')}/counts"
-    counts.write.parquet(path)
-    counts = pages.sparkSession.read.schema(counts.schema).parquet(path)
-    total = counts.where("code is null").select("host", F.col("n").alias("pages"))
-    often = counts.where(f"code is not null and n >= {LEAST_PAGES}").join(total, "host").where(f"n >= {LEAST_SHARE} * pages")
-    return often.groupBy("host").agg(F.collect_list("code").alias("templates"))
+    holds = pages.select("host", "html").mapInArrow(held, "page long, code long")
+    path = f"{work_dir(pages.sparkSession, 'pages')}/containers"
+    holds.write.parquet(path)
+    holds = pages.sparkSession.read.schema(holds.schema).parquet(path)
+    often = holds.groupBy("code").agg(F.count_distinct("page").alias("n")).where(F.col("n") >= LEAST_PAGES).select("code")
+    return holds.join(often, "code").groupBy("page").agg(F.collect_set("code").alias("templates"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -157,21 +157,20 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     row = F.struct(*(F.col(f"`{c}`") for c in pages.columns if c not in ("html", "text")))
     host = F.coalesce(F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)), F.lit(""))
-    keyed = pages.select(host.alias("host"), "html", F.pmod(F.xxhash64("url"), F.lit(SHARES)).alias("share"), row.alias("row"))
+    keyed = pages.select(host.alias("host"), "html", row.alias("row"))
     kind = pa.list_(pa.struct({"text": pa.string(), "around": pa.list_(pa.int64())}))
 
     def parse(batches):
         for part in slices(batches, "html"):
-            blocks = [[{"text": t, "around": a} for t, a in Page(html or "").main_blocks()] for html in part.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("host", "share", "row")), pa.array(blocks, kind)],
-                                             names=["host", "share", "row", "blocks"])
+            found = [Page(html or "", host) for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist())]
+            blocks = [[{"text": t, "around": a} for t, a in page.main_blocks()] for page in found]
+            yield pa.RecordBatch.from_arrays([pa.array([page.key() for page in found], pa.int64()), part.column("row"), pa.array(blocks, kind)],
+                                             names=["page", "row", "blocks"])
 
     blocks = F.array().cast("array<struct<text:string,around:array<long>>>").alias("blocks")
-    parsed = keyed.mapInArrow(parse, keyed.select("host", "share", "row", blocks).schema)
-    # each host's few templates are repeated, so that a host with many pages is shared by several tasks
-    templates = site_templates(keyed).select("host", "templates", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))).alias("share"))
+    parsed = keyed.mapInArrow(parse, keyed.select(F.lit(0).cast("long").alias("page"), "row", blocks).schema)
     left = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], F.col("templates")), F.lit(False)))
-    return parsed.join(templates, ["host", "share"], "left").select("row.*", F.array_join(F.transform(left, lambda b: b["text"]), "\n").alias("text"))
+    return parsed.join(site_templates(keyed), "page", "left").select("row.*", F.array_join(F.transform(left, lambda b: b["text"]), "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

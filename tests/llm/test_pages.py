@@ -32,3 +32,10 @@ def test_templates_go(spark):
     texts = sorted((r.page_id or -1, r.text) for r in found.collect())
     assert texts == sorted([(i or -1, f"Story {i}") for i in range(8)] + [(20, "About this site\nOther"), (21, ""), (21, ""), (-1, "x")])
     assert extract_text(table.where("false")).count() == 0
+
+
+def test_templates_of_large_sites_go(spark):
+    box = "<div><p>About this section</p></div>"
+    rows = [(f"http://a.example/{i}", f"<body>{box if i < 6 else ''}<div><p>Story {i}</p></div></body>") for i in range(90)]
+    found = extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r.text for r in found) == sorted(f"Story {i}" for i in range(90))
