@@ -21,7 +21,7 @@ from eventlens.llm.batches import slices
 from eventlens.session import work_dir
 from eventlens.sources.tables import table_path
 
-LEAST_PAGES = 5  # different pages of a host that make a container a template
+LEAST_PAGES = 5  # pages of a host with different texts that make a container a template
 
 _TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*(?:>|\Z)""", re.S)
 _RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "math", "object", "canvas", "video", "audio"}
@@ -121,8 +121,8 @@ class Page:
         return [(text, around.get(i, [])) for i, (text, wanted, inside) in enumerate(self.blocks) if wanted and (inside or not article)]
 
     def key(self) -> int:
-        """Equal for equal pages of a host."""
-        return _hash(f"{self.host} {self.html}")
+        """Equal for pages of a host with the same main text, so that copies of an article are no evidence of a template."""
+        return _hash("\n".join([self.host, *(text for text, _ in self.main_blocks())]))
 
 
 def _hash(text: str) -> int:
@@ -130,7 +130,7 @@ def _hash(text: str) -> int:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``page, templates``: for each page's key, the hashes of its containers that recur on at least 5 different pages of its host."""
+    """``page, templates``: for each page's key, the hashes of its containers that recur on at least 5 pages of its host with different texts."""
     def held(batches):
         for part in slices(batches, "html"):
             keys, codes = [], []

@@ -39,3 +39,8 @@ def test_templates_of_large_sites_go(spark):
     rows = [(f"http://a.example/{i}", f"<body>{box if i < 6 else ''}<div><p>Story {i}</p></div></body>") for i in range(90)]
     found = extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
     assert sorted(r.text for r in found) == sorted(f"Story {i}" for i in range(90))
+
+
+def test_copies_of_an_article_stay(spark):
+    rows = [(f"http://a.example/story?from={i}", f"<body><a href='?from={i}'></a><div><p>The one story</p></div></body>") for i in range(8)]
+    assert {r.text for r in extract_text(spark.createDataFrame(rows, "url string, html string")).collect()} == {"The one story"}
