@@ -6,8 +6,9 @@ most one place.  Bigrams are ordered from rare to common over the whole vocabula
 the three rarest of a word, its prefix, are indexed.  From the prefix, each word chooses as its
 pivots the two disjoint bigrams that the fewest words hold.  Of two neighbours, the one whose
 prefix ends earlier in the order has a pivot in the other's prefix; so matching all pivots
-against all prefixes, by bigram, place and length, meets every pair.  An edit distance then
-verifies it.
+against all prefixes meets every pair.  Both must hold the bigram in the same place from one
+end, with the same letters up to there and in half of what remains.  An edit distance then
+verifies the pair.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ LEAST_LENGTH = 6
 LEAST_COUNT = 5
 TIMES = 5  # a form is at least so many times as common as its variant
 PREFIX = 3  # bigrams that one edit can spoil, and one more
+GRAM_BUCKETS = 4096
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -31,17 +33,34 @@ def word_counts(docs: DataFrame) -> DataFrame:
         .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_COUNT)
 
 
-def _bigrams(word: Column) -> Column:
-    """Structs of place (from 1) and bigram."""
-    return F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda i: F.struct(i.alias("at"), F.substr(word, i, F.lit(2)).alias("gram")))
+def _bigrams(word: Column, held: Column) -> Column:
+    """Structs of place (from 1), bigram and how many words hold it, by place."""
+    def gram(i: Column) -> Column:
+        text = F.substr(word, i, F.lit(2))
+        return F.struct(i.alias("at"), text.alias("gram"), F.get(held, _bucket(text)).alias("held"))
+
+    return F.transform(F.sequence(F.lit(1), F.length(word) - 1), gram)
+
+
+def _bucket(gram: Column) -> Column:
+    return F.pmod(F.xxhash64(gram), F.lit(GRAM_BUCKETS)).cast("int")
+
+
+def gram_counts(words: DataFrame) -> Column:
+    """How many words hold the bigrams of each of 4,096 hash buckets: an array whose size never grows."""
+    grams = F.regexp_extract_all("word", F.lit("(?s)(?=(..))"), F.lit(1))
+    found = words.select(F.explode(grams).alias("gram")).groupBy(_bucket(F.col("gram")).alias("bucket")).count().collect()
+    held = [0] * GRAM_BUCKETS
+    for row in found:
+        held[row.bucket] = row["count"]
+    return F.split(F.lit(",".join(map(str, held))), ",").cast("array<bigint>")
 
 
 def _pivots(prefix: Column) -> Column:
     """The two disjoint bigrams of ``prefix`` (by place) with the smallest sum of counts, by dynamic programming.
 
-    ``one`` is the cheapest choice of one bigram so far and ``two`` that of two.  A bigram can
-    only follow a choice that ends two places before it, so the choice of one is kept for each
-    place; a prefix is a few bigrams long.
+    ``ones`` holds the choices of one bigram so far and ``two`` the cheapest choice of two.  A
+    bigram can only follow one that starts at least two places before it.
     """
     gram = "struct<at:int,gram:string,held:bigint>"
     start = F.struct(F.array().cast(f"array<{gram}>").alias("ones"), F.lit(None).cast(f"struct<cost:bigint,a:{gram},b:{gram}>").alias("two"))
@@ -51,33 +70,49 @@ def _pivots(prefix: Column) -> Column:
         best = F.array_min(F.transform(free, lambda o: F.struct((o["held"] + g["held"]).alias("cost"), o.alias("a"), g.alias("b"))))
         return F.struct(F.concat(state["ones"], F.array(g)).alias("ones"), F.array_min(F.array(state["two"], best)).alias("two"))
 
-    return F.aggregate(prefix, start, step, lambda s: F.array(s["two"]["a"], s["two"]["b"]))
+    return F.aggregate(prefix, start, step, lambda s: F.filter(F.array(s["two"]["a"], s["two"]["b"]), lambda g: g.isNotNull()))
+
+
+def _keys(word: Column, grams: Column, lengths: tuple[int, ...]) -> Column:
+    """Hashes under which a word meets neighbours that share one of ``grams``.
+
+    An edit that spares a bigram lies on one side of it and leaves the rest of the word as it
+    was.  It also leaves one half of its own side.  So a key is the word from one end through
+    the bigram, with the nearer or the farther half of what remains.  ``lengths`` are the
+    differences in length between the word that is cut in halves and this one.
+    """
+    def halves(side: str, text: Column, kept: Column) -> Column:
+        def cut(left: Column) -> Column:
+            near = F.shiftright(left, 1)
+            return F.array(F.xxhash64(F.lit(side + "near"), F.substr(text, F.lit(1), kept + near)),
+                           F.xxhash64(F.lit(side + "far"), F.substr(text, F.lit(1), kept), F.right(text, left - near)))
+
+        rest = F.filter(F.array(*(F.length(text) - kept + d for d in lengths)), lambda left: left >= 0)
+        return F.flatten(F.transform(rest, cut))
+
+    both = lambda g: F.concat(halves("head", word, g["at"] + 1), halves("tail", F.reverse(word), F.length(word) - g["at"] + 1))
+    return F.array_distinct(F.flatten(F.transform(grams, both)))
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """All ordered pairs ``word, other`` of distinct words (column ``word``, three letters or more) one edit apart.
+    """All ordered pairs ``word, other`` of distinct words (column ``word``, four letters or more) one edit apart.
 
     An edit inserts, deletes or replaces one code point.
     """
     spark = words.sparkSession
-    grams = words.select("word", F.explode(_bigrams(F.col("word"))).alias("g")).select("word", "g.*")
-    held = grams.groupBy("gram").agg(F.count("*").alias("held"))
-    ordered = F.array_sort(F.collect_list(F.struct("held", "gram", "at")))
-    whole = grams.join(held, "gram").groupBy("word").agg(ordered.alias("grams"))
-    last = F.element_at("grams", F.least(F.lit(PREFIX), F.size("grams")))
+    word = F.col("word")
+    whole = words.select("word", _bigrams(word, gram_counts(words)).alias("grams"))
+    order = lambda g: F.struct(g["held"], g["gram"])
+    last = F.element_at(F.array_sort(F.transform("grams", order)), PREFIX)
     # a bigram that occurs again in the word belongs to the prefix in every place
-    within = F.filter("grams", lambda g: (g["held"] < last["held"]) | ((g["held"] == last["held"]) & (g["gram"] <= last["gram"])))
-    prefix = whole.select("word", F.length("word").alias("size"), within.alias("prefix"))
+    prefix = whole.select("word", "grams", last.alias("last")).select("word", F.filter("grams", lambda g: order(g) <= F.col("last")).alias("prefix"))
     path = f"{work_dir(spark, 'spellings')}/prefixes"
     prefix.write.parquet(path)
     prefix = spark.read.schema(prefix.schema).parquet(path)
 
-    by_place = F.array_sort(F.transform("prefix", lambda g: F.struct(g["at"].alias("at"), g["gram"].alias("gram"), g["held"].alias("held"))))
-    place = F.explode(F.sequence(F.col("p.at") - 1, F.col("p.at") + 1)).alias("at")
-    pivots = prefix.select("word", "size", F.explode(_pivots(by_place)).alias("p")).where("p is not null").select("word", "size", "p.gram", place)
-    pivots = pivots.select("word", "gram", "at", F.explode(F.sequence(F.col("size") - 1, F.col("size") + 1)).alias("size"))
-    index = prefix.select(F.col("word").alias("other"), "size", F.explode("prefix").alias("p")).select("other", "size", "p.gram", "p.at")
-    met = pivots.join(index, ["gram", "at", "size"]).where(F.levenshtein("word", "other", 1) == 1).select("word", "other")
+    pivots = prefix.select("word", F.explode(_keys(word, _pivots(F.col("prefix")), (0,))).alias("key"))
+    index = prefix.select(word.alias("other"), F.explode(_keys(word, F.col("prefix"), (-1, 0, 1))).alias("key"))
+    met = pivots.join(index, "key").where(F.levenshtein("word", "other", 1) == 1).select("word", "other")
     return met.unionByName(met.select(F.col("other").alias("word"), F.col("word").alias("other"))).distinct()
 
 
