@@ -22,13 +22,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
-def stamp(spark: SparkSession, path: str) -> str:
-    """Length and modification time of a file, which change when it is replaced; empty for a folder."""
-    jvm, conf, p, fs = _hadoop(spark, path)
-    status = fs.getFileStatus(p)
-    return "" if status.isDirectory() else f"{status.getLen()} {status.getModificationTime()}"
-
-
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly in ``path``, sorted; none when it does not exist."""
     jvm, conf, p, fs = _hadoop(spark, path)

@@ -40,6 +40,26 @@ def test_stream_goes_on_where_the_last_call_stopped(spark, tmp_path):
     assert arrive("7-60002", "1-120000") == [(60000, 3, 18), (120000, 1, 1)]
 
 
+def test_stream_starts_over_when_its_table_is_rewritten(spark, tmp_path):
+    # pairs made up for the test
+    def write(mode, *lines):
+        spark.createDataFrame([("a", x) for x in lines], "source string, line string").write.mode(mode).parquet(f"{tmp_path}/pair_lines.parquet")
+        return sorted(rows_of(streams.stream_pair_window_sums(spark, str(tmp_path))))
+
+    assert write("overwrite", "5-60000", "6-60001") == [(60000, 2, 11)]
+    assert write("overwrite", "5-60000", "6-60001") == [(60000, 2, 11)]
+    assert write("append", "7-60002") == [(60000, 3, 18)]
+    assert write("overwrite", "1-120000") == [(120000, 1, 1)]
+    assert write("append") == [(120000, 1, 1)]
+
+
+def test_stream_of_an_empty_table(spark, tmp_path):
+    for table in ("pair_lines", "post_feed"):
+        spark.createDataFrame([], "source string, line string").write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (streams.stream_pair_window_sums, streams.stream_word_totals, streams.stream_window_counts):
+        assert job(spark, str(tmp_path)).collect() == []
+
+
 def test_sums_beyond_64_bits_are_null(spark, tmp_path):
     # pairs made up for the test: the largest values and the latest time that fit
     lines = [("a", f"{2**63 - 1}-1556605800000"), ("a", "1-1556605800000"), ("a", f"3-{2**63 - 1}")]

@@ -15,7 +15,7 @@ from eventlens.operators.windows import WindowSpec
 from eventlens.plans import archive, corpus, sequences, words
 from eventlens.sinks.bulk_load import bulk_load, current_version, day_table, read_archive, read_days
 from eventlens.streaming import jobs as streams
-from eventlens.streaming.runner import all_batches, line_stream, run
+from eventlens.streaming.runner import all_batches, latest_changes, line_stream, publish_changes, run
 
 
 def chunked_copy(data_dir, table, folder, parts):
@@ -46,10 +46,10 @@ def test_stream_word_totals_resume_without_double_counting(spark, data_root, tmp
     folder = str(tmp_path / "job")
     stream_schema = spark.read.parquet(f"{data_dir}/post_feed.parquet").schema
     q = lambda: streams.word_totals_query(line_stream(spark, live, stream_schema, max_files_per_trigger=1))
-    streams.run_stateful(spark, q(), folder, ["word"], ["n"])
-    streams.run_stateful(spark, q(), folder, ["word"], ["n"])  # nothing new: no change
+    streams.run_stateful(q(), folder)
+    streams.run_stateful(q(), folder)  # nothing new: no change
     stage(live, files[2:])
-    got = streams.run_stateful(spark, q(), folder, ["word"], ["n"])
+    got = streams.run_stateful(q(), folder)
     assert_same_bag(rows_of(got), brute.stream_word_totals(data_dir), "word totals after restart")
 
 
@@ -61,9 +61,7 @@ def test_stream_pair_sums_count_late_lines(spark, data_root, tmp_path):
     folder = str(tmp_path / "job")
     for i in range(3):
         stage(live, [files[i]])
-        got = streams.run_stateful(
-            spark, streams.pair_window_sums_query(line_stream(spark, live, stream_schema)), folder,
-            ["window_start"], ["n", "total"])
+        got = streams.run_stateful(streams.pair_window_sums_query(line_stream(spark, live, stream_schema)), folder)
     assert_same_bag(rows_of(got), brute.stream_pair_window_sums(data_dir), "pair sums")
 
 
@@ -264,8 +262,7 @@ def test_stream_window_counts_update_earlier_windows_with_late_lines(spark, data
     folder = str(tmp_path / "job")
     for f in reversed(files):  # the earliest lines arrive last
         stage(live, [f])
-        got = streams.run_stateful(spark, streams.window_counts_query(line_stream(spark, live, schema)), folder,
-                                   ["window_start", "lang"], ["n"])
+        got = streams.run_stateful(streams.window_counts_query(line_stream(spark, live, schema)), folder)
     assert_same_bag(rows_of(got), brute.stream_window_counts(data_dir), "window counts")
 
 
@@ -295,9 +292,9 @@ def test_stream_window_counts_with_watermark_match_when_nothing_is_too_late(spar
     folder = str(tmp_path / "job")
     for f in files:
         stage(live, [f])
-        got = streams.run_stateful(
-            spark, streams.window_counts_query(line_stream(spark, live, schema), watermark_delay="30 days"), folder,
-            ["window_start", "lang"], ["n"])
+        run(streams.window_counts_query(line_stream(spark, live, schema), watermark_delay="30 days"),
+            f"{folder}/checkpoint", publish_changes(f"{folder}/changes"))
+    got = latest_changes(spark, f"{folder}/changes", ["window_start", "lang"], ["n"])
     assert_same_bag(rows_of(got), brute.stream_window_counts(data_dir), "window counts with watermark")
     q = streams.pair_window_sums_query(line_stream(spark, live, schema), watermark_delay="1 hour")
     assert q.isStreaming
@@ -314,7 +311,7 @@ def test_streamed_sliding_windows_equal_batch_panes(spark, data_root, tmp_path):
     for f in reversed(files):
         stage(live, [f])
         q = streams.window_stats_query(archive.pair_source.pairs(line_stream(spark, live, schema)), "ts", "value", spec)
-        got = streams.run_stateful(spark, q, folder, ["window_id"], ["n", "total", "min_v", "max_v"])
+        got = streams.run_stateful(q, folder)
     batch = pane_aggregate(archive.pair_source.pairs(spark.read.parquet(f"{data_dir}/pair_lines.parquet")),
                            "ts", "value", spec)
     assert_same_bag(rows_of(got.select("window_id", "n", "total", "min_v", "max_v")), rows_of(batch), "sliding")
