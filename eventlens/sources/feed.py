@@ -13,7 +13,9 @@ Spark's JSON readers stop at the end of the first value and ignore what follows,
 line is taken to be a single JSON value only when ``[line,0]`` is an array of exactly
 two elements.  Fields are read with one declared schema and a nullable ``delete``
 struct; a field that is absent, null or of the wrong type is null and does not void the
-rest of the record.  ``timestamp_ms`` is declared as text because the feed quotes it.
+rest of the record.  Text fields are read as variants, which keep each value's JSON type:
+Spark would turn a number or an object into text, while here only a JSON string is text.
+``timestamp_ms`` is such a field, as the feed quotes it.
 """
 
 from __future__ import annotations
@@ -27,14 +29,14 @@ from pyspark.sql import types as T
 from eventlens.functions.numbers import digits_to_long
 
 POST_SCHEMA = T.StructType([
-    T.StructField("created_at", T.StringType()),
+    T.StructField("created_at", T.VariantType()),
     T.StructField("id", T.LongType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("lang", T.StringType()),
-    T.StructField("timestamp_ms", T.StringType()),
+    T.StructField("text", T.VariantType()),
+    T.StructField("lang", T.VariantType()),
+    T.StructField("timestamp_ms", T.VariantType()),
     T.StructField("user", T.StructType([T.StructField("id", T.LongType())])),
     T.StructField("delete", T.StructType([
-        T.StructField("timestamp_ms", T.StringType()),
+        T.StructField("timestamp_ms", T.VariantType()),
         T.StructField("status", T.StructType([
             T.StructField("id", T.LongType()),
             T.StructField("user_id", T.LongType()),
@@ -66,6 +68,11 @@ def wrap(line: Column) -> Column:
     return F.from_json(F.concat(F.lit('{"k":'), line, F.lit(',"z":0}')), WRAPPED_SCHEMA, JSON_OPTIONS)
 
 
+def json_text(value: Column) -> Column:
+    """The text of a variant that holds a JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
 def line_class(line: Column) -> Column:
     """Class of a raw feed line: status, delete, other, malformed or blank."""
     keys = F.json_object_keys(line)
@@ -77,11 +84,6 @@ def line_class(line: Column) -> Column:
             .otherwise(F.lit(OTHER)))
 
 
-def parsed(line: Column) -> Column:
-    """The line parsed with :data:`POST_SCHEMA` (partial records on type mismatches)."""
-    return F.from_json(line, POST_SCHEMA, JSON_OPTIONS)
-
-
 def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``line_class`` to a frame of raw lines."""
     return lines.withColumn("line_class", line_class(F.col(line_col)))
@@ -128,10 +130,10 @@ def records_of(parsed_df: DataFrame, keep: tuple[str, ...] = ("source",)) -> Dat
         cls.alias("kind"),
         F.when(is_status, j["id"]).otherwise(j["delete"]["status"]["id"]).alias("id"),
         F.when(is_status, j["user"]["id"]).otherwise(j["delete"]["status"]["user_id"]).alias("user_id"),
-        digits_to_long(F.when(is_status, j["timestamp_ms"]).otherwise(j["delete"]["timestamp_ms"])).alias("t"),
-        F.when(is_status, j["lang"]).alias("lang"),
-        F.when(is_status, j["created_at"]).alias("created_at"),
-        F.when(is_status, j["text"]).alias("text"),
+        digits_to_long(json_text(F.when(is_status, j["timestamp_ms"]).otherwise(j["delete"]["timestamp_ms"]))).alias("t"),
+        json_text(F.when(is_status, j["lang"])).alias("lang"),
+        json_text(F.when(is_status, j["created_at"])).alias("created_at"),
+        json_text(F.when(is_status, j["text"])).alias("text"),
         F.col("raw").alias("raw"),
     )
     one_or_none = F.when(cls.isin(STATUS, DELETE), F.array(record))
@@ -151,7 +153,7 @@ def records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("
     Columns: the ``keep`` columns, ``kind``, ``id``, ``user_id``, ``t``, ``lang``,
     ``created_at``, ``text`` and ``raw`` (the line unchanged).  For deletions ``id`` and
     ``user_id`` come from ``delete.status`` and ``t`` from ``delete.timestamp_ms``; lang,
-    created_at and text are null.  ``t`` is null unless the text is a run of digits
+    created_at and text are null.  ``t`` is null unless the value is a JSON string of digits
     that fits a long.
     """
     return records_of(parsed_lines(lines, line_col, keep), keep)

@@ -1,5 +1,6 @@
 """Every job against its plain-Python model on small tables, dirty ones included."""
 
+import json
 import math
 
 import pytest
@@ -91,3 +92,27 @@ def test_window_sequence_covers_every_pair(spark, data_root):
     assert sum(r.total for r in got) == sum(v for v, _ in ps)
     assert [r.window_id for r in got] == list(range(len(got)))
     assert not math.isnan(len(got))
+
+
+FEED_JOBS = ["post_feed_parse", "windowed_word_freq", "window_word_counts", "english_word_totals", "post_tokens",
+             "post_lang_counts", "feed_hourly_volume", "feed_late_arrivals", "deleted_status_match", "post_user_span"]
+
+
+@pytest.fixture(scope="module")
+def mistyped(tmp_path_factory, spark):
+    """A feed made up for the test, in which some values have another JSON type than usual."""
+    status = {"created_at": "Tue Apr 30 06:30:00 +0000 2019", "id": 1, "text": "a b " * 6, "lang": "en", "user": {"id": 7}, "timestamp_ms": "1556605801000"}
+    notice = {"status": {"id": 1, "user_id": 7}, "timestamp_ms": "1556605809000"}
+    odd = [{}, {"timestamp_ms": 1556605801000}, {"timestamp_ms": 1556605801000.0}, {"text": {"b": "a"}}, {"text": 5}, {"text": True}, {"text": ["a"]},
+           {"lang": ["en"]}, {"lang": 1}, {"lang": None}, {"id": "1"}, {"id": 2.5}, {"user": "7"}, {"user": {"id": "7"}}, {"created_at": 3},
+           {"text": "é\n\"b\" "}, {"id": 2**70}]
+    lines = [json.dumps(status | {"id": 10 + i} | new) for i, new in enumerate(odd)]
+    lines += [json.dumps({"delete": notice | new}) for new in ({}, {"timestamp_ms": 5}, {"status": 3}, {"status": {"id": "1"}})]
+    folder = str(tmp_path_factory.mktemp("mistyped"))
+    spark.createDataFrame([("feed/2019-04-30/08.json", x) for x in lines], "source string, line string").coalesce(1).write.parquet(f"{folder}/post_feed.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", FEED_JOBS)
+def test_only_json_strings_are_text(spark, mistyped, name):
+    assert_same_bag(rows_of(job(name)(spark, mistyped)), getattr(brute, name)(mistyped), name)
