@@ -2,8 +2,9 @@
 
 :class:`WindowSequence` asks a caller-supplied loader for the rows of each window's time
 range and yields ``(window_id, start, end, frame)``.  The sequence is immutable: every
-iteration starts again at window 0.  It ends at the scope end when one is given, else
-at ``last_window`` when one is given, else at the first empty window.
+iteration starts again at the first window.  With ``windows``, it visits those and no others,
+so that a caller who knows which windows hold rows can skip the rest.  Otherwise it counts from
+window 0 and ends at the scope end when one is given, else at the first empty window.
 
 Optional persistence keeps the last ``keep`` windows' frames cached at ``storage_level``
 (a caller that reads a window several times then pays for the load once), and
@@ -12,14 +13,15 @@ evicted from the keep set, and all frames when the iteration ends or is abandone
 unpersisted.
 
 The loader should read from a store that prunes by time (a table sorted or partitioned
-by time, so the range filter skips row groups); it is called once per window.
+by time, such as :class:`eventlens.sinks.time_store.TimeStore`); it is called once per window.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -43,7 +45,7 @@ class WindowSequence:
     spec: WindowSpec
     loader: RangeLoader
     time_col: str = "ts"
-    last_window: int | None = None
+    windows: Sequence[int] | None = None
     storage_level: StorageLevel | None = None
     keep: int = 1
     max_partitions: int | None = None
@@ -67,20 +69,20 @@ class WindowSequence:
 
     def __iter__(self) -> Iterator[WindowFrame]:
         held: deque[DataFrame] = deque()
-        last = self.spec.last_window if self.spec.end is not None else self.last_window
-        k = 0
+        last = self.spec.last_window if self.spec.end is not None else None
         try:
-            while last is None or k <= last:
+            for k in count() if self.windows is None else self.windows:
+                if last is not None and k > last:
+                    return
                 w = self._frame(k)
                 if self.storage_level is not None:
                     w.frame.persist(self.storage_level)
                     held.append(w.frame)
                     while len(held) > self.keep:
                         held.popleft().unpersist()
-                if last is None and w.frame.isEmpty():
+                if last is None and self.windows is None and w.frame.isEmpty():
                     return
                 yield w
-                k += 1
         finally:
             while held:
                 held.popleft().unpersist()

@@ -1,101 +1,61 @@
 """Jobs that walk windows in time order: a window sequence over pairs, and resumable
 per-window word counts.
 
-Both first write the parsed input once to the shared work folder, sorted by time, and
-then read one window's range at a time; the range filter on the stored time column is
-pushed to the Parquet scan and skips row groups outside the window.
+Both first write the parsed input once to the shared work folder, split by time
+(:class:`eventlens.sinks.time_store.TimeStore`), and then read one window after another.  A
+window opens only its own files, and windows without rows are skipped.
 """
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.sequence import WindowSequence
+from eventlens.operators.sequence import WindowFrame, WindowSequence
 from eventlens.operators.windows import WindowSpec
 from eventlens.plans.pairs import PAIR_ORIGIN_MS
 from eventlens.plans.words import SAMPLE_SPEC, english_timed, per_window_counts
 from eventlens.session import work_dir
 from eventlens.sinks.fs import read_text, replace_atomically
+from eventlens.sinks.time_store import TimeStore
 from eventlens.sources import pairs as pair_source
 from eventlens.sources.tables import read_table
 
 # The sequence walks ten-minute windows.
-SEQUENCE_WINDOW_MS = 600_000
+SEQUENCE_SPEC = WindowSpec.tumbling(600_000, PAIR_ORIGIN_MS)
 PROGRESS = "_progress"
-STORED = "_stored"
 UNIT = "window_id bigint, window_start bigint, word string, n bigint"
+SUMMARY = "window_id bigint, window_start bigint, window_end bigint, n bigint, total bigint, recurring bigint"
 
 
-def write_sorted(df: DataFrame, path: str, time_col: str) -> DataFrame:
-    """Write ``df`` with every file sorted by ``time_col``; return the stored table.
-
-    Sorted files give row groups with tight time bounds, so a range filter on the stored
-    column skips the row groups outside it.  Sorting within the existing partitions needs
-    no shuffle and no sampling pass over the input.
-    """
-    df.sortWithinPartitions(time_col).write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
+def window_summary(window: WindowFrame, before: WindowFrame | None) -> tuple:
+    """A window's pairs, the sum of their values, and how many distinct values the window before has too."""
+    rows = window.frame.select("value", F.lit(True).alias("now"))
+    if before is not None:
+        rows = rows.unionByName(before.frame.select("value", F.lit(False).alias("now")))
+    by_value = rows.groupBy("value").agg(F.count_if("now").alias("n"), F.count_if(~F.col("now")).alias("earlier"))
+    return (window.window_id, window.start, window.end, *by_value.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.try_sum(F.try_multiply("value", "n")), F.count_if((F.col("n") > 0) & (F.col("earlier") > 0))).first())
 
-def stored_once(df: DataFrame, folder: str, time_col: str) -> DataFrame:
-    """The copy of ``df`` that an earlier run finished in ``folder``, or else a new one."""
-    spark = df.sparkSession
-    name = read_text(spark, f"{folder}/{STORED}")
-    if name is None:
-        name = uuid.uuid4().hex[:12]
-        write_sorted(df, f"{folder}/{name}", time_col)
-        replace_atomically(spark, f"{folder}/{STORED}", name, name)
-    return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
+def window_sequence_custom_loader(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Walk the ten-minute windows that hold pairs, in time order, through a caller-supplied range
+    loader, and compare each window with the one right before it.
 
-def window_sequence_custom_loader(spark: SparkSession, data_dir: str, folder: str | None = None,
-                                  windows_per_write: int = 64) -> DataFrame:
-    """Walk ten-minute pair windows in time order through a caller-supplied range loader
-    and report each window's pair count and value sum as handed to the caller.
-
-    Summaries are appended to a table in the work folder every ``windows_per_write``
-    windows, so neither the plan size nor the driver's memory grows with the span.
+    Returns ``window_id, window_start, window_end, n, total, recurring``.  The two newest
+    windows stay cached, so each is loaded once although it is read twice.
     """
     folder = folder or work_dir(spark, "window_sequence")
-    stored = write_sorted(pair_source.pairs(read_table(spark, data_dir, "pair_lines")).select("ts", "value"),
-                          f"{folder}/pairs", "ts")
-
-    def loader(start: int, end: int) -> DataFrame:
-        return stored.where((F.col("ts") >= start) & (F.col("ts") < end))
-
-    spec = WindowSpec.tumbling(SEQUENCE_WINDOW_MS, PAIR_ORIGIN_MS)
-    latest = stored.where(F.col("ts") >= PAIR_ORIGIN_MS).agg(F.max("ts")).first()[0]
-    schema = "window_id bigint, window_start bigint, window_end bigint, n bigint, total bigint"
-    out = f"{folder}/windows"
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    last = (latest - PAIR_ORIGIN_MS) // SEQUENCE_WINDOW_MS
-
-    def summary(w) -> DataFrame:
-        return (w.frame.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("value"), F.lit(0)).alias("total"))
-                .select(F.lit(w.window_id).cast("bigint").alias("window_id"),
-                        F.lit(w.start).cast("bigint").alias("window_start"),
-                        F.lit(w.end).cast("bigint").alias("window_end"), "n", F.col("total").cast("bigint")))
-
-    pending: list[DataFrame] = []
-    for w in WindowSequence(spec, loader, "ts", last_window=last):
-        pending.append(summary(w))
-        if len(pending) == windows_per_write:
-            _append_union(pending, out)
-            pending = []
-    if pending:
-        _append_union(pending, out)
-    return spark.read.parquet(out).select("window_id", "window_start", "window_end", "n", "total")
-
-
-def _append_union(frames: list[DataFrame], out: str) -> None:
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    union.coalesce(1).write.mode("append").parquet(out)
+    pairs = pair_source.pairs(read_table(spark, data_dir, "pair_lines")).select("ts", "value")
+    store = TimeStore.of(pairs, f"{folder}/pairs", "ts", SEQUENCE_SPEC)
+    rows, before = [], None
+    for window in WindowSequence(SEQUENCE_SPEC, store.load, "ts", store.windows(), StorageLevel.MEMORY_AND_DISK, keep=2,
+                                 max_partitions=spark.sparkContext.defaultParallelism):
+        adjacent = before if before and before.window_id == window.window_id - 1 else None
+        rows.append(window_summary(window, adjacent))
+        before = window
+    return spark.createDataFrame(rows, SUMMARY)
 
 
 def finished_window(spark: SparkSession, out: str) -> int:
@@ -114,56 +74,48 @@ def read_units(spark: SparkSession, out: str) -> DataFrame:
             .select(F.col("window_id").cast("bigint"), "window_start", "word", "n"))
 
 
-def process_windows(spark: SparkSession, texts: DataFrame, spec: WindowSpec, out: str,
-                    windows_per_job: int = 1, stop_after: int | None = None) -> int:
-    """Write each window's word counts as one unit ``out/window_id=k``, in window order,
-    resuming after the last finished window.  Returns the last finished window.
+def process_windows(store: TimeStore, out: str, windows_per_job: int = 1, stop_after: int | None = None) -> int:
+    """Write the word counts of each window of ``store`` (``t``, ``text``) as one unit
+    ``out/window_id=k``, in window order, resuming after the last finished window.  Returns
+    the last finished window.
 
-    ``texts`` (``t``, ``text``) should be a stored table sorted by ``t``.  Windows run from
-    0 to the window of the latest row; those without rows are skipped.  A unit is
-    written (replacing any partial attempt) and only then the progress mark moves past
-    it with an atomic rename.  ``windows_per_job`` windows are computed by one Spark job
-    and committed together, each still as its own unit.  ``stop_after`` stops after that
-    many jobs, as an interrupted run would.
+    Windows without rows are skipped.  A unit is written (replacing any partial attempt) and
+    only then the progress mark moves past it with an atomic rename.  Where windows are tiny,
+    ``windows_per_job`` of them can be computed by one Spark job and committed together, each still
+    as its own unit.  ``stop_after`` stops after that many jobs, as an interrupted run would.
     """
-    latest = texts.where(F.col("t") >= spec.origin).agg(F.max("t")).first()[0]
-    if latest is None:
-        return finished_window(spark, out)
-    last = (latest - spec.origin) // spec.step
-    k = finished_window(spark, out) + 1
-    jobs = 0
-    while k <= last:
-        if stop_after is not None and jobs >= stop_after:
+    spark, spec = store.spark, store.spec
+    done = finished_window(spark, out)
+    left = [k for k in store.windows() if k > done]
+    for job, at in enumerate(range(0, len(left), windows_per_job)):
+        if job == stop_after:
             break
-        following = texts.where(F.col("t") >= spec.start(k)).agg(F.min("t")).first()[0]
-        k = max(k, (following - spec.size - spec.origin) // spec.step + 1)
-        hi = min(k + windows_per_job - 1, last)
-        lo_t, hi_t = spec.start(k), spec.start(hi) + spec.size
-        rows = texts.where((F.col("t") >= lo_t) & (F.col("t") < hi_t))
+        windows = left[at:at + windows_per_job]
+        rows = store.load(spec.start(windows[0]), spec.start(windows[-1]) + spec.size)
         counts = (per_window_counts(rows, spec).where(F.col("word").isNotNull())
-                  .where(F.col("window_id").between(k, hi))
+                  .where(F.col("window_id").between(windows[0], windows[-1]))
                   .withColumn("window_start", spec.window_start(F.col("window_id"))))
-        # Each window's unit is written by one task as a single file; the explicit task
-        # count keeps adaptive execution from merging all windows into one writer.
-        writers = max(1, min(hi - k + 1, spark.sparkContext.defaultParallelism))
-        (counts.repartition(writers, "window_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("window_id").parquet(out))
-        replace_atomically(spark, f"{out}/{PROGRESS}", str(hi), f"w{hi}")
-        k = hi + 1
-        jobs += 1
-    return k - 1
+        if len(windows) == 1:
+            counts.drop("window_id").write.mode("overwrite").parquet(f"{out}/window_id={windows[0]}")
+        else:
+            # one file for each unit; the explicit task count keeps adaptive execution from using a single writer
+            writers = min(len(windows), spark.sparkContext.defaultParallelism)
+            (counts.repartition(writers, "window_id").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("window_id").parquet(out))
+        done = windows[-1]
+        replace_atomically(spark, f"{out}/{PROGRESS}", str(done), f"w{done}")
+    return done
 
 
 def window_batches_resumable(spark: SparkSession, data_dir: str, folder: str | None = None,
-                             windows_per_job: int = 256) -> DataFrame:
-    """Per-window word counts of English posts written window by window with resumable
-    progress; returns the union of all finished units.
+                             windows_per_job: int = 1) -> DataFrame:
+    """Per-window word counts of English posts, one window finished after the other with
+    resumable progress; returns the union of all finished units.
 
     A call with the ``folder`` of a stopped run goes on with its first unfinished window,
     over the posts that the run had stored.
     """
     folder = folder or work_dir(spark, "window_batches")
-    texts = stored_once(english_timed(read_table(spark, data_dir, "post_feed")), f"{folder}/texts", "t")
-    process_windows(spark, texts, SAMPLE_SPEC, f"{folder}/units", windows_per_job)
+    store = TimeStore.of(english_timed(read_table(spark, data_dir, "post_feed")), f"{folder}/texts", "t", SAMPLE_SPEC)
+    process_windows(store, f"{folder}/units", windows_per_job)
     return read_units(spark, f"{folder}/units")
-

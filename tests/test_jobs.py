@@ -1,7 +1,6 @@
 """Every job against its plain-Python model on small tables, dirty ones included."""
 
 import json
-import math
 
 import pytest
 
@@ -86,12 +85,13 @@ def test_approx_pair_value_quantiles(spark, data_root, scale):
 
 def test_window_sequence_covers_every_pair(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
-    got = sorted(sequences.window_sequence_custom_loader(spark, data_dir).collect(), key=lambda r: r.window_id)
-    ps = [(v, t) for _, v, t in brute.pairs(data_dir) if t >= pairs.PAIR_ORIGIN_MS]
-    assert sum(r.n for r in got) == len(ps)
-    assert sum(r.total for r in got) == sum(v for v, _ in ps)
-    assert [r.window_id for r in got] == list(range(len(got)))
-    assert not math.isnan(len(got))
+    windows = {}
+    for _, v, t in brute.pairs(data_dir):
+        if t >= pairs.PAIR_ORIGIN_MS:
+            windows.setdefault((t - pairs.PAIR_ORIGIN_MS) // 600_000, []).append(v)
+    expected = [(k, pairs.PAIR_ORIGIN_MS + k * 600_000, pairs.PAIR_ORIGIN_MS + (k + 1) * 600_000, len(vs), sum(vs),
+                 len(set(vs) & set(windows.get(k - 1, [])))) for k, vs in sorted(windows.items())]
+    assert rows_of(sequences.window_sequence_custom_loader(spark, data_dir)) == expected
 
 
 FEED_JOBS = ["post_feed_parse", "windowed_word_freq", "window_word_counts", "english_word_totals", "post_tokens",

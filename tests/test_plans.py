@@ -2,9 +2,8 @@
 
 import re
 
-from pyspark.sql import functions as F
-
-from eventlens.plans import corpus, feed, pairs, search, sequences, words
+from eventlens.plans import corpus, feed, pairs, search, words
+from eventlens.sinks.time_store import TimeStore
 from eventlens.sources.tables import read_table
 
 
@@ -13,9 +12,9 @@ def plan_of(df):
 
 
 def test_window_range_reads_push_time_filters_to_the_scan(spark, data_root, tmp_path):
-    stored = sequences.write_sorted(words.english_timed(read_table(spark, f"{data_root}/sf0.001", "post_feed")),
-                                    str(tmp_path / "texts"), "t")
-    plan = plan_of(stored.where((F.col("t") >= 1556605800659) & (F.col("t") < 1556605830158)))
+    store = TimeStore.of(words.english_timed(read_table(spark, f"{data_root}/sf0.001", "post_feed")),
+                         str(tmp_path / "texts"), "t", words.SAMPLE_SPEC)
+    plan = plan_of(store.load(1556605800659, 1556605830158))
     pushed = re.search(r"PushedFilters: \[([^\]]*)\]", plan).group(1)
     assert "GreaterThanOrEqual(t,1556605800659)" in pushed and "LessThan(t,1556605830158)" in pushed
 

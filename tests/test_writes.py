@@ -14,6 +14,7 @@ from eventlens.operators.sequence import WindowSequence
 from eventlens.operators.windows import WindowSpec
 from eventlens.plans import archive, corpus, sequences, words
 from eventlens.sinks.bulk_load import bulk_load, current_version, day_table, read_archive, read_days
+from eventlens.sinks.time_store import TimeStore
 from eventlens.streaming import jobs as streams
 from eventlens.streaming.runner import all_batches, latest_changes, line_stream, publish_changes, run
 
@@ -168,8 +169,8 @@ def test_files_of_a_region_do_not_overlap(spark, data_root, tmp_path):
 
 def test_window_batches_go_on_in_the_same_folder(spark, data_root, tmp_path):
     data_dir, folder = f"{data_root}/odd", str(tmp_path / "job")
-    posts = sequences.stored_once(words.english_timed(spark.read.parquet(f"{data_dir}/post_feed.parquet")), f"{folder}/texts", "t")
-    sequences.process_windows(spark, posts, words.SAMPLE_SPEC, f"{folder}/units", windows_per_job=2, stop_after=1)
+    store = TimeStore.of(words.english_timed(spark.read.parquet(f"{data_dir}/post_feed.parquet")), f"{folder}/texts", "t", words.SAMPLE_SPEC)
+    sequences.process_windows(store, f"{folder}/units", windows_per_job=2, stop_after=1)
     for _ in range(2):
         got = sequences.window_batches_resumable(spark, data_dir, folder)
         assert_same_bag(rows_of(got), brute.window_batches_resumable(data_dir), "units after a restart")
@@ -178,24 +179,25 @@ def test_window_batches_go_on_in_the_same_folder(spark, data_root, tmp_path):
 def test_a_far_time_adds_one_window_and_no_posts_give_none(spark, tmp_path):
     spec = words.SAMPLE_SPEC
     posts = spark.createDataFrame([(spec.origin, "a b"), (spec.origin + 10**13, "c")], "t bigint, text string")
-    sequences.process_windows(spark, posts, spec, str(tmp_path / "far"))
+    store = TimeStore.of(posts, str(tmp_path / "posts"), "t", spec)
+    assert store.windows() == [0, 10**13 // spec.step]
+    sequences.process_windows(store, str(tmp_path / "far"))
     assert sorted(r.word for r in sequences.read_units(spark, str(tmp_path / "far")).collect()) == ["a", "b", "c"]
-    sequences.process_windows(spark, posts.where("t < 0"), spec, str(tmp_path / "none"))
+    sequences.process_windows(TimeStore.of(posts.where("t < 0"), str(tmp_path / "no posts"), "t", spec), str(tmp_path / "none"))
     assert sequences.read_units(spark, str(tmp_path / "none")).count() == 0
 
 
 def test_resumable_windows_continue_after_stop(spark, data_root, tmp_path):
     data_dir = f"{data_root}/odd"
-    texts = sequences.write_sorted(words.english_timed(spark.read.parquet(f"{data_dir}/post_feed.parquet")),
-                                   str(tmp_path / "texts"), "t")
+    texts = TimeStore.of(words.english_timed(spark.read.parquet(f"{data_dir}/post_feed.parquet")), str(tmp_path / "texts"), "t", words.SAMPLE_SPEC)
     out = str(tmp_path / "units")
-    first = sequences.process_windows(spark, texts, words.SAMPLE_SPEC, out, windows_per_job=2, stop_after=2)
+    first = sequences.process_windows(texts, out, windows_per_job=2, stop_after=2)
     assert first == 3
     assert sequences.read_units(spark, out).select("window_id").distinct().count() <= 4
-    last = sequences.process_windows(spark, texts, words.SAMPLE_SPEC, out, windows_per_job=8)
+    last = sequences.process_windows(texts, out, windows_per_job=8)
     assert last > first
     assert_same_bag(rows_of(sequences.read_units(spark, out)), brute.window_batches_resumable(data_dir), "units")
-    assert sequences.process_windows(spark, texts, words.SAMPLE_SPEC, out) == last
+    assert sequences.process_windows(texts, out) == last
 
 
 def test_window_sequence_equals_tumbling_and_options_change_nothing(spark, data_root):
@@ -216,6 +218,19 @@ def test_window_sequence_equals_tumbling_and_options_change_nothing(spark, data_
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
 
 
+def test_time_store_opens_only_the_files_of_a_range(spark, tmp_path):
+    """Rows before the origin, on borders and far away, read back by ranges that need not fit the buckets."""
+    times = [-25, -1, 0, 9, 10, 19, 35, 35, 10**12]
+    rows = spark.createDataFrame([(t, i) for i, t in enumerate([*times, None])], "t long, v int")
+    store = TimeStore.of(rows, str(tmp_path), "t", WindowSpec(15, 10, 0))
+    assert store.buckets == [-3, -1, 0, 1, 3, 10**11] and store.windows() == [0, 1, 2, 3, 10**11 - 1, 10**11]
+    for start, end in ((-30, 0), (0, 10), (5, 36), (36, 10**12), (10**12, 10**12 + 1)):
+        found = store.load(start, end)
+        assert sorted(r.t for r in found.collect()) == [t for t in times if start <= t < end]
+        assert len(found.inputFiles()) <= 4
+    assert TimeStore.of(rows.where("v < 0"), str(tmp_path), "t", store.spec).buckets == store.buckets
+
+
 def test_per_run_output_refuses_to_overwrite(spark, data_root, tmp_path):
     from eventlens.sinks.text import write_run_output
     counts = corpus.corpus_word_counts(spark, f"{data_root}/sf0.001")
