@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.clock import MS_PER_HOUR, utc_hour_label, date_from_source
 from eventlens.functions.keys import line_digest
 from eventlens.functions.numbers import digits_to_long
+from eventlens.session import work_dir
+from eventlens.sinks.apart import write_apart
 from eventlens.sources import feed
 from eventlens.sources.tables import read_table
 
@@ -40,10 +42,14 @@ def file_day(source) -> Column:
     return date_from_source(digits, r"^([0-9]{8})\z")
 
 
-def post_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_feed_parse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Typed status and deletion records that keep the raw line and its file:
-    ``source, kind, id, user_id, t, lang, created_at, text, raw``."""
-    return feed.records(_lines(spark, data_dir))
+    ``source, kind, id, user_id, t, lang, created_at, text, raw``.
+
+    Records and rejects are written to ``folder`` (or a new one) and the records are returned.
+    """
+    parsed = write_apart(feed.outcomes(_lines(spark, data_dir)), folder or work_dir(spark, "post_feed_parse"))
+    return parsed.records.select("source", *feed.RECORD_COLUMNS)
 
 
 def post_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from eventlens.operators.windows import (
     WindowSpec, assign_windows, fill_scope, first_empty_window, pane_aggregate,
 )
+from eventlens.session import work_dir
+from eventlens.sinks.apart import write_apart
 from eventlens.sources import pairs as pair_source
 from eventlens.sources.tables import read_table
 
@@ -42,9 +44,13 @@ def valid_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_source.pairs(read_table(spark, data_dir, "pair_lines"))
 
 
-def pair_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid pairs as two longs with their file: ``source, value, ts``."""
-    return valid_pairs(spark, data_dir)
+def pair_lines_parse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Valid pairs as two longs with their file: ``source, value, ts``.
+
+    Pairs and rejects are written to ``folder`` (or a new one) and the pairs are returned.
+    """
+    lines = read_table(spark, data_dir, "pair_lines")
+    return write_apart(pair_source.outcomes(lines), folder or work_dir(spark, "pair_lines_parse")).records
 
 
 def pair_lines_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from eventlens.functions.keys import line_digest
 from eventlens.functions.numbers import lenient_long
 from eventlens.functions.text import split_terms, strip_brackets
 from eventlens.operators.windows import int_div
-from eventlens.session import configure
+from eventlens.session import configure, work_dir
+from eventlens.sinks.apart import write_apart
 from eventlens.sources import search_log
 from eventlens.sources.tables import read_table
 
@@ -41,9 +42,13 @@ def _clicks(spark: SparkSession, data_dir: str, require_numbers: bool = False) -
     return search_log.clicks(_lines(spark, data_dir), require_numbers=require_numbers)
 
 
-def search_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid click records: ``day, access_time, user_id, query, result_rank, click_no, url, click_ms``."""
-    return _clicks(spark, data_dir, True).drop("source")
+def search_log_parse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Valid click records: ``day, access_time, user_id, query, result_rank, click_no, url, click_ms``.
+
+    Records and rejects are written to ``folder`` (or a new one) and the records are returned.
+    """
+    parsed = write_apart(search_log.outcomes(_lines(spark, data_dir)), folder or work_dir(spark, "search_log_parse"))
+    return parsed.records.drop("source")
 
 
 def search_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +115,15 @@ def cut_bucket(clock: Column, cuts: tuple[str, ...]) -> Column:
     return F.when(n_before < len(cuts), n_before.cast("int"))
 
 
-def user_activity_span(spark: SparkSession, data_dir: str, cuts: tuple[str, ...] = MINUTE_CUTS) -> DataFrame:
-    """Per (day, user): ms between first and last click in the buckets up to the last cut."""
-    c = _clicks(spark, data_dir).where(cut_bucket(F.col("access_time"), cuts).isNotNull())
+def user_activity_span(spark: SparkSession, data_dir: str, cuts: tuple[str, ...] = MINUTE_CUTS, folder: str | None = None) -> DataFrame:
+    """Per (day, user): ms between first and last click in the buckets up to the last cut.
+
+    Invalid lines are set aside in ``folder`` (or a new one), beside the clicks that count.
+    """
+    wanted = F.when(F.col("record").isNotNull() & cut_bucket(F.col("record.access_time"), cuts).isNotNull(),
+                    F.struct("record.day", "record.user_id", "record.click_ms"))
+    lines = search_log.outcomes(_lines(spark, data_dir), require_numbers=False).select(wanted.alias("record"), "reject")
+    c = write_apart(lines.where("record is not null or reject is not null"), folder or work_dir(spark, "user_activity_span")).records
     return (c.groupBy("day", "user_id")
             .agg((F.max("click_ms") - F.min("click_ms")).alias("span_ms")))
 

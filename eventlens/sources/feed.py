@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.numbers import digits_to_long
+from eventlens.sinks.apart import outcome
 
 POST_SCHEMA = T.StructType([
     T.StructField("created_at", T.VariantType()),
@@ -117,17 +118,10 @@ def parsed_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
 RECORD_COLUMNS = ("kind", "id", "user_id", "t", "lang", "created_at", "text", "raw")
 
 
-def records_of(parsed_df: DataFrame, keep: tuple[str, ...] = ("source",)) -> DataFrame:
-    """Status and deletion records of a :func:`parsed_lines` frame.
-
-    Each line yields zero or one record through a generator.  Filters that callers put
-    on record fields then stay above the parse, so the classifier runs once per line
-    instead of being copied into every pushed-down predicate.
-    """
-    cls, j = F.col("line_class"), F.col("_j")
-    is_status = cls == STATUS
-    record = F.struct(
-        cls.alias("kind"),
+def _record(is_status: Column) -> Column:
+    j = F.col("_j")
+    return F.struct(
+        F.col("line_class").alias("kind"),
         F.when(is_status, j["id"]).otherwise(j["delete"]["status"]["id"]).alias("id"),
         F.when(is_status, j["user"]["id"]).otherwise(j["delete"]["status"]["user_id"]).alias("user_id"),
         digits_to_long(json_text(F.when(is_status, j["timestamp_ms"]).otherwise(j["delete"]["timestamp_ms"]))).alias("t"),
@@ -136,10 +130,28 @@ def records_of(parsed_df: DataFrame, keep: tuple[str, ...] = ("source",)) -> Dat
         json_text(F.when(is_status, j["text"])).alias("text"),
         F.col("raw").alias("raw"),
     )
-    one_or_none = F.when(cls.isin(STATUS, DELETE), F.array(record))
+
+
+def records_of(parsed_df: DataFrame, keep: tuple[str, ...] = ("source",)) -> DataFrame:
+    """Status and deletion records of a :func:`parsed_lines` frame.
+
+    Each line yields zero or one record through a generator.  Filters that callers put
+    on record fields then stay above the parse, so the classifier runs once per line
+    instead of being copied into every pushed-down predicate.
+    """
+    cls = F.col("line_class")
+    one_or_none = F.when(cls.isin(STATUS, DELETE), F.array(_record(cls == STATUS)))
     return parsed_df.select(*keep, F.inline(one_or_none))
 
 
+def outcomes(lines: DataFrame) -> DataFrame:
+    """Each line's ``record`` (with its ``source``) or, if it has none, its ``reject``: source, line, reason."""
+    cls = F.col("line_class")
+    is_record, record = cls.isin(STATUS, DELETE), _record(cls == STATUS)
+    return outcome(parsed_lines(lines), F.when(is_record, record.withField("source", F.col("source"))),
+                   F.when(~is_record, F.struct("source", F.col("raw").alias("line"), cls.alias("reason"))))
+
+
 def rejects_of(parsed_df: DataFrame, source_col: str = "source") -> DataFrame:
     """Lines of a :func:`parsed_lines` frame that are neither status nor deletion."""
     return (parsed_df.where(~F.col("line_class").isin(STATUS, DELETE))

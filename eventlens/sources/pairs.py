@@ -8,11 +8,11 @@ counter rather than an epoch time.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.sinks.apart import outcome
+
 PAIR_PATTERN = r"^([0-9]+)-([0-9]+)\z"
 
 
@@ -32,20 +32,18 @@ def pairs(lines: DataFrame, line_col: str = "line", source_col: str = "source")
             .select("source", "value", "ts"))
 
 
-def rejects(lines: DataFrame, line_col: str = "line", source_col: str = "source") -> DataFrame:
-    """Invalid lines with their source and a reason (``format`` or ``overflow``)."""
-    s = _split(lines, line_col, source_col)
-    reason = F.when(~F.coalesce(F.col("line").rlike(PAIR_PATTERN), F.lit(False)), F.lit("format")) \
-        .otherwise(F.lit("overflow"))
-    return (s.where(F.col("value").isNull() | F.col("ts").isNull())
-            .select("source", "line", reason.alias("reason")))
+def _reason(line: Column) -> Column:
+    return F.when(~F.coalesce(line.rlike(PAIR_PATTERN), F.lit(False)), "format").otherwise("overflow")
 
 
-@dataclass(frozen=True)
-class PairParse:
-    records: DataFrame
-    rejects: DataFrame
+def rejects(lines: DataFrame, line_col: str = "line", source_col: str = "source") -> DataFrame:
+    """Invalid lines with their source and a reason (``format`` or ``overflow``)."""
+    return (_split(lines, line_col, source_col).where(F.col("value").isNull() | F.col("ts").isNull())
+            .select("source", "line", _reason(F.col("line")).alias("reason")))
 
 
-def parse_pairs(lines: DataFrame, line_col: str = "line", source_col: str = "source") -> PairParse:
-    return PairParse(pairs(lines, line_col, source_col), rejects(lines, line_col, source_col))
+def outcomes(lines: DataFrame) -> DataFrame:
+    """Each line's ``record`` (source, value, ts) or, if it is not valid, its ``reject``: source, line, reason."""
+    valid = F.col("value").isNotNull() & F.col("ts").isNotNull()
+    return outcome(_split(lines, "line", "source"), F.when(valid, F.struct("source", "value", "ts")),
+                   F.when(~valid, F.struct("source", "line", _reason(F.col("line")).alias("reason"))))

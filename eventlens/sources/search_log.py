@@ -17,15 +17,14 @@ clock is local time at UTC+8, so a click's instant is computed from both.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.clock import clock_to_epoch_ms, date_from_source, hhmmss_valid
 from eventlens.functions.numbers import decimal_int32
+from eventlens.sinks import apart
 
-__all__ = ["clicks", "rejects", "checked", "six_field_lines", "parse_search_log", "date_from_source"]
+__all__ = ["clicks", "rejects", "checked", "six_field_lines", "outcomes", "date_from_source"]
 
 DAY_IN_NAME = r"access_log\.([0-9]{8})\.decode\.filter"
 UTC_OFFSET_HOURS = 8
@@ -106,12 +105,8 @@ def six_field_lines(lines: DataFrame, line_col: str = "line", source_col: str =
             .where(~F.col("outcome").isin("empty", "undecodable", "bad_fields")))
 
 
-@dataclass(frozen=True)
-class SearchLogParse:
-    records: DataFrame
-    rejects: DataFrame
-
-
-def parse_search_log(lines: DataFrame, line_col: str = "line", source_col: str = "source") -> SearchLogParse:
-    """Valid typed click records and the rejected lines with reasons."""
-    return SearchLogParse(clicks(lines, True, line_col, source_col), rejects(lines, line_col, source_col))
+def outcomes(lines: DataFrame, require_numbers: bool = True) -> DataFrame:
+    """Each line's ``record`` (see :func:`clicks`) or, if it is not valid, its ``reject``: source, line, reason."""
+    valid = F.col("outcome").isin("valid", "valid" if require_numbers else "bad_number")
+    return apart.outcome(checked(lines), F.when(valid, _record(F.col("fields"))),
+                         F.when(~valid, F.struct("source", "line", F.col("outcome").alias("reason"))))

@@ -39,7 +39,7 @@ def test_no_python_evaluation_anywhere(spark, data_root):
 
 
 def test_flagship_parses_the_feed_once(spark, data_root):
-    df = words.windowed_word_freq(spark, f"{data_root}/sf0.001")
+    df = words.word_totals(words.counted_windows(words.english_timed(read_table(spark, f"{data_root}/sf0.001", "post_feed"))))
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ReusedExchange") >= 1

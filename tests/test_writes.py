@@ -12,7 +12,7 @@ import brute
 from helpers import assert_same_bag, rows_of
 from eventlens.operators.sequence import WindowSequence
 from eventlens.operators.windows import WindowSpec
-from eventlens.plans import archive, corpus, sequences, words
+from eventlens.plans import archive, corpus, feed, pairs, search, sequences, words
 from eventlens.sinks.bulk_load import bulk_load, current_version, day_table, read_archive, read_days
 from eventlens.sinks.time_store import TimeStore
 from eventlens.streaming import jobs as streams
@@ -241,14 +241,26 @@ def test_per_run_output_refuses_to_overwrite(spark, data_root, tmp_path):
 
 
 def test_flagship_job_writes_one_text_file(spark, data_root, tmp_path):
-    out = str(tmp_path / "freq")
-    report = words.windowed_word_freq_job(spark, f"{data_root}/sf0.001", out, str(tmp_path / "rejects"))
-    parts = [n for n in os.listdir(out) if n.startswith("part-")]
+    data_dir = f"{data_root}/sf0.001"
+    made = words.windowed_word_freq_job(spark, data_dir, str(tmp_path))
+    parts = [n for n in os.listdir(made.text_path) if n.startswith("part-")]
     assert len(parts) == 1
-    lines = open(os.path.join(out, parts[0]), encoding="utf-8").read().splitlines()
-    expected = brute.windowed_word_freq(f"{data_root}/sf0.001")
-    assert sorted(lines) == sorted(f"({w},{n})" for w, n in expected)
-    assert report["window_word_pairs"] == len(brute.window_word_counts(f"{data_root}/sf0.001"))
+    lines = open(os.path.join(made.text_path, parts[0]), encoding="utf-8").read().splitlines()
+    assert sorted(lines) == sorted(f"({w},{n})" for w, n in brute.windowed_word_freq(data_dir))
+    assert made.window_word_pairs == len(brute.window_word_counts(data_dir))
+    assert_same_bag(rows_of(made.rejects), rows_of(feed.post_feed_rejects(spark, data_dir)), "rejects")
+
+
+def test_parse_jobs_write_their_rejects(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/odd"
+    for job, rejects in ((feed.post_feed_parse, feed.post_feed_rejects), (search.search_log_parse, search.search_log_rejects),
+                         (pairs.pair_lines_parse, pairs.pair_lines_rejects)):
+        folder = str(tmp_path / job.__name__)
+        job(spark, data_dir, folder)
+        assert_same_bag(rows_of(spark.read.parquet(folder).where("rejected = 'true'").select("reject.*")), rows_of(rejects(spark, data_dir)), job.__name__)
+    search.user_activity_span(spark, data_dir, folder=str(tmp_path / "span"))
+    found = spark.read.parquet(str(tmp_path / "span")).where("rejected = 'true'").select("reject.*")
+    assert_same_bag(rows_of(found), rows_of(search.search_log_rejects(spark, data_dir).where("reason != 'bad_number'")), "span")
 
 
 def test_bulk_load_from_a_cell_source(spark, data_root, tmp_path):
