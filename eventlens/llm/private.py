@@ -61,13 +61,13 @@ def _overlaps(found: Column, start: Column, end: Column) -> Column:
 
 
 def _surroundings(text: Column, found: Column) -> Column:
-    """Each entity with a hash of the text around it, and the words there that are no part of any entity."""
+    """Each entity with a hash of the text around it, and hashes of the words there that are no part of any entity."""
     def around(m: Column) -> Column:
         begin = F.greatest(m["start"] - NEAR, F.lit(0))
         context = F.substr(text, begin + 1, m["end"] + NEAR - begin)
         words = F.filter(matches(context, WORD), lambda w: ~_overlaps(found, begin + w["start"], begin + w["end"]))
         return F.struct(F.xxhash64(m["kind"], F.lower(m["value"])).alias("entity"), F.xxhash64(context).alias("context"),
-                        F.array_distinct(F.transform(words, lambda w: F.lower(w["value"]))).alias("words"))
+                        F.array_distinct(F.transform(words, lambda w: F.xxhash64(F.lower(w["value"])))).alias("words"))
 
     return F.transform(found, around)
 
@@ -89,29 +89,40 @@ def _without(text: Column, found: Column) -> Column:
 
 
 def telling_words(docs: DataFrame, met: DataFrame) -> DataFrame:
-    """Pairs of ``entity`` and ``word`` where the word discloses the entity.
+    """Pairs of ``entity`` and ``word`` (both hashed) where the word discloses the entity.
 
     ``met`` has a row for each text with entities: its ``text_key``, its number of ``copies``,
-    its ``entities`` with their surroundings, and all its ``words`` outside of them.  A word
-    counts if it met the entity in at least three different surroundings, so copies of one
+    its ``entities`` with their surroundings, and hashes of all its ``words`` outside of them.  A
+    word counts if it met the entity in at least three different surroundings, so copies of one
     text prove nothing, and if log(p(e,w) / (p(e) p(w))) >= 0.8 * -log p(e), with p the share
     of all documents.  A word far from the entity meets it once for each text.
+
+    Most words can be ruled out before they are paired with entities.  A word meets an entity in
+    no more documents than hold the entity, so one in more than e^0.8 * n^0.2 documents can't disclose
+    an entity in e of n.  Nor can one in so few that they lack three surroundings.
     """
     places = met.select("text_key", "copies", F.explode("entities").alias("e")).select("text_key", "copies", "e.*")
     often = places.groupBy("entity").agg(F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS).select("entity")
     places = places.join(often, "entity")
-    texts = places.groupBy("entity", "text_key").agg(F.first("copies").alias("copies"), F.min("context").alias("context"))
-    entities = texts.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    shared = texts.join(met.select("text_key", "words"), "text_key").select("entity", "context", "copies", F.explode("words").alias("word"))
-    near = places.select("entity", "context", F.lit(0).cast("long").alias("copies"), F.explode("words").alias("word"))
-    pairs = shared.unionByName(near).groupBy("entity", "word", "context").agg(F.sum("copies").alias("copies")) \
-        .groupBy("entity", "word").agg(F.count("*").alias("contexts"), F.sum("copies").alias("both")).where(F.col("contexts") >= LEAST_CONTEXTS)
-    words = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
-    n = docs.count()
-    total = F.lit(float(max(n, 1)))
+    texts = places.groupBy("entity", "text_key").agg(F.first("copies").alias("copies"), F.min("context").alias("context"), F.count_distinct("context").alias("within"))
+    entities = texts.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.max("within").alias("within"))
+    texts = texts.drop("within").join(entities, "entity")
+    words = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("with_word"))
+    total = F.lit(float(max(docs.count(), 1)))
+    most = F.pow("with_entity", F.lit(DISCLOSED)) * F.pow(total, F.lit(1 - DISCLOSED)) * 1.000001  # spares ties from rounding
+    possible = (F.col("with_word") <= most) & (F.col("with_word") * F.col("within") >= LEAST_CONTEXTS)
+
+    reach = texts.groupBy("text_key").agg(F.max("with_entity").alias("with_entity"), F.max("within").alias("within"))
+    left = met.select("text_key", "words").join(reach, "text_key").select("text_key", "with_entity", "within", F.explode("words").alias("word")) \
+        .join(words, "word").where(possible).select("text_key", "word", "with_word")
+    shared = texts.join(left, "text_key").where(possible).select("entity", "word", "context", "copies", "with_entity", "with_word")
+    near = places.select("text_key", "entity", "context", F.explode("words").alias("word")).join(left, ["text_key", "word"]).join(entities, "entity") \
+        .where(possible).select("entity", "word", "context", F.lit(0).cast("long").alias("copies"), "with_entity", "with_word")
+    pairs = shared.unionByName(near).groupBy("entity", "word", "context", "with_entity", "with_word").agg(F.sum("copies").alias("copies")) \
+        .groupBy("entity", "word", "with_entity", "with_word").agg(F.count("*").alias("contexts"), F.sum("copies").alias("both")).where(F.col("contexts") >= LEAST_CONTEXTS)
     information = F.log(total / F.col("with_entity"))
     common = F.log(F.least("both", "with_word") * total / (F.col("with_entity") * F.col("with_word")))
-    return pairs.join(words, "word").join(entities, "entity").where((information > 0) & (common >= DISCLOSED * information)).select("entity", "word")
+    return pairs.where((information > 0) & (common >= DISCLOSED * information)).select("entity", "word")
 
 
 def find_private(docs: DataFrame) -> DataFrame:
@@ -128,11 +139,11 @@ def find_private(docs: DataFrame) -> DataFrame:
     text, base = F.col("text"), F.col("base")
     found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", personal_data(text).alias("base"))
     rows = found.select("doc_id", "text_key", "base", F.when(F.size("base") > 0, _surroundings(text, base)).alias("entities"),
-                        F.when(F.size("base") > 0, _words(_without(text, base))).alias("words"))
+                        F.when(F.size("base") > 0, F.transform(_words(_without(text, base)), lambda w: F.xxhash64(w))).alias("words"))
     rows.write.parquet(f"{folder}/rows")
     rows = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     met = rows.where("entities is not null").groupBy("text_key").agg(F.first("entities").alias("entities"), F.first("words").alias("words"), F.count("*").alias("copies"))
-    telling = telling_words(docs, met).select(F.xxhash64("word").alias("word")).distinct()
+    telling = telling_words(docs, met).select("word").distinct()
     telling.write.parquet(f"{folder}/telling")
     telling = spark.read.schema(telling.schema).parquet(f"{folder}/telling")
     if telling.count() <= MOST_SENT:

@@ -1,8 +1,12 @@
 """Personal data against Python's regular expressions; all addresses and numbers are made up for the test."""
 
+import collections
+import math
+import random
 import re
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from eventlens.llm import private
@@ -80,3 +84,46 @@ def test_many_disclosing_words(docs, monkeypatch):
     few = sorted(map(str, private.find_private(docs).collect()))
     monkeypatch.setattr(private, "MOST_SENT", 0)
     assert sorted(map(str, private.find_private(docs).collect())) == few
+
+
+def slow_telling_words(texts):
+    """The disclosing words by counting every word with every entity."""
+    key = lambda x: (lambda h: h - 2**64 if h >= 2**63 else h)(xxhash.xxh64_intdigest(x.encode(), 42))
+    words = lambda t: {w.lower() for w in re.findall(r"\w{3,}", t)}
+    with_word = collections.Counter(w for t in texts for w in words(t))
+    with_entity, both, contexts = collections.Counter(), collections.Counter(), collections.defaultdict(set)
+    for text in texts:
+        found, free = brute(text), text
+        for _, start, end in found:
+            free = free[:start] + " " * (end - start) + free[end:]
+        around = collections.defaultdict(dict)
+        for kind, start, end in found:
+            at = max(start - private.NEAR, 0)
+            context = text[at:end + private.NEAR]
+            around[kind, text[start:end].lower()][key(context)] = words(free[at:end + private.NEAR])
+        for entity, places in around.items():
+            with_entity[entity] += 1
+            for w in words(free):
+                both[entity, w] += 1
+                contexts[entity, w] |= {min(places)} | {c for c, near in places.items() if w in near}
+    told = lambda e, w: math.log(min(both[e, w], with_word[w]) * len(texts) / with_entity[e] / with_word[w]) >= 0.8 * math.log(len(texts) / with_entity[e]) > 0
+    return {w for (e, w), c in contexts.items() if len(c) >= 3 and told(e, w)}
+
+
+def test_disclosing_words_match_a_full_count(spark):
+    """Made-up texts in which some names go with an address more or less often, near to it or far away."""
+    rng = random.Random(8)
+    common, texts = [f"word{i}" for i in range(60)], []
+    for i in range(400):
+        words = rng.choices(common, k=rng.randint(5, 60))
+        for person in rng.sample(range(12), rng.randint(0, 2)):
+            for _ in range(rng.choice([1, 1, 1, 3])):
+                words.insert(rng.randrange(len(words)), f"p{person}@mail.example")
+            words += [f"name{person}x{k}" for k in range(4) if rng.random() < 0.3 + 0.2 * k]
+        words += [f"name{rng.randrange(12)}x{k}" for k in (2, 3) for _ in range(k) if rng.random() < 0.5]
+        rng.shuffle(words)
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {t.value for r in private.find_private(docs).collect() for t in r.terms}
+    expected = slow_telling_words(texts)
+    assert found == expected and 5 < len(expected) < 48
