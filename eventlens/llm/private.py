@@ -31,6 +31,7 @@ OTHER = r"[^\p{L}\p{N}_]+"
 NEAR = 80  # characters on either side that make an entity's surroundings
 LEAST_CONTEXTS = 3  # different surroundings in which a word must meet an entity
 DISCLOSED = 0.8  # share of an entity's information from which a word is removed
+KEY_BITS = 1 << 21  # size of the bitmap of texts with disclosing words
 MOST_SENT = 1_000_000  # disclosing words up to which every task gets them all, so that no text's words are shuffled
 
 
@@ -125,6 +126,21 @@ def telling_words(docs: DataFrame, met: DataFrame) -> DataFrame:
     return pairs.where((information > 0) & (common >= DISCLOSED * information)).select("entity", "word")
 
 
+def _marked(key: Column, keys: DataFrame) -> Column:
+    """Whether a hash may be among the ``text_key`` of ``keys``: false for most others, so that few texts are shuffled.
+
+    The answer comes from a bitmap whose size never grows; the more keys, the more often it is true.
+    """
+    words = KEY_BITS // 64
+    bit = lambda k: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(k, 58).cast("int"))
+    found = keys.groupBy(F.pmod("text_key", F.lit(words)).alias("word")).agg(F.bit_or(bit(F.col("text_key"))).alias("bits")).collect()
+    bits = [0] * words
+    for row in found:
+        bits[row.word] = row.bits
+    bitmap = F.split(F.lit(",".join(map(str, bits))), ",").cast("array<bigint>")
+    return F.get(bitmap, F.pmod(key, F.lit(words)).cast("int")).bitwiseAND(bit(key)) != 0
+
+
 def find_private(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id, text_key, base, terms``.
 
@@ -154,7 +170,7 @@ def find_private(docs: DataFrame) -> DataFrame:
     hits.write.parquet(f"{folder}/hits")
     hits = spark.read.schema(hits.schema).parquet(f"{folder}/hits")  # few hits are then sent to the texts, not the texts to them
     spots = F.filter(matches(text, WORD), lambda w: F.array_contains("telling", F.xxhash64(F.lower(w["value"]))))
-    terms = docs.select(text_key, "text").join(hits, "text_key").select("text_key", of_kind(spots, "term").alias("terms")).groupBy("text_key").agg(F.first("terms").alias("terms"))
+    terms = docs.select(text_key, "text").where(_marked(F.col("text_key"), hits)).join(hits, "text_key").select("text_key", of_kind(spots, "term").alias("terms")).groupBy("text_key").agg(F.first("terms").alias("terms"))
     free = F.filter("terms", lambda t: ~_overlaps(base, t["start"], t["end"]))
     return rows.select("doc_id", "text_key", "base").join(terms, "text_key", "left") \
         .select("doc_id", "text_key", "base", F.coalesce(free, F.array()).alias("terms"))
