@@ -367,6 +367,9 @@ def one_of_each(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
 
     Texts without words stay.  Of rows that repeat both id and text, one stays.
     """
+    if "row_key" in docs.columns:  # a column of the user's own, set aside while ours has the name
+        kept = one_of_each(docs.withColumnRenamed("row_key", "__own_row_key"), size, percent)
+        return kept.withColumnRenamed("__own_row_key", "row_key")
     spark = docs.sparkSession
     folder = work_dir(spark, "one-of-each")
     found = similar_components(docs, size, percent).select("row_key", "root", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("order"))

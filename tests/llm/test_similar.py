@@ -78,3 +78,8 @@ def test_one_document_of_each_component_stays(spark):
     found = similar.similar_components(docs).collect()
     expected = {r.component_id for r in found}
     assert {r.doc_id for r in left.collect()} == expected and left.count() == len({(r.root or r.row_key) for r in found})
+
+
+def test_own_column_with_our_name_stays(spark):
+    docs = spark.createDataFrame([(1, "a b c d", 5), (2, "a b c d", 7), (3, "", 8)], "doc_id long, text string, row_key int")
+    assert sorted(map(tuple, similar.one_of_each(docs).collect())) == [(1, "a b c d", 5), (3, "", 8)]
