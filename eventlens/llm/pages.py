@@ -1,17 +1,22 @@
 """Main text of web pages, with the templates of each site removed.
 
-Every container element (a list, a table, a ``div``, ...) is hashed with all it holds.  Spark
-counts on how many different pages of a host each hash occurs, and containers that recur are
-the site's template and go.  So do elements whose tag, role or class says that they are a
-menu, footer, advert, form, reader comment or the like.  If a page marks its article, only
-text inside it counts.
+Every container element (a list, a table, a ``div``, ...) is hashed with all the text it holds,
+and so is every line outside the article that is nothing but links, as a menu may differ in one
+entry.  Spark counts on how many different pages of a host each hash occurs; what recurs is the
+site's template and goes.  So do elements whose tag, role, class or id says that they are a
+menu, footer, advert, form, reader comment or the like.  If most of the text that is left lies
+in the page's marked article, only that counts.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
+from collections import Counter
+from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +26,10 @@ from eventlens.llm.batches import slices
 from eventlens.session import work_dir
 from eventlens.sources.tables import table_path
 
-LEAST_PAGES = 5  # pages of a host with different texts that make a container a template
+LEAST_PAGES = 5  # pages of a host with different texts that make an element a template
 
-_TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*(?:>|\Z)""", re.S)
+# Only quotes right after an equals sign enclose a value; a tag that the page's end cuts off has no text.
+_TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
 _RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "math", "object", "canvas", "video", "audio"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
@@ -32,8 +38,12 @@ _CONTAINERS = {"div", "section", "ul", "ol", "dl", "table", "nav", "aside", "hea
 _LEAVES = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 _DROPPED = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu", "menubar"}
-_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|newsletter|subscri\w+"
-                    r"|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|comments?|disqus|replies|share|sharing|social|related|widget)(?=$|[\s_-])", re.I)
+# Whole names only: "comments" and "comments-list" are reader comments, "comments-on-the-budget" is not.
+_NAMES = re.compile(r"(?:(?:site|page|main|global|top|bottom|left|right|post|article|user|reader)[_-]?)?"
+                    r"(?:ads?|advert|advertisement|advertising|sponsor|sponsored|promo|promotion|banner|cookies?|consent|gdpr|notices?|popup|modal|newsletter"
+                    r"|subscribe|subscription|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|comments?|disqus|replies|share|sharing|social|related|widget)"
+                    r"(?:[_-]?(?:\d+|list|section|area|box|container|wrapper|wrap|block|bar|banner|menu|notice|consent|inner|content|links?|items?|posts?"
+                    r"|articles?|stories|form|slot|unit|thread|buttons?|icons?|media|overlay|popup|widget))*", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 
@@ -46,21 +56,48 @@ def _unwanted(tag: str, found: dict[str, str], in_article: bool) -> bool:
         return True
     if found.get("role", "").lower() in _ROLES:
         return True
-    return tag not in ("html", "body", "main") and any(_NAMES.search(found.get(k, "")) for k in ("class", "id"))
+    if tag in ("html", "body", "main") or tag == "article" and not in_article:
+        return False
+    names = found.get("class", "").split() + ([] if tag in _LEAVES else found.get("id", "").split())  # a heading's id is a link target
+    return any(_NAMES.fullmatch(name) for name in names)
+
+
+class Block(NamedTuple):
+    text: str
+    wanted: bool
+    in_article: bool
+
+
+class Part(NamedTuple):
+    """An element that may belong to a template: its hash, first block and the block after its last."""
+    code: int
+    first: int
+    after: int
+
+
+@dataclass
+class Element:
+    tag: str
+    wanted: bool
+    in_article: bool
+    first: int
+    held: list[int]  # hashes of the blocks and elements in it
 
 
 class Page:
-    """The text blocks of one page, which of them are wanted, and the hashes of its containers."""
+    """The text blocks of one page, and the hashes of the elements that may belong to a template."""
 
     def __init__(self, html: str, host: str = ""):
         self.host = host
-        self.blocks: list[tuple[str, bool, bool]] = []  # text, wanted, inside an article
-        self.containers: list[tuple[int, int, int]] = []  # hash, first block, block after the last
+        self.blocks: list[Block] = []
+        self.parts: list[Part] = []
         self.text: list[str] = []
-        self.open: list[tuple[str, bool, bool, int, int]] = []  # tag, wanted, in an article, first block, place in the page
-        at, self.html = 0, html
+        self.linked = True  # nothing but links since the last block
+        self.open = [Element("", True, False, 0, [])]
+        self.tags: Counter[str] = Counter()  # of the open elements
+        at, in_link = 0, False
         while m := _TAG.search(html, at):
-            self.text.append(html[at:m.start()])
+            self.add(html[at:m.start()], in_link)
             at = m.end()
             tag = (m[2] or "").lower()
             if m[1] is None or not tag:
@@ -69,60 +106,79 @@ class Page:
                 if not m[3].endswith("/"):
                     close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
                     at = close.end() if close else len(html)
-            elif tag in _INLINE:
+            elif tag in _INLINE or tag == "button" and self.open[-1].tag in _LEAVES:
                 if tag == "br":
                     self.text.append(" ")
+                elif tag == "a":
+                    in_link = not m[1]
                 elif not m[1] and tag == "span" and _unwanted(tag, _attributes(m[3]), True):
-                    self.start(tag, m)
-                elif m[1] and self.open and self.open[-1][0] == tag:
-                    self.end(tag, m.start())
+                    self.start(tag, m[3])
+                elif m[1] and self.open[-1].tag == tag:
+                    self.end(tag)
             elif m[1]:
-                self.end(tag, m.start())
+                self.end(tag)
             else:
-                self.start(tag, m)
-        self.text.append(html[at:])
-        self.end("", len(html))
+                self.start(tag, m[3])
+        self.add(html[at:], in_link)
+        while len(self.open) > 1:
+            self.end(self.open[-1].tag)
+        self.flush()
+        wanted = [i for i, b in enumerate(self.blocks) if b.wanted]
+        inside = [i for i in wanted if self.blocks[i].in_article]
+        size = lambda places: sum(len(self.blocks[i].text) for i in places)
+        self.main = inside if 2 * size(inside) >= size(wanted) else wanted  # places of the blocks of the main text
+
+    def add(self, text: str, in_link: bool) -> None:
+        self.text.append(text)
+        self.linked = self.linked and (in_link or not text.strip())
 
     def flush(self) -> None:
-        text = " ".join(unescape("".join(self.text)).split())
-        self.text = []
+        text, linked = " ".join(unescape("".join(self.text)).split()), self.linked
+        self.text, self.linked = [], True
         if text:
-            wanted, article = self.open[-1][1:3] if self.open else (True, False)
-            self.blocks.append((text, wanted, article))
+            around = self.open[-1]
+            around.held.append(_hash(text))
+            if linked and not around.in_article:
+                self.parts.append(Part(_hash(f"{self.host} link {text}"), len(self.blocks), len(self.blocks) + 1))
+            self.blocks.append(Block(text, around.wanted, around.in_article))
 
-    def start(self, tag: str, m: re.Match) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         self.flush()
-        if self.open and self.open[-1][0] in _LEAVES:  # a paragraph or heading ends where the next block begins
-            self.open.pop()
-        if tag in _VOID or m[3].endswith("/"):
+        if self.open[-1].tag in _LEAVES and tag != "span":  # a paragraph or heading ends where the next block begins
+            self.close()
+        if tag in _VOID or attributes.endswith("/"):
             return
-        wanted, article = self.open[-1][1:3] if self.open else (True, False)
-        wanted = wanted and not _unwanted(tag, _attributes(m[3]), article)
-        self.open.append((tag, wanted, article or wanted and tag in ("article", "main"), len(self.blocks), m.start()))
+        around = self.open[-1]
+        wanted = around.wanted and not _unwanted(tag, _attributes(attributes), around.in_article)
+        in_article = around.in_article or wanted and tag in ("article", "main")
+        self.open.append(Element(tag, wanted, in_article, len(self.blocks), []))
+        self.tags[tag] += 1
 
-    def end(self, tag: str, at: int) -> None:
+    def end(self, tag: str) -> None:
         self.flush()
-        if tag and all(o[0] != tag for o in self.open):
-            return
-        while self.open:
-            name, _, _, first, start = self.open.pop()
-            if name in _CONTAINERS and len(self.blocks) > first:
-                self.containers.append((_hash(f"{self.host} {' '.join(self.html[start:at].split())}"), first, len(self.blocks)))
-            if name == tag:
-                break
-
-    def main_blocks(self) -> list[tuple[str, list[int]]]:
-        """The wanted blocks, each with the hashes of the containers around it."""
-        around: dict[int, list[int]] = {}
-        for code, first, after in self.containers:
-            for i in range(first, after):
-                around.setdefault(i, []).append(code)
-        article = any(wanted and inside for _, wanted, inside in self.blocks)
-        return [(text, around.get(i, [])) for i, (text, wanted, inside) in enumerate(self.blocks) if wanted and (inside or not article)]
+        while self.tags[tag] and self.close() != tag:
+            pass
+
+    def close(self) -> str:
+        """Close the innermost element; its hash covers those of all it holds."""
+        done = self.open.pop()
+        self.tags[done.tag] -= 1
+        if done.held:
+            code = _hash(f"{self.host} {done.tag} {done.held}")
+            self.open[-1].held.append(code)
+            if done.tag in _CONTAINERS:
+                self.parts.append(Part(code, done.first, len(self.blocks)))
+        return done.tag
 
     def key(self) -> int:
         """Equal for pages of a host with the same main text, so that copies of an article are no evidence of a template."""
-        return _hash("\n".join([self.host, *(text for text, _ in self.main_blocks())]))
+        return _hash("\n".join([self.host, *(self.blocks[i].text for i in self.main)]))
+
+
+def any_between(places: list[int], first: int, after: int) -> bool:
+    """Whether one of the sorted ``places`` lies from ``first`` up to, but not including, ``after``."""
+    at = bisect_left(places, first)
+    return at < len(places) and places[at] < after
 
 
 def _hash(text: str) -> int:
@@ -130,19 +186,19 @@ def _hash(text: str) -> int:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``page, templates``: for each page's key, the hashes of its containers that recur on at least 5 pages of its host with different texts."""
+    """``page, templates``: for each page's key, the hashes of its elements that recur on at least 5 pages of its host with different texts."""
     def held(batches):
         for part in slices(batches, "html"):
             keys, codes = [], []
             for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
                 page = Page(html or "", host)
-                found = {c for c, _, _ in page.containers}
+                found = {part.code for part in page.parts}
                 keys += [page.key()] * len(found)
                 codes += found
             yield pa.RecordBatch.from_pydict({"page": pa.array(keys, pa.int64()), "code": pa.array(codes, pa.int64())})
 
     holds = pages.select("host", "html").mapInArrow(held, "page long, code long")
-    path = f"{work_dir(pages.sparkSession, 'pages')}/containers"
+    path = f"{work_dir(pages.sparkSession, 'pages')}/parts"
     holds.write.parquet(path)
     holds = pages.sparkSession.read.schema(holds.schema).parquet(path)
     often = holds.groupBy("code").agg(F.count_distinct("page").alias("n")).where(F.col("n") >= LEAST_PAGES).select("code")
@@ -158,19 +214,24 @@ def extract_text(pages: DataFrame) -> DataFrame:
     row = F.struct(*(F.col(f"`{c}`") for c in pages.columns if c not in ("html", "text")))
     host = F.coalesce(F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)), F.lit(""))
     keyed = pages.select(host.alias("host"), "html", row.alias("row"))
-    kind = pa.list_(pa.struct({"text": pa.string(), "around": pa.list_(pa.int64())}))
+    kinds = [pa.list_(pa.struct({"at": pa.int32(), "text": pa.string()})),
+             pa.list_(pa.struct({"code": pa.int64(), "first": pa.int32(), "after": pa.int32()}))]
 
     def parse(batches):
         for part in slices(batches, "html"):
             found = [Page(html or "", host) for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist())]
-            blocks = [[{"text": t, "around": a} for t, a in page.main_blocks()] for page in found]
-            yield pa.RecordBatch.from_arrays([pa.array([page.key() for page in found], pa.int64()), part.column("row"), pa.array(blocks, kind)],
-                                             names=["page", "row", "blocks"])
-
-    blocks = F.array().cast("array<struct<text:string,around:array<long>>>").alias("blocks")
-    parsed = keyed.mapInArrow(parse, keyed.select(F.lit(0).cast("long").alias("page"), "row", blocks).schema)
-    left = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], F.col("templates")), F.lit(False)))
-    return parsed.join(site_templates(keyed), "page", "left").select("row.*", F.array_join(F.transform(left, lambda b: b["text"]), "\n").alias("text"))
+            blocks = [[{"at": i, "text": page.blocks[i].text} for i in page.main] for page in found]
+            parts = [[p._asdict() for p in page.parts if any_between(page.main, p.first, p.after)] for page in found]
+            yield pa.RecordBatch.from_arrays([pa.array([page.key() for page in found], pa.int64()), part.column("row"),
+                                              pa.array(blocks, kinds[0]), pa.array(parts, kinds[1])], names=["page", "row", "blocks", "parts"])
+
+    added = (F.array().cast("array<struct<at:int,text:string>>").alias("blocks"),
+             F.array().cast("array<struct<code:long,first:int,after:int>>").alias("parts"))
+    parsed = keyed.mapInArrow(parse, keyed.select(F.lit(0).cast("long").alias("page"), "row", *added).schema)
+    found = parsed.join(site_templates(keyed), "page", "left") \
+        .withColumn("gone", F.filter("parts", lambda p: F.coalesce(F.array_contains("templates", p["code"]), F.lit(False))))
+    left = F.filter("blocks", lambda b: ~F.exists("gone", lambda p: (p["first"] <= b["at"]) & (b["at"] < p["after"])))
+    return found.select("row.*", F.array_join(F.transform(left, lambda b: b["text"]), "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
