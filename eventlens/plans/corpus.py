@@ -57,6 +57,18 @@ def corpus_word_count_job(spark: SparkSession, data_dir: str, output_prefix: str
     return write_run_output(corpus_word_counts(spark, data_dir), prefix)
 
 
+def corpus_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every word, the files that hold it and how often: ``word, paths, counts``, by path.
+
+    A word lies between spaces and line ends.  Occurrences are counted per file first, so only
+    one row for each word and file is shuffled into the lists.
+    """
+    words = _files(spark, data_dir).select("path", F.explode(F.split("body", "[ \n\r]+")).alias("word")).where("word != ''")
+    counts = words.groupBy("word", "path").agg(F.count("*").alias("n"))
+    return counts.groupBy("word").agg(F.array_sort(F.collect_list(F.struct("path", "n"))).alias("files")) \
+        .select("word", F.col("files.path").alias("paths"), F.col("files.n").alias("counts"))
+
+
 def _occurrences(text: Column, part: str) -> Column:
     return ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part), F.lit("")))) / len(part)).cast("bigint")
 

@@ -190,3 +190,21 @@ def feed_arrival_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: i
     receipts = read_table(spark, data_dir, "feed_receipts").select("source", delay.alias("delay")).where("delay is not null")
     return receipts.groupBy("source").agg(F.count("*").alias("n"), F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy).alias("q")) \
         .select("source", "n", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p90_ms"), F.col("q")[2].alias("p99_ms"))
+
+
+def feed_receipt_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed file, the lines and the collector's receipts, and how many of each lack their counterpart:
+    ``source, lines, receipts, lost, extra``.
+
+    Lines and receipts of a file meet by the time as written, null included.  Both sides are
+    counted per file and time before they meet, so repeated times cost nothing.
+    """
+    parsed = feed.parsed_lines(_lines(spark, data_dir))
+    j = F.col("_j")
+    stamp = F.when(F.col("line_class") == feed.STATUS, j["timestamp_ms"]).otherwise(j["delete"]["timestamp_ms"])
+    lines = parsed.select("source", feed.json_text(stamp).alias("stamp"), F.lit(1).alias("line"), F.lit(0).alias("receipt"))
+    receipts = read_table(spark, data_dir, "feed_receipts").select("source", F.col("timestamp_ms").alias("stamp"), F.lit(0), F.lit(1))
+    both = lines.union(receipts).groupBy("source", "stamp").agg(F.sum("line").alias("lines"), F.sum("receipt").alias("receipts"))
+    unmet = lambda a, b: F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0)))
+    return both.groupBy("source").agg(F.sum("lines").alias("lines"), F.sum("receipts").alias("receipts"),
+                                      unmet("receipts", "lines").alias("lost"), unmet("lines", "receipts").alias("extra"))

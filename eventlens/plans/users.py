@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.session import configure, work_dir
-from eventlens.sinks.stored import read_stored, replace_stored
+from eventlens.sinks.parted import PartedTable
 from eventlens.sources import search_log
 from eventlens.sources.tables import read_table
 
 HISTORY = "user_id string, queries array<string>, first_ms array<bigint>"
+USER_BUCKETS = 64
 
 
 def _clicks(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
@@ -33,6 +34,26 @@ def query_preferred_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.join(best, "query").select("query", "users", "best.site", (-F.col("best.less")).alias("site_users"))
 
 
+def query_refinements(spark: SparkSession, data_dir: str, most: int = 10, gap_ms: int = 30 * 60_000) -> DataFrame:
+    """For every query, the queries that most users typed next within half an hour: ``query, pos, next_query, users``.
+
+    A user's clicks are ordered within slots as long as the gap, each slot starting with the last
+    click of the one before, so that the clicks of a very busy user are ordered by many tasks.
+    """
+    query = F.trim(F.regexp_replace("query", r"^\[|\]\z", "")).alias("query")
+    clicks = _clicks(spark, data_dir).where("click_ms is not null").select("user_id", "click_ms", query).distinct() \
+        .withColumn("slot", F.floor(F.col("click_ms") / gap_ms))
+    last = clicks.groupBy("user_id", "slot").agg(F.max(F.struct("click_ms", "query")).alias("last"))
+    carried = last.select("user_id", "last.click_ms", "last.query", (F.col("slot") + 1).alias("slot"))
+    order = Window.partitionBy("user_id", "slot").orderBy("click_ms", "query")
+    steps = clicks.unionByName(carried).select("user_id", "click_ms", "query", F.lead(F.struct("click_ms", "query")).over(order).alias("next")) \
+        .where((F.col("next.query") != F.col("query")) & (F.col("next.click_ms") - F.col("click_ms") <= gap_ms))
+    counts = steps.select("query", F.col("next.query").alias("next_query"), "user_id").distinct() \
+        .groupBy("query", "next_query").agg(F.count("*").alias("users"))
+    pos = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("users"), "next_query"))
+    return counts.withColumn("pos", pos).where(F.col("pos") <= most).select("query", "pos", "next_query", "users")
+
+
 def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users grouped by their first day, and how many of them are active on each later day:
     ``cohort_day, day, cohort_users, active_users``.
@@ -50,22 +71,36 @@ def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.coalesce(F.col("n")[F.col("day")], F.lit(0)).alias("active_users"))
 
 
-def merge_queries(history: DataFrame, clicks: DataFrame) -> DataFrame:
-    """``history`` with the queries of ``clicks`` merged in, each query once, at the user's first click for it."""
-    known = history.select("user_id", F.inline(F.arrays_zip("queries", "first_ms"))).toDF("user_id", "query", "click_ms")
-    first = known.unionByName(clicks.where("click_ms is not null").select("user_id", "query", "click_ms")) \
-        .groupBy("user_id", "query").agg(F.min("click_ms").alias("first_ms"))
-    return first.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("first_ms", "query"))).alias("q")) \
+def merge_queries(history: DataFrame, first: DataFrame) -> DataFrame:
+    """``history`` with first clicks (``user_id, query, first_ms``) merged in: each query once, at the user's first click for it."""
+    known = history.select("user_id", F.inline(F.arrays_zip("queries", "first_ms"))).toDF("user_id", "query", "first_ms")
+    return known.unionByName(first).groupBy("user_id", "query").agg(F.min("first_ms").alias("first_ms")) \
+        .groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("first_ms", "query"))).alias("q")) \
         .select("user_id", F.col("q.query").alias("queries"), F.col("q.first_ms").alias("first_ms"))
 
 
-def user_query_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def add_to_history(table: PartedTable, clicks: DataFrame, buckets: int = USER_BUCKETS) -> list[int]:
+    """Merge clicks into the stored history; returns the buckets of users that were replaced.
+
+    Users are dealt into ``buckets`` (a number that must not change for a table).  Only those
+    with a click in ``clicks`` are read and written again.
+    """
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
+    first = clicks.where("click_ms is not null").groupBy("user_id", "query").agg(F.min("click_ms").alias("first_ms"))
+    new = table.stage(first, bucket)
+    merged = merge_queries(table.read(new.parts), table.staged(new, "user_id string, query string, first_ms bigint"))
+    table.replace(table.stage(merged, bucket), new.parts)
+    table.remove_unused()
+    return new.parts
+
+
+def user_query_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the daily log files one by one into a stored history of each user's queries, and return it.
 
     Neither the order of the files nor merging one again changes the result.
     """
-    table = table or work_dir(spark, "user_query_history")
+    table = PartedTable(spark, folder or work_dir(spark, "user_query_history"), HISTORY)
     files = read_table(spark, data_dir, "search_log", spread_scan=False).select("source").distinct().collect()
     for name in sorted(row.source for row in files):
-        replace_stored(merge_queries(read_stored(spark, table, HISTORY), _clicks(spark, data_dir, name)), table)
-    return read_stored(spark, table, HISTORY)
+        add_to_history(table, _clicks(spark, data_dir, name))
+    return table.read()

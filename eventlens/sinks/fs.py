@@ -30,6 +30,18 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path``, sorted; none when it does not exist."""
+    jvm, conf, p, fs = _hadoop(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile()) if fs.exists(p) else []
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller made in this run."""
+    jvm, conf, p, fs = _hadoop(spark, path)
+    fs.delete(p, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or overwrite a small UTF-8 text file."""
     jvm, conf, p, fs = _hadoop(spark, path)

@@ -1,8 +1,4 @@
-"""Tables that a job keeps between runs, and the history of an archive's versions.
-
-A stored table is a folder of complete versions and a pointer to the current one, which
-moves with an atomic rename.  A run that fails leaves the old version current.
-"""
+"""The history of an archive table's versions: what each load wrote, and going back to one of them."""
 
 from __future__ import annotations
 
@@ -19,19 +15,6 @@ from eventlens.sinks.fs import exists, replace_atomically
 RECORD = "version int, name string, load_day date, cells bigint, rejects bigint, published_ms bigint"
 
 
-def replace_stored(df: DataFrame, table: str) -> None:
-    """Write ``df`` as a new version of ``table`` and make it current."""
-    version = f"v-{uuid.uuid4().hex[:16]}"
-    df.write.parquet(f"{table}/{version}")
-    replace_atomically(df.sparkSession, f"{table}/{POINTER}", version, version)
-
-
-def read_stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The current version of ``table``; no rows when nothing was stored yet."""
-    version = current_version(spark, table)
-    return spark.read.schema(schema).parquet(f"{table}/{version}") if version else spark.createDataFrame([], schema)
-
-
 def _records(spark: SparkSession, table: str) -> DataFrame:
     folder = f"{table}/history"
     return spark.read.schema(RECORD).json(folder) if exists(spark, folder) else spark.createDataFrame([], RECORD)

@@ -1,15 +1,19 @@
 """Archive upkeep, user history, threads and hashtags against plain-Python models."""
 
 import collections
+import itertools
 import json
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from helpers import assert_same_bag, rows_of
-from eventlens.plans import archive, archive_upkeep, feed, raw_files, social, users
+from eventlens.plans import archive, archive_upkeep, corpus, feed, raw_files, social, users
 from eventlens.plans.words import SAMPLE_ORIGIN_MS, SAMPLE_WINDOW_MS
 from eventlens.sinks import stored
+from eventlens.sinks.parted import PartedTable
 
 SCALES = ["odd", "sf0.001"]
 
@@ -36,6 +40,77 @@ def test_export_is_in_key_order(spark, data_dir, tmp_path):
     assert sorted(rows_of(out)) == [(i + 1, k.decode(), t, v) for i, (k, v, t) in enumerate(cells)]
 
 
+def test_user_lookup(spark, data_dir):
+    cells = brute.post_archive_load(data_dir)
+    ids = lambda o: brute.get(o, "user", "id") if "created_at" in o else brute.get(o, "delete", "status", "user_id")
+    expected = [(ids(json.loads(c[4])), c[0], c[3], c[4]) for c in cells]
+    wanted = sorted({e[0] for e in expected})[:3] + [3141577026, 5]
+    found = archive_upkeep.cells_of_users(archive.post_archive_load(spark, data_dir), wanted)
+    assert_same_bag(rows_of(found), [e for e in expected if e[0] in wanted])
+    assert_same_bag(rows_of(archive_upkeep.archive_user_lookup(spark, data_dir)), [e for e in expected if e[0] in (1003244751886442496, 3141577026)])
+
+
+def test_longer_ids_are_other_users(spark):
+    # cells made up for the test: the second key begins like one of user 12
+    rows = [("a12500", 500, b"x"), ("a125500", 500, b"y"), ("b12500", 500, b"z"), ("a12500", 2500, b"w")]
+    found = archive_upkeep.cells_of_users(spark.createDataFrame(rows, "row_key string, version long, value binary"), [12])
+    assert sorted(r.row_key for r in found.collect()) == ["a12500", "b12500"]
+
+
+def test_compaction(spark, data_dir, tmp_path):
+    expected = set(brute.post_archive_load(data_dir))
+    table = PartedTable(spark, str(tmp_path), archive_upkeep.STORED_CELLS)
+    for _ in range(2):
+        found = archive_upkeep.archive_compaction(spark, data_dir, str(tmp_path))
+        assert_same_bag(rows_of(found), expected)
+    for path in found.inputFiles():
+        keys = [r.row_key for r in spark.read.parquet(path).coalesce(1).collect()]
+        assert keys == sorted(keys)
+    table.add(table.stage(table.read(), F.col("region")))
+    files = len(table.read().inputFiles())
+    archive_upkeep.compact(table)
+    assert len(table.read().inputFiles()) < files and table.read().count() == len(expected)
+
+
+def test_receipt_audit(spark, data_dir):
+    lines, receipts = collections.Counter(), collections.Counter()
+    for r in brute.table(data_dir, "post_feed"):
+        kind, o = brute.classify(r["line"])
+        stamp = brute.get(o, *{"status": ["timestamp_ms"], "delete": ["delete", "timestamp_ms"]}[kind]) if kind in ("status", "delete") else None
+        lines[r["source"], stamp if isinstance(stamp, str) else None] += 1
+    for r in brute.table(data_dir, "feed_receipts"):
+        receipts[r["source"], r["timestamp_ms"]] += 1
+    total = lambda c, source: sum(n for (s, _), n in c.items() if s == source)
+    expected = [(s, total(lines, s), total(receipts, s), total(receipts - lines, s), total(lines - receipts, s)) for s in {s for s, _ in [*lines, *receipts]}]
+    assert_same_bag(rows_of(feed.feed_receipt_audit(spark, data_dir)), expected)
+
+
+def test_inverted_index(spark, data_dir):
+    index = collections.defaultdict(collections.Counter)
+    for r in brute.table(data_dir, "corpus_files"):
+        for word in re.findall(r"[^ \n\r]+", r["body"] or ""):
+            index[word][r["path"]] += 1
+    expected = [(w, *zip(*sorted(c.items(), key=lambda x: x[0].encode()))) for w, c in index.items()]
+    assert_same_bag(rows_of(corpus.corpus_inverted_index(spark, data_dir)), expected)
+
+
+def test_refinements(spark, data_dir):
+    per_user = collections.defaultdict(set)
+    for r in log_clicks(spark, data_dir):
+        q = r.query[1:] if r.query.startswith("[") else r.query
+        per_user[r.user_id].add((r.click_ms, (q[:-1] if q.endswith("]") else q).strip(" ").encode()))
+    users_of = collections.defaultdict(set)
+    for user, clicks in per_user.items():
+        for (t, a), (u, b) in itertools.pairwise(sorted(clicks)):
+            if a != b and u - t <= 30 * 60_000:
+                users_of[a, b].add(user)
+    expected = []
+    for a in {a for a, _ in users_of}:
+        after = sorted((-len(who), b) for (x, b), who in users_of.items() if x == a)[:10]
+        expected += [(a.decode(), i + 1, b.decode(), -n) for i, (n, b) in enumerate(after)]
+    assert_same_bag(rows_of(users.query_refinements(spark, data_dir)), expected)
+
+
 def test_versions_and_rollback(spark, data_dir, tmp_path):
     table = str(tmp_path / "t")
     rows = archive_upkeep.archive_version_history(spark, data_dir, table).orderBy("version").collect()
