@@ -166,11 +166,14 @@ def find_private(docs: DataFrame) -> DataFrame:
         telling = F.broadcast(telling)
     text_key = F.xxhash64("text").alias("text_key")
     hits = docs.select(text_key, F.explode(_words(text)).alias("word")).select("text_key", F.xxhash64("word").alias("word")) \
-        .join(telling, "word").groupBy("text_key").agg(F.collect_set("word").alias("telling"))
+        .join(telling, "word").select("text_key").distinct()
     hits.write.parquet(f"{folder}/hits")
-    hits = spark.read.schema(hits.schema).parquet(f"{folder}/hits")  # few hits are then sent to the texts, not the texts to them
-    spots = F.filter(matches(text, WORD), lambda w: F.array_contains("telling", F.xxhash64(F.lower(w["value"]))))
-    terms = docs.select(text_key, "text").where(_marked(F.col("text_key"), hits)).join(hits, "text_key").select("text_key", of_kind(spots, "term").alias("terms")).groupBy("text_key").agg(F.first("terms").alias("terms"))
+    hits = spark.read.schema(hits.schema).parquet(f"{folder}/hits")
+    # the words of these texts are looked up where the texts are, so that only spans are shuffled
+    spots = docs.select(text_key, "text").where(_marked(F.col("text_key"), hits)).select("text_key", F.explode(of_kind(matches(text, WORD), "term")).alias("spot")) \
+        .withColumn("word", F.xxhash64(F.lower("spot.value"))).join(telling, "word")
+    terms = spots.groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("spot.start", "spot.end", "spot.value"))).alias("spots")) \
+        .select("text_key", of_kind(F.col("spots"), "term").alias("terms"))
     free = F.filter("terms", lambda t: ~_overlaps(base, t["start"], t["end"]))
     return rows.select("doc_id", "text_key", "base").join(terms, "text_key", "left") \
         .select("doc_id", "text_key", "base", F.coalesce(free, F.array()).alias("terms"))
