@@ -24,7 +24,6 @@ ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"[0-9a-f]{24,}+"
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 
-MOST_TEXTS = 2000  # rows, about, that samples are taken from
 LEAST_RATIO = 0.5  # mean log-likelihood ratio per character, in nats
 SMOOTHING = 0.5
 LETTERS = 96  # printable ASCII, counted from the space
@@ -48,14 +47,18 @@ def in_order(found: Column) -> Column:
 def train_ratios(samples: DataFrame) -> bytes:
     """A table of log-likelihood ratios from ``samples`` (``value``, and ``secret``, true or false).
 
+    Equal samples are counted first, so that the characters of each are read once.
+
     Byte ``96 * a + b`` tells how much more likely character ``b`` follows ``a`` in a secret
     than in an ordinary word, in steps of 1/16 nat around 64.  Characters count from the
     space; others than printable ASCII count as the last.
     """
     place = F.expr("transform(sequence(1, length(value)), i -> least(greatest(ascii(substr(value, i, 1)) - 32, 0), 95))")
-    pairs = samples.where("length(value) > 1 and secret is not null").select("secret", place.alias("c")) \
-        .select("secret", F.explode(F.expr("transform(sequence(2, size(c)), i -> 96 * c[i - 2] + c[i - 1])")).alias("pair"))
-    counts = {(r.secret, r.pair): r["count"] for r in pairs.groupBy("secret", "pair").count().collect()}
+    values = samples.where("length(value) > 1 and secret is not null").groupBy("secret", "value").agg(F.count("*").alias("n"))
+    pairs = values.select("secret", "n", place.alias("c")) \
+        .select("secret", "n", F.explode(F.expr("transform(sequence(2, size(c)), i -> 96 * c[i - 2] + c[i - 1])")).alias("pair"))
+    # at most 2 x 9,216 rows
+    counts = {(r.secret, r.pair): r.n for r in pairs.groupBy("secret", "pair").agg(F.sum("n").alias("n")).collect()}
     before = {(s, a): sum(counts.get((s, LETTERS * a + b), 0) for b in range(LETTERS)) for s in (True, False) for a in range(LETTERS)}
     share = lambda s, pair: (counts.get((s, pair), 0) + SMOOTHING) / (before[s, pair // LETTERS] + SMOOTHING * LETTERS)
     steps = (round(64 + 16 * math.log(share(True, p) / share(False, p))) for p in range(LETTERS * LETTERS))
@@ -73,17 +76,12 @@ def mean_ratio(value: Column, ratios: bytes) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0), add) / (16.0 * (F.length(value) - 1))
 
 
-def labelled_samples(docs: DataFrame, most: int = MOST_TEXTS) -> DataFrame:
-    """Secrets of known form, labelled true, and words of six letters or more, labelled false.
-
-    They come from about ``most`` rows at most, picked by hash from a table of any size.
-    """
-    every = math.ceil(docs.count() / most) or 1
-    texts = docs.where(F.pmod(F.xxhash64(*docs.columns), F.lit(every)) == 0).select("text")
+def labelled_samples(docs: DataFrame) -> DataFrame:
+    """Secrets of known form, labelled true, and words of six letters or more, labelled false, from all texts."""
     secrets = F.transform(known_secrets(F.col("text")), lambda m: F.struct(F.regexp_replace(m["value"], VALUE, "").alias("value"), F.lit(True).alias("secret")))
     words = F.transform(F.regexp_extract_all("text", F.lit(r"(?<![\w+/=-])[A-Za-z]+(?:[_-][A-Za-z]+)*+(?![\w+/=-])"), F.lit(0)),
                         lambda w: F.struct(w.alias("value"), F.lit(False).alias("secret")))
-    return texts.select(F.explode(F.concat(secrets, F.filter(words, lambda w: F.length(w["value"]) >= 6))).alias("s")).select("s.*")
+    return docs.select(F.explode(F.concat(secrets, F.filter(words, lambda w: F.length(w["value"]) >= 6))).alias("s")).select("s.*")
 
 
 def find_secrets(docs: DataFrame, ratios: bytes) -> DataFrame:
