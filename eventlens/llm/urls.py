@@ -1,7 +1,7 @@
-"""URL filtering: host and path rules first, pattern rules for the rest.
+"""URL filtering by site rules (host and path) and by patterns, all found through one index.
 
-Pattern rules are indexed by the rarest of the words that each of them needs.  The words of
-a URL fetch the few rules that can match it, and only those run their regular expression.
+Every rule is indexed by the rarest of the words that a URL must hold for it.  The words of a URL
+fetch the few rules that can match it, and only those are compared or run as regular expressions.
 """
 
 from __future__ import annotations
@@ -45,9 +45,16 @@ PATTERN_RULES = (
 WORD = re.compile(r"[a-z0-9]+")
 
 
-def word_counts(pages: DataFrame, rules: tuple[PatternRule, ...]) -> dict[str, int]:
-    """How many URLs' words, over all pages, equal each word that the rules name."""
-    named = sorted({w for r in rules for w in r.words})
+def needed_words(rule: SiteRule | PatternRule) -> tuple[str, ...]:
+    """Words that every URL holds which the rule decides: of a path, those that end within it."""
+    if isinstance(rule, PatternRule):
+        return rule.words
+    return (*WORD.findall(rule.host), *(w.lower() for w in re.findall(r"[A-Za-z0-9]+(?=[^A-Za-z0-9])", rule.path)))
+
+
+def word_counts(pages: DataFrame, rules: tuple[SiteRule | PatternRule, ...]) -> dict[str, int]:
+    """How many URLs' words, over all pages, equal each word that the rules need."""
+    named = sorted({w for r in rules for w in needed_words(r)})
     words = pages.select(F.explode(F.split(F.lower("url"), "[^a-z0-9]+")).alias("word"))
     return {r.word: r["count"] for r in words.where(F.col("word").isin(named)).groupBy("word").count().collect()}
 
@@ -60,28 +67,25 @@ def judge_urls(pages: DataFrame, sites: tuple[SiteRule, ...] = SITE_RULES, patte
     pattern rule that matches decides, and ``otherwise`` stands where none does.  Null URLs
     and those without ``://`` have an empty host and path.
     """
-    counts = word_counts(pages, patterns)
+    rules = (*sorted(sites, key=lambda r: -len(r.host + r.path)), *patterns)  # the first that fits decides
+    counts = word_counts(pages, rules)
     index: dict[str, list[int]] = {}
-    for k, rule in enumerate(patterns):
-        index.setdefault(min(rule.words, key=lambda w: (counts.get(w, 0), w)), []).append(k)
-    by_host: dict[str, list[SiteRule]] = {}
-    for site in sorted(sites, key=lambda r: -len(r.host + r.path)):
-        by_host.setdefault(site.host, []).append(site)
+    for k, rule in enumerate(rules):
+        rarest = min(needed_words(rule), key=lambda w: (counts.get(w, 0), w), default="")
+        index.setdefault(rarest, []).append(k)
 
     def judge(url: str) -> tuple[str, str, str | None, str]:
         _, mark, rest = url.partition("://")
         address = re.split(r"[?#]", rest, maxsplit=1)[0]
         host, slash, path = address.partition("/")
-        host = re.sub("[A-Z]+", lambda m: m[0].lower(), host)
-        path, labels = slash + path, host.split(".")
-        fits = [r for i in range(len(labels)) for r in by_host.get(".".join(labels[i:]), ()) if path.startswith(r.path)] if mark else []
-        if fits:
-            best = max(fits, key=lambda r: len(r.host + r.path))
-            return host, path, best.host + best.path, best.verdict
-        low = url.lower()
-        for k in sorted({k for w in set(WORD.findall(low)) for k in index.get(w, ())}):
-            if re.search(patterns[k].pattern, low):
-                return host, path, None, patterns[k].verdict
+        host, path, low = re.sub("[A-Z]+", lambda m: m[0].lower(), host), slash + path, url.lower()
+        for k in sorted({k for w in {"", *WORD.findall(low)} for k in index.get(w, ())}):
+            rule = rules[k]
+            if isinstance(rule, PatternRule):
+                if re.search(rule.pattern, low):
+                    return host, path, None, rule.verdict
+            elif mark and f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path):
+                return host, path, rule.host + rule.path, rule.verdict
         return host, path, None, otherwise
 
     def make(urls: pa.Array) -> list[pa.Array]:

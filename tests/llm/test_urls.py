@@ -2,7 +2,7 @@
 
 import re
 
-from eventlens.llm.urls import PATTERN_RULES, judge_urls
+from eventlens.llm.urls import PATTERN_RULES, SiteRule, judge_urls
 
 CASES = [
     ("http://Example.COM/en/1", "example.com", "/en/1", "example.com/en/", "block"),
@@ -33,3 +33,12 @@ def test_index_misses_no_pattern(spark):
     found = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), sites=())
     for r in found.collect():
         assert r.verdict == ("block" if any(re.search(p.pattern, r.url) for p in PATTERN_RULES) else "allow"), r.url
+
+
+def test_index_misses_no_site(spark):
+    sites = (SiteRule("block", "b.org", "/News"), SiteRule("allow", "org", "/News/x"), SiteRule("block", "é", "/"), SiteRule("block", "a-b.org", ""))
+    urls = [f"http://{host}{path}" for host in ("b.org", "x.b.org", "a-b.org", "é", "borg") for path in ("", "/", "/News", "/Newsroom", "/News/x", "/news/x")]
+    for r in judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), sites, ()).collect():
+        fits = [s for s in sites if (r.host == s.host or r.host.endswith("." + s.host)) and r.path.startswith(s.path)]
+        best = max(fits, key=lambda s: len(s.host + s.path), default=None)
+        assert (r.rule, r.verdict) == ((best.host + best.path, best.verdict) if best else (None, "allow")), r.url
