@@ -11,6 +11,8 @@ Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ OTHER = r"[^\p{L}\p{N}_]+"
 NEAR = 80  # characters on either side that make an entity's surroundings
 LEAST_CONTEXTS = 3  # different surroundings in which a word must meet an entity
 DISCLOSED = 0.8  # share of an entity's information from which a word is removed
-KEY_BITS = 1 << 21  # size of the bitmap of texts with disclosing words
+KEY_BITS = 1 << 21  # size of the bitmaps of disclosing words and of texts with such
 MOST_SENT = 1_000_000  # disclosing words up to which every task gets them all, so that no text's words are shuffled
 
 
@@ -126,19 +128,19 @@ def telling_words(docs: DataFrame, met: DataFrame) -> DataFrame:
     return pairs.where((information > 0) & (common >= DISCLOSED * information)).select("entity", "word")
 
 
-def _marked(key: Column, keys: DataFrame) -> Column:
-    """Whether a hash may be among the ``text_key`` of ``keys``: false for most others, so that few texts are shuffled.
+def _marked(keys: DataFrame) -> Callable[[Column], Column]:
+    """Tells whether a hash may be in the one column of ``keys``: false for most others, so that few rows go on.
 
     The answer comes from a bitmap whose size never grows; the more keys, the more often it is true.
     """
     words = KEY_BITS // 64
     bit = lambda k: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(k, 58).cast("int"))
-    found = keys.groupBy(F.pmod("text_key", F.lit(words)).alias("word")).agg(F.bit_or(bit(F.col("text_key"))).alias("bits")).collect()
+    found = keys.groupBy(F.pmod(keys.columns[0], F.lit(words)).alias("word")).agg(F.bit_or(bit(F.col(keys.columns[0]))).alias("bits")).collect()
     bits = [0] * words
     for row in found:
         bits[row.word] = row.bits
     bitmap = F.split(F.lit(",".join(map(str, bits))), ",").cast("array<bigint>")
-    return F.get(bitmap, F.pmod(key, F.lit(words)).cast("int")).bitwiseAND(bit(key)) != 0
+    return lambda key: F.get(bitmap, F.pmod(key, F.lit(words)).cast("int")).bitwiseAND(bit(key)) != 0
 
 
 def find_private(docs: DataFrame) -> DataFrame:
@@ -170,7 +172,9 @@ def find_private(docs: DataFrame) -> DataFrame:
     hits.write.parquet(f"{folder}/hits")
     hits = spark.read.schema(hits.schema).parquet(f"{folder}/hits")
     # the words of these texts are looked up where the texts are, so that only spans are shuffled
-    spots = docs.select(text_key, "text").where(_marked(F.col("text_key"), hits)).select("text_key", F.explode(of_kind(matches(text, WORD), "term")).alias("spot")) \
+    has_hit, may_tell = _marked(hits), _marked(telling)
+    candidates = F.filter(matches(text, WORD), lambda w: may_tell(F.xxhash64(F.lower(w["value"]))))
+    spots = docs.select(text_key, "text").where(has_hit(F.col("text_key"))).select("text_key", F.explode(candidates).alias("spot")) \
         .withColumn("word", F.xxhash64(F.lower("spot.value"))).join(telling, "word")
     terms = spots.groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("spot.start", "spot.end", "spot.value"))).alias("spots")) \
         .select("text_key", of_kind(F.col("spots"), "term").alias("terms"))
