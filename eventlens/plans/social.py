@@ -1,36 +1,119 @@
-"""How posts relate: reply threads and rising hashtags."""
+"""How posts and their authors relate: reply threads, influence through replies, and rising hashtags."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import split_on_space
 from eventlens.operators.graph import components
-from eventlens.operators.windows import assign_windows
+from eventlens.operators.windows import WindowSpec, assign_windows
 from eventlens.plans.words import SAMPLE_SPEC
 from eventlens.session import work_dir
+from eventlens.sinks.time_store import TimeStore
 from eventlens.sources import feed
 from eventlens.sources.tables import read_table
 
 TRENDING = 10
+# One-hour windows, a new one every ten minutes.
+INFLUENCE_SPEC = WindowSpec(3_600_000, 600_000, 1556605800000)
+DAMPING = 0.85
+STEPS_AT_ONCE = 12  # so many steps of a ranking run in one plan, before its state is written
+SETTLED = 1e-9  # a ranking ends once no window's total grows by more than this share
 
 
-def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per reply thread: ``thread_id`` (its smallest status id, posted or only replied to),
-    distinct ``statuses`` and ``users``, and the first and last time of its statuses."""
+def _posts(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Statuses with an id, stored once: ``id``, the id ``answered``, ``user_id`` and ``t``."""
     answered = F.from_json("raw", "in_reply_to_status_id bigint")["in_reply_to_status_id"]
     posts = feed.statuses(read_table(spark, data_dir, "post_feed"), keep=()).where("id is not null") \
         .select("id", answered.alias("answered"), "user_id", "t")
-    folder = work_dir(spark, "reply_threads")
     posts.write.parquet(folder)
-    posts = spark.read.schema(posts.schema).parquet(folder)
+    return spark.read.schema(posts.schema).parquet(folder)
+
+
+def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reply thread: ``thread_id`` (its smallest status id, posted or only replied to),
+    distinct ``statuses`` and ``users``, and the first and last time of its statuses."""
+    posts = _posts(spark, data_dir, work_dir(spark, "reply_threads"))
     threads = components(posts.where("id != answered").select(F.col("id").alias("a"), F.col("answered").alias("b")))
     return posts.join(threads, F.col("id") == F.col("node")).groupBy(F.col("root").alias("thread_id")).agg(
         F.count_distinct("id").alias("statuses"), F.count_distinct("user_id").alias("users"),
         F.min("t").alias("first_ms"), F.max("t").alias("last_ms"))
 
 
+def rank_by_links(links: DataFrame, folder: str, storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+                  max_partitions: int | None = None) -> DataFrame:
+    """PageRank of the users of each window's ``links`` (``window_id``, ``a`` links to ``b``): ``window_id, user_id, rank``.
+
+    Repeated links count once.  Users without links from them share their rank among all users of
+    the window.  That only scales all ranks alike, so each user's weight is worked out without it, as
+    1 plus what comes in through links, and divided by the window's total at the end.  Weights only
+    grow from step to step, and are exact once steps outnumber the longest chain of links; with
+    circles of links they close in on their limit.
+
+    The links stay at ``storage_level`` for all steps, in at most ``max_partitions`` partitions.  Weights are
+    written to ``folder`` from time to time, so that a lost executor costs few steps.
+    """
+    spark = links.sparkSession
+    links = links.select("window_id", "a", "b").distinct()
+    shares = links.join(links.groupBy("window_id", "a").agg((DAMPING / F.count("*")).alias("share")), ["window_id", "a"])
+    if max_partitions:
+        shares = shares.coalesce(max_partitions)
+    shares = shares.persist(storage_level)
+    users = shares.select("window_id", F.explode(F.array("a", "b")).alias("user_id")).distinct().withColumn("weight", F.lit(1.0))
+    users.write.parquet(f"{folder}/0")
+    users = weights = spark.read.schema(users.schema).parquet(f"{folder}/0")
+    before, step = {}, 0
+    totals = F.sum("weight").alias("total")
+    while True:
+        for _ in range(STEPS_AT_ONCE):
+            passed = weights.withColumnRenamed("user_id", "a").join(shares, ["window_id", "a"]) \
+                .select("window_id", F.col("b").alias("user_id"), (F.col("weight") * F.col("share")).alias("weight"))
+            weights = users.unionByName(passed).groupBy("window_id", "user_id").agg(F.sum("weight").alias("weight"))
+        step += 1
+        weights.write.parquet(f"{folder}/{step}")
+        weights = spark.read.schema(users.schema).parquet(f"{folder}/{step}")
+        now = {r.window_id: r.total for r in weights.groupBy("window_id").agg(totals).collect()}
+        if all(total - before.get(k, 0.0) <= SETTLED * total for k, total in now.items()):
+            break
+        before = now
+    shares.unpersist()
+    return weights.join(weights.groupBy("window_id").agg(totals), "window_id") \
+        .select("window_id", "user_id", (F.col("weight") / F.col("total")).alias("rank"))
+
+
+def window_reply_influence(spark: SparkSession, data_dir: str, storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+                           keep: int = 144, max_partitions: int | None = None) -> DataFrame:
+    """How much users are listened to, in each one-hour window: ``window_start, user_id, rank``.
+
+    A reply in the window links its author to the author of the status it answers, whenever that one
+    was written; answers to oneself don't count.  Users are ranked by the links they draw, weighted by the
+    ranks of those who reply (see :func:`rank_by_links`).  Only users with a link have a row.
+
+    ``keep`` neighbouring windows are held at ``storage_level`` and ranked together, in at most
+    ``max_partitions`` partitions.  None of the three changes the result.
+    """
+    if keep < 1:
+        raise ValueError("keep must be at least 1")
+    folder = work_dir(spark, "reply_influence")
+    posts = _posts(spark, data_dir, f"{folder}/posts").where("user_id is not null and t is not null")
+    authors = posts.select(F.col("id").alias("answered"), F.col("user_id").alias("b")).distinct()
+    replies = posts.where("answered is not null").select("t", F.col("user_id").alias("a"), "answered") \
+        .join(authors, "answered").where("a != b").select("t", "a", "b")
+    store = TimeStore.of(replies, f"{folder}/replies", "t", INFLUENCE_SPEC)
+    windows = store.windows()
+    for at in range(0, len(windows), keep):
+        first, last = windows[at], windows[at:at + keep][-1]
+        rows = store.load(INFLUENCE_SPEC.start(first), INFLUENCE_SPEC.start(last) + INFLUENCE_SPEC.size)
+        links = assign_windows(rows, "t", INFLUENCE_SPEC).where(F.col("window_id").between(first, last))
+        rank_by_links(links, f"{folder}/steps-{at}", storage_level, max_partitions) \
+            .select(INFLUENCE_SPEC.window_start(F.col("window_id")).alias("window_start"), "user_id", "rank") \
+            .write.mode("append").parquet(f"{folder}/ranks")
+    ranks = "window_start bigint, user_id bigint, rank double"
+    return spark.read.schema(ranks).parquet(f"{folder}/ranks") if windows else spark.createDataFrame([], ranks)
+
+
 def trending_hashtags(spark: SparkSession, data_dir: str, top: int = TRENDING) -> DataFrame:
     """Per window, the hashtags whose number of users rises most over the window before:
     ``window_start, pos, hashtag, users, rise``.

@@ -1,10 +1,13 @@
-"""What search users do over time: the sites they prefer, their query history, and whether they come back."""
+"""What search users do over time: the sites they prefer, their query history, whether they come back, and who is alike."""
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.text import split_terms, strip_brackets
 from eventlens.session import configure, work_dir
 from eventlens.sinks.parted import PartedTable
 from eventlens.sources import search_log
@@ -12,6 +15,8 @@ from eventlens.sources.tables import read_table
 
 HISTORY = "user_id string, queries array<string>, first_ms array<bigint>"
 USER_BUCKETS = 64
+SEGMENTS = 20
+TERM_SLOTS = 1 << 16  # terms are hashed to so many places of a user's vector
 
 
 def _clicks(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
@@ -104,3 +109,28 @@ def user_query_history(spark: SparkSession, data_dir: str, folder: str | None =
     for name in sorted(row.source for row in files):
         add_to_history(table, _clicks(spark, data_dir, name))
     return table.read()
+
+
+def search_user_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS) -> DataFrame:
+    """Users in groups of similar interests: ``user_id, segment``, from 0 to ``segments`` - 1.
+
+    A user's vector counts the terms they searched for, scaled to length 1, and k-means groups the
+    vectors.  Terms are hashed to a fixed number of places, so that neither a vector nor a group's centre
+    grows with the vocabulary; a few rare terms share a place.  Counts are added up per user and
+    place first, by many tasks.  Users without a term have no row.
+    """
+    terms = _clicks(spark, data_dir).select("user_id", F.explode(split_terms(strip_brackets(F.col("query")))).alias("term"))
+    places = terms.groupBy("user_id", F.pmod(F.xxhash64("term"), F.lit(TERM_SLOTS)).cast("int").alias("place")) \
+        .agg(F.count("*").cast("double").alias("n"))
+    counted = places.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("place", "n"))).alias("terms"))
+    length = F.sqrt(F.aggregate("terms", F.lit(0.0), lambda total, x: total + x["n"] * x["n"]))
+    vector = F.udf(lambda at, values: Vectors.sparse(TERM_SLOTS, at, values), VectorUDT())
+    scaled = counted.withColumn("length", length) \
+        .select("user_id", vector("terms.place", F.transform("terms", lambda x: x["n"] / F.col("length"))).alias("features"))
+    folder = work_dir(spark, "search_user_segments")
+    scaled.write.parquet(folder)
+    scaled = spark.read.schema(scaled.schema).parquet(folder)
+    if scaled.isEmpty():
+        return spark.createDataFrame([], "user_id string, segment int")
+    model = KMeans(k=segments, maxIter=100, tol=1e-9, seed=1, predictionCol="segment").fit(scaled)
+    return model.transform(scaled).select("user_id", "segment")

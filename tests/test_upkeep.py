@@ -6,6 +6,7 @@ import json
 import re
 
 import pytest
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 import brute
@@ -206,6 +207,73 @@ def test_threads(spark, data_dir):
     assert_same_bag(rows_of(social.reply_threads(spark, data_dir)), expected)
 
 
+def test_reply_influence(spark, data_dir):
+    posts = [(json.loads(p["raw"]), p) for p in brute.statuses(data_dir) if None not in (p["id"], p["user_id"], p["t"])]
+    authors, links = collections.defaultdict(set), collections.defaultdict(set)
+    for _, p in posts:
+        authors[p["id"]].add(p["user_id"])
+    for o, p in posts:
+        for b in authors.get(brute.as_int(o.get("in_reply_to_status_id")), set()) - {p["user_id"]}:
+            for k in brute.window_members(p["t"], 1556605800000, 3_600_000, 600_000):
+                links[k].add((p["user_id"], b))
+    expected = {(1556605800000 + k * 600_000, u): r for k, found in links.items() for u, r in page_rank(found).items()}
+    assert expected
+    # storage options must not change the result; one scale runs with the defaults, the other with these
+    options = {} if data_dir.endswith("odd") else {"keep": 1, "max_partitions": 1, "storage_level": StorageLevel.DISK_ONLY}
+    got = {(r.window_start, r.user_id): r["rank"] for r in social.window_reply_influence(spark, data_dir, **options).collect()}
+    assert got == pytest.approx(expected, rel=1e-7)
+
+
+def test_ranks_of_circles_and_chains(spark, tmp_path):
+    # links made up for the test: a circle, a chain that is longer than one plan, a popular user, a repeated link
+    links = {(1, 2), (2, 3), (3, 1), *((i, i + 1) for i in range(10, 40)), *((i, 5) for i in range(50, 60)), (5, 1)}
+    frame = spark.createDataFrame([(w, a, b) for w in (0, 7) for a, b in links for _ in range(1 + (a == 1))], "window_id long, a long, b long")
+    got = {(r.window_id, r.user_id): r["rank"] for r in social.rank_by_links(frame, str(tmp_path)).collect()}
+    assert got == pytest.approx({(w, u): r for w in (0, 7) for u, r in page_rank(links).items()}, rel=1e-7)
+
+
+def page_rank(links):
+    """Ranks by repeating their definition, with the ranks of users without links shared among all."""
+    out = collections.Counter(a for a, _ in links)
+    users = {u for link in links for u in link}
+    rank = dict.fromkeys(users, 1 / len(users))
+    for _ in range(200):
+        loose = sum(r for u, r in rank.items() if u not in out)
+        new = dict.fromkeys(users, (0.15 + 0.85 * loose) / len(users))
+        for a, b in links:
+            new[b] += 0.85 * rank[a] / out[a]
+        rank = new
+    return rank
+
+
+def test_search_segments(spark, data_dir):
+    vectors = collections.defaultdict(collections.Counter)
+    for c in brute.clicks(data_dir):
+        query = c["query"].removeprefix("[").removesuffix("]")
+        vectors[c["user_id"]].update(t for t in re.split("[ ,]+", query) if t)
+    vectors = {u: {t: n / sum(x * x for x in v.values()) ** 0.5 for t, n in v.items()} for u, v in vectors.items() if v}
+    segments = dict(rows_of(users.search_user_segments(spark, data_dir)))
+    assert segments.keys() == vectors.keys() and set(segments.values()) <= set(range(20))
+
+    def mean(members):
+        total = collections.Counter()
+        for u in members:
+            total.update(vectors[u])
+        return {t: x / len(members) for t, x in total.items()}
+
+    def distance(v, centre):
+        return 1 - 2 * sum(x * centre.get(t, 0) for t, x in v.items()) + sum(x * x for x in centre.values())
+
+    members = collections.defaultdict(list)
+    for u, s in segments.items():
+        members[s].append(u)
+    centres, overall = {s: mean(m) for s, m in members.items()}, mean(list(vectors))
+    own = {u: distance(v, centres[segments[u]]) for u, v in vectors.items()}
+    nearer = sum(min(distance(v, c) for c in centres.values()) < own[u] - 1e-9 for u, v in vectors.items())
+    assert nearer <= 0.01 * len(vectors)
+    assert sum(own.values()) <= 0.8 * sum(distance(v, overall) for v in vectors.values())
+
+
 def test_hashtags(spark, data_dir):
     used = collections.defaultdict(set)
     for r in feed.post_feed_parse(spark, data_dir).collect():
