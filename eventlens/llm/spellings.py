@@ -9,6 +9,9 @@ prefix ends earlier in the order has a pivot in the other's prefix; so matching
 against all prefixes meets every pair.  Both must hold the bigram in the same place from one
 end, with the same letters up to there and in half of what remains.  An edit distance then
 verifies the pair.
+
+All joins are sorted merges: their tables grow with the vocabulary, and the keys of a word take
+many times the room of the stored word that Spark estimates them by, too much for a broadcast.
 """
 
 from __future__ import annotations
@@ -112,7 +115,7 @@ def near_words(words: DataFrame) -> DataFrame:
 
     pivots = prefix.select("word", F.explode(_keys(word, _pivots(F.col("prefix")), (0,))).alias("key"))
     index = prefix.select(word.alias("other"), F.explode(_keys(word, F.col("prefix"), (-1, 0, 1))).alias("key"))
-    met = pivots.join(index, "key").where(F.levenshtein("word", "other", 1) == 1).select("word", "other")
+    met = pivots.join(index.hint("merge"), "key").where(F.levenshtein("word", "other", 1) == 1).select("word", "other")
     return met.unionByName(met.select(F.col("other").alias("word"), F.col("word").alias("other"))).distinct()
 
 
@@ -131,10 +134,10 @@ def spelling_groups(words: DataFrame) -> DataFrame:
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     words = stored(words.select("word", "n"), "words")
-    pairs = near_words(words.select("word")).join(words.select(F.col("word").alias("other"), F.col("n").alias("other_n")), "other")
+    pairs = near_words(words.select("word")).join(words.select(F.col("word").alias("other"), F.col("n").alias("other_n")).hint("merge"), "other")
     best = pairs.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("less"), "other")).alias("best"))
     common = -F.col("best.less") >= TIMES * F.col("n")
-    found = stored(words.join(best, "word", "left").select(
+    found = stored(words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
         F.when(common, F.col("best.other")).alias("form"), F.when(common, -F.col("best.less")).alias("form_n")), "forms")
 
@@ -143,11 +146,11 @@ def spelling_groups(words: DataFrame) -> DataFrame:
     ahead, doubled = steps, 0
     while True:
         further = ahead.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        joined = stored(ahead.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), f"roots-{doubled}")
+        joined = stored(ahead.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), f"roots-{doubled}")
         ahead, doubled = joined.select("word", "root"), doubled + 1
         if joined.where("moved").isEmpty():
             break
-    return found.join(ahead, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(ahead.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def document_spellings(docs: DataFrame) -> DataFrame:

@@ -51,3 +51,11 @@ def test_words_of_documents(spark):
 
 def test_empty_table(spark):
     assert spellings.document_spellings(spark.createDataFrame([], "text string")).collect() == []
+
+
+def test_no_table_of_words_is_broadcast(spark):
+    """A vocabulary that is small when stored still has too many keys for one machine's memory."""
+    words = spark.createDataFrame([("letters", 50), ("leters", 5)], "word string, n long")
+    for found in (spellings.near_words(words), spellings.spelling_groups(words)):
+        assert found.count() == 2
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
