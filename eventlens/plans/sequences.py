@@ -8,6 +8,9 @@ window opens only its own files, and windows without rows are skipped.
 
 from __future__ import annotations
 
+import uuid
+from collections import deque
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from eventlens.operators.windows import WindowSpec
 from eventlens.plans.pairs import PAIR_ORIGIN_MS
 from eventlens.plans.words import SAMPLE_SPEC, english_timed, per_window_counts
 from eventlens.session import work_dir
-from eventlens.sinks.fs import read_text, replace_atomically
+from eventlens.sinks.fs import delete, exists, folder_names, make_folder, move, read_text, replace_atomically
 from eventlens.sinks.time_store import TimeStore
 from eventlens.sources import pairs as pair_source
 from eventlens.sources.tables import read_table
@@ -26,6 +29,7 @@ from eventlens.sources.tables import read_table
 SEQUENCE_SPEC = WindowSpec.tumbling(600_000, PAIR_ORIGIN_MS)
 PROGRESS = "_progress"
 UNIT = "window_id bigint, window_start bigint, word string, n bigint"
+WINDOWS_PER_JOB = 1000  # a job for every window would take far longer to start than to count
 SUMMARY = "window_id bigint, window_start bigint, window_end bigint, n bigint, total bigint, recurring bigint"
 
 
@@ -74,19 +78,25 @@ def read_units(spark: SparkSession, out: str) -> DataFrame:
             .select(F.col("window_id").cast("bigint"), "window_start", "word", "n"))
 
 
-def process_windows(store: TimeStore, out: str, windows_per_job: int = 1, stop_after: int | None = None) -> int:
+def process_windows(store: TimeStore, out: str, windows_per_job: int = WINDOWS_PER_JOB, stop_after: int | None = None) -> int:
     """Write the word counts of each window of ``store`` (``t``, ``text``) as one unit
     ``out/window_id=k``, in window order, resuming after the last finished window.  Returns
     the last finished window.
 
-    Windows without rows are skipped.  A unit is written (replacing any partial attempt) and
-    only then the progress mark moves past it with an atomic rename.  Where windows are tiny,
-    ``windows_per_job`` of them can be computed by one Spark job and committed together, each still
-    as its own unit.  ``stop_after`` stops after that many jobs, as an interrupted run would.
+    Windows without rows are skipped.  One Spark job counts the words of ``windows_per_job`` windows
+    into a folder that readers ignore.  From there, one window is finished after the other, by
+    moving its unit to its place whole.  The progress mark, up to which units are read, follows
+    after each job; a later run keeps the units that a stopped one had moved beyond it.
+    ``stop_after`` stops after that many jobs, as an interrupted run would.
     """
     spark, spec = store.spark, store.spec
-    done = finished_window(spark, out)
-    left = [k for k in store.windows() if k > done]
+    marked = done = finished_window(spark, out)
+    left = deque(k for k in store.windows() if k > done)
+    while left and exists(spark, f"{out}/window_id={left[0]}"):
+        done = left.popleft()
+    if done > marked:
+        replace_atomically(spark, f"{out}/{PROGRESS}", str(done), f"w{done}")
+    left = list(left)
     for job, at in enumerate(range(0, len(left), windows_per_job)):
         if job == stop_after:
             break
@@ -95,20 +105,24 @@ def process_windows(store: TimeStore, out: str, windows_per_job: int = 1, stop_a
         counts = (per_window_counts(rows, spec).where(F.col("word").isNotNull())
                   .where(F.col("window_id").between(windows[0], windows[-1]))
                   .withColumn("window_start", spec.window_start(F.col("window_id"))))
-        if len(windows) == 1:
-            counts.drop("window_id").write.mode("overwrite").parquet(f"{out}/window_id={windows[0]}")
-        else:
-            # one file for each unit; the explicit task count keeps adaptive execution from using a single writer
-            writers = min(len(windows), spark.sparkContext.defaultParallelism)
-            (counts.repartition(writers, "window_id").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("window_id").parquet(out))
-        done = windows[-1]
+        staged = f"{out}/_staged-{uuid.uuid4().hex[:12]}"
+        # one file for each unit; the explicit task count keeps adaptive execution from using a single writer
+        writers = min(len(windows), spark.sparkContext.defaultParallelism)
+        counts.repartition(writers, "window_id").write.partitionBy("window_id").parquet(staged)
+        counted = set(folder_names(spark, staged))
+        for done in windows:
+            unit = f"window_id={done}"
+            if unit in counted:
+                move(spark, f"{staged}/{unit}", f"{out}/{unit}")
+            else:
+                make_folder(spark, f"{out}/{unit}")
         replace_atomically(spark, f"{out}/{PROGRESS}", str(done), f"w{done}")
+        delete(spark, staged)
     return done
 
 
 def window_batches_resumable(spark: SparkSession, data_dir: str, folder: str | None = None,
-                             windows_per_job: int = 1) -> DataFrame:
+                             windows_per_job: int = WINDOWS_PER_JOB) -> DataFrame:
     """Per-window word counts of English posts, one window finished after the other with
     resumable progress; returns the union of all finished units.
 

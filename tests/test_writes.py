@@ -200,6 +200,28 @@ def test_resumable_windows_continue_after_stop(spark, data_root, tmp_path):
     assert sequences.process_windows(texts, out) == last
 
 
+def test_many_windows_take_few_jobs_and_finish_one_by_one(spark, tmp_path, monkeypatch):
+    spec, out = words.SAMPLE_SPEC, str(tmp_path / "units")
+    rows = [(spec.start(k), " " if k == 7 else f"a w{k}") for k in range(60)]
+    store = TimeStore.of(spark.createDataFrame(rows, "t bigint, text string"), str(tmp_path / "texts"), "t", spec)
+    loads, moved, load, move = [], [], TimeStore.load, sequences.move
+    monkeypatch.setattr(TimeStore, "load", lambda *a: loads.append(a) or load(*a))
+
+    def stop_at_40(spark, path, to):
+        if to.endswith("=40") and len(loads) == 1:
+            raise InterruptedError
+        moved.append(int(to.split("=")[1]))
+        move(spark, path, to)
+
+    monkeypatch.setattr(sequences, "move", stop_at_40)
+    with pytest.raises(InterruptedError):
+        sequences.process_windows(store, out)
+    assert sequences.process_windows(store, out) == 59
+    assert len(loads) == 2 and moved == [k for k in range(60) if k != 7]  # in order, none twice
+    found = sorted((r.window_id, r.word, r.n) for r in sequences.read_units(spark, out).collect())
+    assert found == sorted((k, w, 1) for k, (_, text) in enumerate(rows) for w in text.split())
+
+
 def test_window_sequence_equals_tumbling_and_options_change_nothing(spark, data_root):
     from pyspark import StorageLevel
     data_dir = f"{data_root}/odd"
