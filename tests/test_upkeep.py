@@ -305,3 +305,22 @@ def test_import_takes_each_file_once(spark, tmp_path):
     (tmp_path / "in/text/new").write_bytes(b"c")
     assert_same_bag(rows_of(raw_files.import_new_files(spark, str(tmp_path / "in"), str(tmp_path / "t"))), [*expected, ("text", "new", b"c")])
     assert raw_files.feed_lines(spark, str(tmp_path / "t")).count() == 3 and raw_files.click_lines(spark, str(tmp_path / "t")).count() == 1
+
+
+def test_import_of_many_small_files_takes_few_tasks(spark, tmp_path):
+    """What tasks report to the driver must not grow with the number of files."""
+    (tmp_path / "in/text").mkdir(parents=True)
+    for i in range(150):
+        (tmp_path / f"in/text/{i}").write_text(f"line {i}\n")
+    jvm, store = spark._jvm, spark.sparkContext._jsc.sc().statusStore()
+
+    def tasks():
+        stages = store.stageList(None, False, False, spark.sparkContext._gateway.new_array(jvm.double, 0), None)
+        return {stages.apply(i).stageId(): stages.apply(i).numTasks() for i in range(stages.size())}
+
+    before = tasks()
+    raw_files.import_new_files(spark, str(tmp_path / "in"), str(tmp_path / "t"), ("text",))
+    after = tasks()
+    assert max(after[k] for k in after.keys() - before.keys()) <= 64
+    assert raw_files.read_lines(spark, str(tmp_path / "t"), ("text",)).count() == 150
+    assert spark.conf.get("spark.sql.files.openCostInBytes") != "256k"
