@@ -19,8 +19,9 @@ TRENDING = 10
 # One-hour windows, a new one every ten minutes.
 INFLUENCE_SPEC = WindowSpec(3_600_000, 600_000, 1556605800000)
 DAMPING = 0.85
-STEPS_AT_ONCE = 12  # so many steps of a ranking run in one plan, before its state is written
-SETTLED = 1e-9  # a ranking ends once no window's total grows by more than this share
+STEPS_AT_ONCE = 6  # so many steps of a ranking run in one plan, before its state is written
+LINKS_AT_ONCE = 50_000  # about so many links are in one partition of a step
+SETTLED = 2e-10  # a ranking ends once no window's total grows by more than this share
 
 
 def _posts(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -48,38 +49,60 @@ def rank_by_links(links: DataFrame, folder: str, storage_level: StorageLevel = S
 
     Repeated links count once.  Users without links from them share their rank among all users of
     the window.  That only scales all ranks alike, so each user's weight is worked out without it, as
-    1 plus what comes in through links, and divided by the window's total at the end.  Weights only
-    grow from step to step, and are exact once steps outnumber the longest chain of links; with
-    circles of links they close in on their limit.
+    1 plus what comes in through links, and divided by the window's total at the end.
 
-    The links stay at ``storage_level`` for all steps, in at most ``max_partitions`` partitions.  Weights are
-    written to ``folder`` from time to time, so that a lost executor costs few steps.
+    Users whom nobody links to weigh 1, and users who link to nobody pass nothing on.  So only links
+    between users who do both are gone through step by step; one pass over all links then gives every
+    weight.  What comes in only grows from step to step, and is exact once steps outnumber the
+    longest chain of links; with circles of links it closes in on its limit.
+
+    The links stay at ``storage_level`` for all steps, in at most ``max_partitions`` partitions.  Links of the steps
+    lie where the sums of their ``a`` arrive, so a step shuffles one number for each and never the links
+    themselves.  The sums are written to ``folder`` from time to time, so that a lost executor costs few steps.
     """
     spark = links.sparkSession
     links = links.select("window_id", "a", "b").distinct()
-    shares = links.join(links.groupBy("window_id", "a").agg((DAMPING / F.count("*")).alias("share")), ["window_id", "a"])
+    ends = links.select("window_id", F.inline(F.array(
+        F.struct(F.col("a").alias("user_id"), F.lit(1).alias("sent"), F.lit(0).alias("drawn")),
+        F.struct(F.col("b").alias("user_id"), F.lit(0).alias("sent"), F.lit(1).alias("drawn")))))
+    users = ends.groupBy("window_id", "user_id").agg(F.sum("sent").alias("sent"), F.max("drawn").alias("drawn")).where("sent > 0")
+    shares = links.join(users.withColumnRenamed("user_id", "a"), ["window_id", "a"]) \
+        .select("window_id", "a", "b", (DAMPING / F.col("sent")).alias("share"), "drawn")
     if max_partitions:
         shares = shares.coalesce(max_partitions)
     shares = shares.persist(storage_level)
-    users = shares.select("window_id", F.explode(F.array("a", "b")).alias("user_id")).distinct().withColumn("weight", F.lit(1.0))
-    users.write.parquet(f"{folder}/0")
-    users = weights = spark.read.schema(users.schema).parquet(f"{folder}/0")
-    before, step = {}, 0
-    totals = F.sum("weight").alias("total")
+    # what a user weighs before anything comes in from users who are linked to themselves
+    own = shares.where("drawn = 0").groupBy("window_id", F.col("b").alias("a")).agg((1 + F.sum("share")).alias("own"))
+    inner = shares.where("drawn = 1").join(users.select("window_id", F.col("user_id").alias("b")), ["window_id", "b"], "left_semi") \
+        .join(own, ["window_id", "a"], "left").select("window_id", "a", "b", "share", F.coalesce("own", F.lit(1.0)).alias("own"))
+    parts = 4 + shares.where("drawn = 1").count() // LINKS_AT_ONCE
+    parts = min(parts, max_partitions or parts)
+    inner = inner.repartition(parts, "window_id", "a").persist(storage_level)
+
+    state = "window_id bigint, user_id bigint, got double"
+    got, before, step = spark.createDataFrame([], state), {}, 0
     while True:
+        got = got.repartition(parts, "window_id", "user_id")
         for _ in range(STEPS_AT_ONCE):
-            passed = weights.withColumnRenamed("user_id", "a").join(shares, ["window_id", "a"]) \
-                .select("window_id", F.col("b").alias("user_id"), (F.col("weight") * F.col("share")).alias("weight"))
-            weights = users.unionByName(passed).groupBy("window_id", "user_id").agg(F.sum("weight").alias("weight"))
+            got = inner.join(got.withColumnRenamed("user_id", "a").hint("shuffle_hash"), ["window_id", "a"], "left") \
+                .select("window_id", F.col("b").alias("user_id"), (F.col("share") * (F.col("own") + F.coalesce("got", F.lit(0.0)))).alias("got")) \
+                .repartition(parts, "window_id", "user_id").groupBy("window_id", "user_id").agg(F.sum("got").alias("got"))
         step += 1
-        weights.write.parquet(f"{folder}/{step}")
-        weights = spark.read.schema(users.schema).parquet(f"{folder}/{step}")
-        now = {r.window_id: r.total for r in weights.groupBy("window_id").agg(totals).collect()}
+        got.write.parquet(f"{folder}/{step}")
+        got = spark.read.schema(state).parquet(f"{folder}/{step}")
+        now = {r.window_id: r.total for r in got.groupBy("window_id").agg(F.sum("got").alias("total")).collect()}
         if all(total - before.get(k, 0.0) <= SETTLED * total for k, total in now.items()):
             break
         before = now
+    sources = shares.join(own, ["window_id", "a"], "left").join(got.withColumnRenamed("user_id", "a"), ["window_id", "a"], "left")
+    weights = sources.groupBy("window_id", F.col("b").alias("user_id")) \
+        .agg((1 + F.sum(F.col("share") * (F.coalesce("own", F.lit(1.0)) + F.coalesce("got", F.lit(0.0))))).alias("weight")) \
+        .unionByName(shares.where("drawn = 0").select("window_id", F.col("a").alias("user_id"), F.lit(1.0).alias("weight")).distinct())
+    weights.write.parquet(f"{folder}/weights")
     shares.unpersist()
-    return weights.join(weights.groupBy("window_id").agg(totals), "window_id") \
+    inner.unpersist()
+    weights = spark.read.schema("window_id bigint, user_id bigint, weight double").parquet(f"{folder}/weights")
+    return weights.join(weights.groupBy("window_id").agg(F.sum("weight").alias("total")), "window_id") \
         .select("window_id", "user_id", (F.col("weight") / F.col("total")).alias("rank"))
 
 

@@ -232,6 +232,24 @@ def test_ranks_of_circles_and_chains(spark, tmp_path):
     assert got == pytest.approx({(w, u): r for w in (0, 7) for u, r in page_rank(links).items()}, rel=1e-7)
 
 
+def test_ranking_steps_pass_on_only_what_changes(spark, tmp_path):
+    """Users whom nobody links to are done with at once, however many steps a circle of links takes."""
+    # links made up for the test: many users reply to a few of a circle
+    links = spark.range(100, 20_100).selectExpr("0L as window_id", "id as a", "id % 3 as b") \
+        .union(spark.range(3).selectExpr("0L", "id", "(id + 1) % 3"))
+    jvm, store = spark._jvm, spark.sparkContext._jsc.sc().statusStore()
+
+    def shuffled():
+        stages = store.stageList(None, False, False, spark.sparkContext._gateway.new_array(jvm.double, 0), None)
+        return {stages.apply(i).stageId(): stages.apply(i).shuffleWriteRecords() for i in range(stages.size())}
+
+    before = shuffled()
+    ranks = social.rank_by_links(links, str(tmp_path))
+    after = shuffled()
+    assert sum(after[k] for k in after.keys() - before.keys()) <= 20 * 20_003
+    assert ranks.count() == 20_003
+
+
 def page_rank(links):
     """Ranks by repeating their definition, with the ranks of users without links shared among all."""
     out = collections.Counter(a for a, _ in links)
