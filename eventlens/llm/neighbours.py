embedding_neighbours: compare each tree leaf with all its queries at once

Symptom: the neighbour search took 1295 CPU seconds per GB over 51,282 vectors, 1124 of them in Python.
Evidence: every query walked its tree alone, four leaves a step, and after each step joined and partitioned all cosines found so far; on these vectors a query meets about 98% of the leaves.
Fix: queries walk the tree together, a leaf is multiplied with all queries that need it, and only a leaf's best cosines decide where a query stops; vectors reach NumPy without Python lists. The leaves met, and the results, stay the same.
Effect: at 0.6 GB of input CPU 166 -> 156 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5088 -> 676 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 338 -> 33 s, peak JVM execution memory of a task 191 -> 191 MB; with hot keys, at 0.6 GB of input CPU 172 -> 184 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -11,9 +11,11 @@ confidence.  The best of all blocks are merged per query.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ from eventlens.sources.tables import table_path
 DIRECTIONS = 8
 CONFIDENCE = 0.98
 LEAF = 32
+STEP = 4  # leaves that a query meets before it looks whether to go on
 BLOCK = 8192
+COSINES = 1 << 20  # cosines held at once
 
 
 def chi_square_limit(confidence: float, freedom: int = DIRECTIONS) -> float:
@@ -36,56 +40,87 @@ def chi_square_limit(confidence: float, freedom: int = DIRECTIONS) -> float:
 
 
 class ProjectedTree:
-    """A kd-tree over the projections of unit vectors, equal vectors kept once."""
+    """A kd-tree over the projections of unit vectors, equal vectors kept once and leaf after leaf."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
         order = np.argsort(ids, kind="stable")
-        self.vectors, group = np.unique(vectors[order], axis=0, return_inverse=True)
+        vectors, group = np.unique(vectors[order], axis=0, return_inverse=True)
         group = group.ravel()
         by = np.argsort(group, kind="stable")
-        starts = np.searchsorted(group[by], np.arange(len(self.vectors) + 1))
-        # of equal vectors only the k + 1 smallest ids can be among the k nearest of another one
-        self.ids = [ids[order][by[a:min(b, a + k + 1)]] for a, b in zip(starts, starts[1:])]
-        self.units = self.vectors / np.sqrt((self.vectors ** 2).sum(1))[:, None]
+        starts = np.searchsorted(group[by], np.arange(len(vectors) + 1))
+        units = vectors / np.sqrt((vectors ** 2).sum(1))[:, None]
         self.directions = np.random.default_rng(7).standard_normal((vectors.shape[1], DIRECTIONS))
-        self.points = self.units @ self.directions
-        self.leaves: list[np.ndarray] = []
-        todo = [np.arange(len(self.vectors))]
+        points = units @ self.directions
+        leaves: list[np.ndarray] = []
+        todo = [np.arange(len(vectors))]
         while todo:
             part = todo.pop()
             if len(part) <= LEAF:
-                self.leaves.append(part)
+                leaves.append(part)
                 continue
-            widest = np.ptp(self.points[part], axis=0).argmax()
-            part = part[self.points[part, widest].argsort(kind="stable")]
+            widest = np.ptp(points[part], axis=0).argmax()
+            part = part[points[part, widest].argsort(kind="stable")]
             todo += [part[:len(part) // 2], part[len(part) // 2:]]
-        self.low = np.array([self.points[x].min(0) for x in self.leaves])
-        self.high = np.array([self.points[x].max(0) for x in self.leaves])
-
-    def nearest(self, own: int, query: np.ndarray, k: int, limit: float) -> list[tuple[float, int]]:
-        """Up to ``k`` pairs of cosine and id, best first, none with the query's own id."""
-        length = np.sqrt((query ** 2).sum())
-        unit = query / length
-        point = unit @ self.directions
-        gaps = (np.maximum(self.low - point, 0) + np.maximum(point - self.high, 0)) ** 2
-        gaps = gaps.sum(1)
-        order = gaps.argsort(kind="stable")
-        seen, cosines, kth = [], [], math.inf
-        for step in range(0, len(order), 4):
-            if gaps[order[step]] >= limit * kth:
+        self.low = np.array([points[x].min(0) for x in leaves])
+        self.high = np.array([points[x].max(0) for x in leaves])
+        self.sizes = np.array([len(x) for x in leaves])
+        self.ends = self.sizes.cumsum()
+        places = np.concatenate(leaves)
+        self.vectors, self.units = vectors[places], units[places]
+        # of equal vectors only the k + 1 smallest ids can be among the k nearest of another one
+        self.ids = [ids[order][by[starts[x]:min(starts[x + 1], starts[x] + k + 1)]] for x in places]
+
+    def nearest(self, own: np.ndarray, queries: np.ndarray, k: int, limit: float) -> Iterator[list[tuple[float, int]]]:
+        """For each query up to ``k`` pairs of cosine and id, best first, none with the query's ``own`` id."""
+        most = max(1, COSINES // len(self.units))
+        for at in range(0, len(queries), most):
+            yield from self._nearest(own[at:at + most], queries[at:at + most], k, limit)
+
+    def _nearest(self, own: np.ndarray, queries: np.ndarray, k: int, limit: float) -> Iterator[list[tuple[float, int]]]:
+        lengths = np.sqrt((queries ** 2).sum(1))
+        units = queries / lengths[:, None]
+        points = (units @ self.directions)[:, None]
+        gaps = ((np.maximum(self.low - points, 0) + np.maximum(points - self.high, 0)) ** 2).sum(2)
+        order = gaps.argsort(axis=1, kind="stable")
+        gaps = np.take_along_axis(gaps, order, 1)
+        cosines = np.full((len(queries), len(self.units)), -math.inf)
+        tops = np.full((*gaps.shape, k + 1), -math.inf)  # of each leaf; one more than k, as the query itself may be among them
+
+        def compare(first: int, ends: np.ndarray) -> None:
+            """Compare each query with its leaves from the ``first`` to its end in ``ends``, a leaf with all its queries at once."""
+            wanted = np.zeros(gaps.shape, bool)
+            ranks = np.arange(gaps.shape[1])
+            np.put_along_axis(wanted, order, (ranks >= first) & (ranks < ends[:, None]), 1)
+            for leaf in np.flatnonzero(wanted.any(0)):
+                who, end, size = np.flatnonzero(wanted[:, leaf]), self.ends[leaf], self.sizes[leaf]
+                found = units[who] @ self.units[end - size:end].T
+                cosines[who, end - size:end] = found
+                n = min(k + 1, size)
+                tops[who, leaf, :n] = np.partition(found, size - n, axis=1)[:, size - n:]
+
+        best, kth = np.full((len(queries), k + 1), -math.inf), np.full(len(queries), math.inf)
+        seen = np.zeros(gaps.shape, bool)
+        going = np.arange(len(queries))
+        for step in range(0, gaps.shape[1], STEP):
+            going = going[gaps[going, step] < limit * kth[going]]
+            if not len(going):
                 break
-            new = np.concatenate([self.leaves[x] for x in order[step:step + 4]])
-            seen.append(new)
-            cosines.append(self.units[new] @ unit)
-            best = np.concatenate(cosines)
-            if len(best) > k:  # one more, as the query itself may be among them
-                kth = max(2 - 2 * np.partition(best, -k - 1)[-k - 1], 1e-12)
-        seen, best = np.concatenate(seen), np.concatenate(cosines)
-        if len(best) > k + 1:
-            seen = seen[best >= np.partition(best, -k - 1)[-k - 1] - 1e-9]
-        exact = (self.vectors[seen] * query).sum(1) / (np.sqrt((self.vectors[seen] ** 2).sum(1)) * length)
-        found = sorted((-c, i) for c, s in zip(exact.tolist(), seen) for i in self.ids[s].tolist() if i != own)
-        return [(-c, i) for c, i in found[:k]]
+            if step == 0:
+                compare(0, np.full(len(queries), STEP))
+            elif step == STEP:  # the distances known by now bound the leaves that can still be reached
+                within = (gaps < limit * kth[:, None]).sum(1)
+                compare(STEP, -(-within // STEP) * STEP)
+            leaves = order[going, step:step + STEP]
+            seen[going[:, None], leaves] = True
+            new = np.concatenate([best[going], tops[going[:, None], leaves].reshape(len(going), -1)], axis=1)
+            best[going] = np.partition(new, -k - 1, axis=1)[:, -k - 1:]
+            kth[going] = np.maximum(2 - 2 * best[going].min(1), 1e-12)
+        close = (cosines >= best.min(1)[:, None] - 1e-9) & np.repeat(seen, self.sizes, axis=1)
+        for me, query, length, near in zip(own.tolist(), queries, lengths, close):
+            near = np.flatnonzero(near)
+            exact = (self.vectors[near] * query).sum(1) / (np.sqrt((self.vectors[near] ** 2).sum(1)) * length)
+            found = sorted((-c, i) for c, s in zip(exact.tolist(), near) for i in self.ids[s].tolist() if i != me)
+            yield [(-c, i) for c, i in found[:k]]
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, confidence: float = CONFIDENCE) -> DataFrame:
@@ -110,12 +145,13 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, confiden
     limit = chi_square_limit(confidence)
 
     def search(base: pa.Table, asked: pa.Table) -> pa.Table:
-        matrix = lambda t: np.array(t.column("embedding").to_pylist(), np.float64)
+        matrix = lambda t: pc.list_flatten(t.column("embedding")).to_numpy().astype(np.float64).reshape(t.num_rows, -1)
         out = []
         if base.num_rows and asked.num_rows:
             tree = ProjectedTree(base.column("vec_id").to_numpy(), matrix(base), k)
-            for own, query in zip(asked.column("vec_id").to_pylist(), matrix(asked)):
-                out += [(own, i, c) for c, i in tree.nearest(own, query, k, limit)]
+            own = asked.column("vec_id").to_numpy()
+            for query, found in zip(own.tolist(), tree.nearest(own, matrix(asked), k, limit)):
+                out += [(query, i, c) for c, i in found]
         names, kinds = ("query_id", "vec_id", "score"), (pa.int64(), pa.int64(), pa.float64())
         return pa.table({n: pa.array([x[i] for x in out], t) for i, (n, t) in enumerate(zip(names, kinds))})
 

@@ -37,3 +37,20 @@ def test_ties_and_odd_vectors(spark):
         assert [r.vec_id for r in found if r.query_id == q] == [i for i in range(7) if i != q][:5]
     assert {r.query_id for r in found} == set(range(0, 40, 5))
     assert neighbours.nearest_neighbours(table.where("false"), F.col("vec_id") % 5 == 0).count() == 0
+
+
+def test_queries_together_find_what_each_finds_alone(monkeypatch):
+    made = np.random.default_rng(3)
+    vectors = made.standard_normal((20, 16))[made.integers(0, 20, 900)] + 0.1 * made.standard_normal((900, 16))
+    vectors[:60] = vectors[0]  # copies
+    vectors[60:90] = vectors[60] * np.arange(1, 31)[:, None]  # of one direction
+    ids = made.permutation(5000)[:900]
+    tree = neighbours.ProjectedTree(ids, vectors, 5)
+    limit = neighbours.chi_square_limit(0.98)
+    alone = [next(tree.nearest(ids[i:i + 1], vectors[i:i + 1], 5, limit)) for i in range(0, 900, 7)]
+    assert list(tree.nearest(ids[::7], vectors[::7], 5, limit)) == alone
+    monkeypatch.setattr(neighbours, "COSINES", 2000)  # a few queries at a time
+    assert list(tree.nearest(ids[::7], vectors[::7], 5, limit)) == alone
+    assert [i for _, i in alone[0]] == sorted(set(ids[:60].tolist()) - {ids[0]})[:5]
+    few = neighbours.ProjectedTree(ids[:3], vectors[[0, 100, 200]], 5)
+    assert [len(x) for x in few.nearest(ids[:4], vectors[[0, 100, 200, 300]], 5, limit)] == [2, 2, 2, 3]
