private_spans: find the places of disclosing words only

Symptom: finding private spans took 1043 CPU seconds per GB on 0.1 GB of documents, 989 of them in the JVM.
Evidence: in texts with a disclosing word, the offsets of every word were summed up in a growing array and nearly all were then thrown away; that stage took the longest.
Fix: the words that may disclose something are picked from a text first, and one pattern made of them gives their places; the pass that finds such texts also leaves out other words before its join.
Effect: at 0.6 GB of input CPU 1026 -> 907 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 8461 -> 4867 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 24.74 -> 24.74 GB, longest task 112 -> 40 s, peak JVM execution memory of a task 256 -> 339 MB; with hot keys, at 0.6 GB of input CPU 478 -> 370 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -26,7 +26,8 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-WORD = r"[\p{L}\p{N}_]{3,}"
+LETTER = r"[\p{L}\p{N}_]"
+WORD = LETTER + "{3,}"
 
 OTHER = r"[^\p{L}\p{N}_]+"
 
@@ -80,6 +81,12 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(F.split(text, OTHER), lambda w: F.length(w) >= 3), F.lower))
 
 
+def _any_of(words: Column) -> Column:
+    """A pattern that matches these words, and no part of a longer word; null if there are none."""
+    # Java looks back by UTF-16 units, of which a letter has one or two
+    return F.concat(F.lit(rf"(?<!{LETTER}{{1,2}})(?:"), F.nullif(F.array_join(words, "|"), F.lit("")), F.lit(rf")(?!{LETTER})"))
+
+
 def _without(text: Column, found: Column) -> Column:
     """The text with a space in place of each entity."""
     def cut(state: Column, m: Column) -> Column:
@@ -167,14 +174,16 @@ def find_private(docs: DataFrame) -> DataFrame:
     if telling.count() <= MOST_SENT:
         telling = F.broadcast(telling)
     text_key = F.xxhash64("text").alias("text_key")
-    hits = docs.select(text_key, F.explode(_words(text)).alias("word")).select("text_key", F.xxhash64("word").alias("word")) \
+    may_tell = _marked(telling)
+    words = F.array_distinct(F.filter(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: may_tell(F.xxhash64(F.lower(w)))))
+    hits = docs.select(text_key, F.explode(words).alias("word")).select("text_key", F.xxhash64(F.lower("word")).alias("word")) \
         .join(telling, "word").select("text_key").distinct()
     hits.write.parquet(f"{folder}/hits")
     hits = spark.read.schema(hits.schema).parquet(f"{folder}/hits")
     # the words of these texts are looked up where the texts are, so that only spans are shuffled
-    has_hit, may_tell = _marked(hits), _marked(telling)
-    candidates = F.filter(matches(text, WORD), lambda w: may_tell(F.xxhash64(F.lower(w["value"]))))
-    spots = docs.select(text_key, "text").where(has_hit(F.col("text_key"))).select("text_key", F.explode(candidates).alias("spot")) \
+    has_hit = _marked(hits)
+    spots = docs.select(text_key, "text").where(has_hit(F.col("text_key"))).withColumn("pattern", _any_of(words)) \
+        .select("text_key", F.explode(matches(text, F.col("pattern"))).alias("spot")) \
         .withColumn("word", F.xxhash64(F.lower("spot.value"))).join(telling, "word")
     terms = spots.groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("spot.start", "spot.end", "spot.value"))).alias("spots")) \
         .select("text_key", of_kind(F.col("spots"), "term").alias("terms"))

@@ -9,7 +9,7 @@ PART = 256
 KIND = "array<struct<start:int,end:int,value:string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """The leftmost non-overlapping matches of ``pattern`` as structs of start, end and value.
 
     Offsets count code points from 0, the end not included.  They are the running sum of the
@@ -17,7 +17,7 @@ def matches(text: Column, pattern: str) -> Column:
     matches, so a text's cost stays in proportion to its matches.
     """
     first = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("value")))
-    steps = F.filter(F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
+    steps = F.filter(F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, F.lit(pattern), -1),
                                 lambda value, gap: F.struct(F.length(gap).alias("gap"), F.length(value).alias("size"), value.alias("value"))),
                      lambda s: s["value"].isNotNull())
 

@@ -127,3 +127,15 @@ def test_disclosing_words_match_a_full_count(spark):
     found = {t.value for r in private.find_private(docs).collect() for t in r.terms}
     expected = slow_telling_words(texts)
     assert found == expected and 5 < len(expected) < 48
+
+
+def test_only_the_words_asked_for_are_looked_up(spark):
+    texts = ["Abc abcd ABC, abc_d (abc) é🙂abc 𠮷abc abc𠮷 1abc abc", "İstanbul istanbul İSTANBUL", "a b ab", "", "abcd " * 700 + "abc"]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    asked = lambda w: F.lower(w).isin("abc", "abcd", "straße", F.lower(F.lit("İstanbul")))
+    words = F.array_distinct(F.filter(F.regexp_extract_all("text", F.lit(private.WORD), F.lit(0)), asked))
+    looked_up = table.withColumn("pattern", private._any_of(words))
+    rows = looked_up.select("pattern", private.matches(F.col("text"), F.col("pattern")).alias("found"),
+                            F.filter(private.matches(F.col("text"), private.WORD), lambda m: asked(m["value"])).alias("right")).collect()
+    assert [r.found for r in rows] == [r.right for r in rows]
+    assert [len(r.found) for r in rows] == [6, 2, 0, 0, 701] and [r.pattern is None for r in rows] == [False, False, True, True, False]
