user_query_history: shuffle stored histories once when a day is merged in

Symptom: merging three daily log files of the small input shuffled 13 MB, written and read, most of it for histories that are shuffled again with every file.
Evidence: each merge split the stored histories into a row per query, shuffled these by user and query, and then shuffled them again by user.
Fix: histories and new clicks are shuffled by user once, histories as the arrays that they are stored as; both groupings then run without a further shuffle.
Effect: at 1 GB of input CPU 1202 -> 870 s, shuffle 5.85 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 50 -> 92 MB; at 6 GB of input CPU 3688 -> 2727 s, shuffle 34.31 -> 19.04 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 8.78 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 470 MB; with hot keys, at 1 GB of input CPU 1081 -> 1002 s, shuffle 5.85 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 50 -> 92 MB.

@@ -77,9 +77,14 @@ def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_queries(history: DataFrame, first: DataFrame) -> DataFrame:
-    """``history`` with first clicks (``user_id, query, first_ms``) merged in: each query once, at the user's first click for it."""
-    known = history.select("user_id", F.inline(F.arrays_zip("queries", "first_ms"))).toDF("user_id", "query", "first_ms")
-    return known.unionByName(first).groupBy("user_id", "query").agg(F.min("first_ms").alias("first_ms")) \
+    """``history`` with first clicks (``user_id, query, first_ms``) merged in: each query once, at the user's first click for it.
+
+    Stored histories are shuffled once, as arrays; what follows finds each user's queries together.
+    """
+    known = history.select("user_id", F.arrays_zip("queries", "first_ms").alias("q"))
+    return known.union(first.select("user_id", F.array(F.struct("query", "first_ms")))).repartition("user_id") \
+        .select("user_id", F.inline("q")).toDF("user_id", "query", "first_ms") \
+        .groupBy("user_id", "query").agg(F.min("first_ms").alias("first_ms")) \
         .groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("first_ms", "query"))).alias("q")) \
         .select("user_id", F.col("q.query").alias("queries"), F.col("q.first_ms").alias("first_ms"))
 

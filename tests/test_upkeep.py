@@ -179,6 +179,15 @@ def test_query_history(spark, data_root, tmp_path):
         assert_same_bag(rows_of(users.user_query_history(spark, data_dir, table)), expected)
 
 
+def test_histories_are_shuffled_once(spark):
+    history = spark.createDataFrame([("a", ["x", "y"], [5, 7]), ("b", ["x"], [1]), (None, ["z"], [2])], users.HISTORY)
+    first = spark.createDataFrame([("a", "y", 3), ("a", "w", 5), ("c", "x", 4), ("c", "x", 4), (None, "z", 1)], "user_id string, query string, first_ms bigint")
+    merged = users.merge_queries(history, first)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert_same_bag(rows_of(merged), [("a", ("y", "w", "x"), (3, 5, 5)), ("b", ("x",), (1,)), ("c", ("x",), (4,)), (None, ("z",), (1,))])
+    assert rows_of(users.merge_queries(history.where("false"), first.where("false"))) == []
+
+
 def test_threads(spark, data_dir):
     posts = [json.loads(r["raw"]) for r in feed.post_feed_parse(spark, data_dir).collect() if r.kind == "status"]
     posts = [p for p in posts if brute.as_int(p.get("id")) is not None]
